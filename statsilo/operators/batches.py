@@ -116,24 +116,26 @@ def keyed_newest_batch(batches: DataFrame) -> DataFrame:
     )
 
 
-def ordered_clean(batches: DataFrame) -> DataFrame:
+def ordered_clean(batches: DataFrame, batch_times: DataFrame | None = None) -> DataFrame:
     """Clean keys of every batch with the batch's order and load time attached.
 
+    ``batch_times`` (batch_id, batch_start, load_time) overrides the times
+    computed from ``batches``, for callers that hold only part of each batch.
     The batch table is one row per batch; adaptive execution broadcasts it when
     its measured size allows and otherwise keeps a shuffle join.
     """
-    info = batch_info(batches)
+    info = batch_info(batches) if batch_times is None else batch_times
     return clean_batches(batches).join(info.select("batch_id", "batch_start", "load_time"), "batch_id")
 
 
-def replay_last_wins(batches: DataFrame, stored: DataFrame) -> DataFrame:
+def replay_last_wins(batches: DataFrame, stored: DataFrame, batch_times: DataFrame | None = None) -> DataFrame:
     """The stored table after applying every batch in order; the last load of each key wins.
 
     Stored rows and cleaned batch rows are grouped once by key; the winner is
     the row with the greatest (source, batch start, batch id), where stored
     rows rank below every batch.
     """
-    clean = ordered_clean(batches).select(
+    clean = ordered_clean(batches, batch_times).select(
         *KEY, "value_raw", "unit",
         parse_value(F.col("value_raw")).alias("value"),
         F.col("load_time").alias("loaded_at"),

@@ -370,10 +370,18 @@ def monthly_refresh(spark, folder):
 
 
 def extract_and_load(spark, folder, dataset_id: str | None = None):
-    """Load one dataset (default: the smallest id with metadata) from its latest extract."""
+    """Load one dataset from its latest extract.
+
+    By default the dataset is the smallest id whose latest extract ended ok in
+    every request; a named dataset with a failed request fails the job.
+    """
     api = _t(spark, folder, "api_responses")
     if dataset_id is None:
-        dataset_id = api.where(F.col("endpoint") == "getMetaInfo").agg(F.min("dataset_id")).first()[0]
+        ready = chains.latest_extract(chains.request_table(api)).groupBy("dataset_id").agg(
+            F.min((F.col("outcome") == "ok").cast("int")).alias("all_ok"))
+        dataset_id = ready.where(F.col("all_ok") == 1).agg(F.min("dataset_id")).first()[0]
+        if dataset_id is None:
+            raise refresh.ExtractError("no dataset has a complete latest extract")
     table = copy_stored_table(spark, folder, "extract_and_load")
     return refresh.extract_and_load(
         spark, api, table, _t(spark, folder, "scope_codes"), dataset_id, latest_receipt(api))

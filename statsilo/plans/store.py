@@ -115,6 +115,12 @@ class StoredTable:
             self._stage_and_commit(kept, months)
         return n_deleted
 
+    def replace_months(self, rows: DataFrame, months: list[str]) -> None:
+        """Replace the given months with ``rows`` (which must lie in them); emptied months are dropped."""
+        with self._lock():
+            self._recover()
+            self._stage_and_commit(rows.where(F.col("time_code").isin(months)), sorted(months))
+
     def delete_month(self, month: str) -> int:
         """Delete every row of one month; the month is gone on the next read."""
         return self.delete_where(F.col("time_code") == F.lit(month))
