@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from statsilo.spec import NUMBER_PATTERN, VALUE_TYPE
 
-# Java regex for the white space that is trimmed around a cell text.
-_EDGE_SPACE = r"^\s+|\s+$"
+# The white space trimmed around a cell text: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def trimmed(text: Column) -> Column:
-    """The text without surrounding white space."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    """The text without surrounding white space (a native trim, no regex)."""
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def parse_value(text: Column, value_type=VALUE_TYPE) -> Column:

@@ -7,7 +7,7 @@ import warnings
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statsilo.operators.sizing import bounded_broadcast, small_values
+from statsilo.operators.sizing import INLINE_CODES, bounded_broadcast
 from statsilo.spec import DIM_COLUMNS, DIM_TIME, WINDOW_MONTHS
 
 # The character that marks a monthly member name (U+6708, "month").
@@ -15,15 +15,20 @@ MONTH_SIGN = "月"
 
 
 def scope_condition(scope: DataFrame) -> Column | None:
-    """The scope as one predicate of ``IN`` lists, when every dimension is small.
+    """The scope as one predicate of ``IN`` lists, when the scope is small.
 
-    Returns None when a dimension lists too many codes to inline.
+    The scope is a parameter table; at most ``INLINE_CODES`` of its rows are
+    fetched in one job. Returns None when it lists more codes than that.
     """
+    rows = (
+        scope.where(F.col("dim_id").isin(list(DIM_COLUMNS))).select("dim_id", "code").distinct()
+        .limit(INLINE_CODES + 1).collect()
+    )
+    if len(rows) > INLINE_CODES:
+        return None
     cond = F.lit(True)
     for dim, column in DIM_COLUMNS.items():
-        codes = small_values(scope.where(F.col("dim_id") == dim), "code")
-        if codes is None:
-            return None
+        codes = sorted(r["code"] for r in rows if r["dim_id"] == dim and r["code"] is not None)
         cond = cond & (F.col(column).isin(codes) if codes else F.lit(False))
     return cond
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 # Largest table broadcast by an explicit hint.
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 100_000
 # Largest list of codes inlined into a filter (an IN list pushed to the scan).
 INLINE_CODES = 10_000
 
@@ -24,8 +24,16 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    """A broadcast copy of ``df`` when it holds at most ``max_rows`` rows, else ``df``.
+
+    The size check fetches at most ``max_rows + 1`` rows; when they are all
+    there, those rows themselves become the broadcast side, so the small
+    table is computed once and never again inside the main job.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def small_values(df: DataFrame, column: str, max_rows: int = INLINE_CODES) -> list | None:
