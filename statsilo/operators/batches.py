@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statsilo.functions import parse_value
+from statsilo.operators.sizing import bounded_broadcast
 from statsilo.spec import KEY, STORED_COLUMNS
 
 
@@ -64,19 +65,44 @@ def _pair() -> Column:
     return F.struct(F.col("value_raw"), F.col("unit"))
 
 
-def clean_batches(batches: DataFrame) -> DataFrame:
+def key_groups(batches: DataFrame, by_key: bool = False) -> DataFrame:
+    """One row per (batch_id, key) of the non-NULL-key rows.
+
+    Carries the group's row count, whether it holds two or more different
+    (value_raw, unit) pairs, and its pair when it does not.
+
+    With ``by_key`` the rows are first hash-partitioned on the five-part key.
+    That one exchange then serves both this (batch_id, key) aggregate and any
+    later window, aggregate or join over the key, instead of shuffling twice.
+    """
+    rows = batches.where(~null_key())
+    if by_key:
+        rows = rows.repartition(*KEY)
+    return (
+        rows.groupBy("batch_id", *KEY)
+        .agg(F.min(_pair()).alias("_lo"), F.max(_pair()).alias("_hi"), F.count(F.lit(1)).alias("n_rows"))
+        .select(
+            "batch_id", *KEY,
+            F.col("_lo.value_raw").alias("value_raw"), F.col("_lo.unit").alias("unit"), "n_rows",
+            (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"),
+        )
+    )
+
+
+def clean_batches(batches: DataFrame, by_key: bool = False) -> DataFrame:
     """Clean keys of every batch: one row per (batch_id, key) with its value_raw and unit.
 
     NULL-key rows are dropped, exact repeats count once and keys with two or
     more different (value_raw, unit) pairs are dropped with all their rows.
     """
-    return (
-        batches.where(~null_key())
-        .groupBy("batch_id", *KEY)
-        .agg(F.min(_pair()).alias("_lo"), F.max(_pair()).alias("_hi"))
-        .where(F.col("_lo").eqNullSafe(F.col("_hi")))
-        .select("batch_id", *KEY, F.col("_lo.value_raw").alias("value_raw"), F.col("_lo.unit").alias("unit"))
-    )
+    return key_groups(batches, by_key).where(~F.col("conflicting")).select("batch_id", *KEY, "value_raw", "unit")
+
+
+def quarantined_counts(batches: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows removed by cleaning per batch: NULL-key rows and all rows of conflicting keys."""
+    conflicting = groups.where(F.col("conflicting")).select("batch_id", F.col("n_rows").alias("n"))
+    null_rows = batches.where(null_key()).select("batch_id", F.lit(1).cast("bigint").alias("n"))
+    return conflicting.unionByName(null_rows).groupBy("batch_id").agg(F.sum("n").alias("quarantined"))
 
 
 def quarantine_reasons(batches: DataFrame) -> DataFrame:
@@ -121,37 +147,36 @@ def ordered_clean(batches: DataFrame, batch_times: DataFrame | None = None) -> D
 
     ``batch_times`` (batch_id, batch_start, load_time) overrides the times
     computed from ``batches``, for callers that hold only part of each batch.
-    The batch table is one row per batch; adaptive execution broadcasts it when
-    its measured size allows and otherwise keeps a shuffle join.
+    The batch table has one row per batch; it is broadcast after a bounded
+    size check, so the key-partitioned clean rows are never reshuffled by batch.
     """
     info = batch_info(batches) if batch_times is None else batch_times
-    return clean_batches(batches).join(info.select("batch_id", "batch_start", "load_time"), "batch_id")
+    times = bounded_broadcast(info.select("batch_id", "batch_start", "load_time"))
+    return clean_batches(batches, by_key=True).join(times, "batch_id")
+
+
+def _winners(clean: DataFrame) -> DataFrame:
+    """The last batch's row of each key, on rows already partitioned by key."""
+    last = F.max_by(F.struct("value_raw", "unit", "load_time"), F.struct("batch_start", "batch_id"))
+    return clean.groupBy(*KEY).agg(last.alias("_w"))
 
 
 def replay_last_wins(batches: DataFrame, stored: DataFrame, batch_times: DataFrame | None = None) -> DataFrame:
     """The stored table after applying every batch in order; the last load of each key wins.
 
-    Stored rows and cleaned batch rows are grouped once by key; the winner is
-    the row with the greatest (source, batch start, batch id), where stored
-    rows rank below every batch.
+    The winning batch row of each key is chosen on the key-partitioned clean
+    rows, then a full outer join on the key adds the stored rows: keys in some
+    batch take the winner, the others keep their stored row.
     """
-    clean = ordered_clean(batches, batch_times).select(
-        *KEY, "value_raw", "unit",
-        parse_value(F.col("value_raw")).alias("value"),
-        F.col("load_time").alias("loaded_at"),
-        F.struct(F.lit(1).alias("src"), F.col("batch_start"), F.col("batch_id")).alias("_o"),
-    )
-    base = stored.select(
-        *KEY, "value_raw", "unit", "value", "loaded_at",
-        F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("batch_start"),
-                 F.lit(None).cast("bigint").alias("batch_id")).alias("_o"),
-    )
-    return (
-        base.unionByName(clean)
-        .groupBy(*KEY)
-        .agg(F.max_by(F.struct("value", "value_raw", "unit", "loaded_at"), F.col("_o")).alias("_w"))
-        .select(*KEY, "_w.value", "_w.value_raw", "_w.unit", "_w.loaded_at")
-        .select(*STORED_COLUMNS)
+    winners = _winners(ordered_clean(batches, batch_times))
+    merged = stored.select(*STORED_COLUMNS).join(winners, KEY, "full")
+    won = F.col("_w").isNotNull()
+    return merged.select(
+        *KEY,
+        F.when(won, parse_value(F.col("_w.value_raw"))).otherwise(F.col("value")).alias("value"),
+        F.when(won, F.col("_w.value_raw")).otherwise(F.col("value_raw")).alias("value_raw"),
+        F.when(won, F.col("_w.unit")).otherwise(F.col("unit")).alias("unit"),
+        F.when(won, F.col("_w.load_time")).otherwise(F.col("loaded_at")).alias("loaded_at"),
     )
 
 
@@ -223,32 +248,40 @@ def upsert_change_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def replay_change_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per batch in arrival order: keys inserted, updated, unchanged, and rows quarantined."""
+    """Per batch in arrival order: keys inserted, updated, unchanged, and rows quarantined.
+
+    A key's state before a batch is its previous clean batch (a window on the
+    key-partitioned rows) or, for its first batch, the stored row (one join).
+    """
     from statsilo.operators.sizing import sequence_numbers
 
-    clean = ordered_clean(batches).select(
-        *KEY, "value_raw", "unit", "batch_id", F.lit(1).alias("src"), "batch_start",
+    info = batch_info(batches)
+    groups = key_groups(batches, by_key=True)
+    times = bounded_broadcast(info.select("batch_id", "batch_start"))
+    clean = groups.where(~F.col("conflicting")).join(times, "batch_id")
+    w = _key_order()
+    marked = clean.select(
+        *KEY, "batch_id", _pair().alias("_cur"),
+        F.lag(_pair()).over(w).alias("_prev"), F.lag("batch_id").over(w).isNotNull().alias("_has_prev"),
     )
-    base = stored.select(
-        *KEY, "value_raw", "unit", F.lit(None).cast("bigint").alias("batch_id"),
-        F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("batch_start"),
+    before = stored.select(*KEY, _pair().alias("_stored"), F.lit(True).alias("_was_stored"))
+    firsts = marked.where(~F.col("_has_prev")).join(before, KEY, "left").select(
+        "batch_id",
+        F.when(F.col("_was_stored").isNull(), F.lit("inserted"))
+        .when(F.col("_stored").eqNullSafe(F.col("_cur")), F.lit("unchanged"))
+        .otherwise(F.lit("updated")).alias("kind"),
     )
-    w = Window.partitionBy(*KEY).orderBy("src", "batch_start", "batch_id")
-    kinds = (
-        base.unionByName(clean)
-        .select(
-            "batch_id", "src",
-            change_kind(F.lag(_pair()).over(w), F.lag("src").over(w).isNotNull()).alias("kind"),
-        )
-        .where(F.col("src") == 1)
+    later = marked.where(F.col("_has_prev")).select(
+        "batch_id",
+        F.when(F.col("_prev").eqNullSafe(F.col("_cur")), F.lit("unchanged")).otherwise(F.lit("updated")).alias("kind"),
     )
-    counts = kinds.groupBy("batch_id").agg(
+    counts = firsts.unionByName(later).groupBy("batch_id").agg(
         F.count_if(F.col("kind") == "inserted").alias("inserted"),
         F.count_if(F.col("kind") == "updated").alias("updated"),
         F.count_if(F.col("kind") == "unchanged").alias("unchanged"),
     )
-    quarantined = key_quarantine(batches).groupBy("batch_id").agg(F.count(F.lit(1)).alias("quarantined"))
-    order = sequence_numbers(batch_info(batches).select("batch_id", "batch_start"), ["batch_start", "batch_id"])
+    quarantined = quarantined_counts(batches, groups)
+    order = sequence_numbers(info.select("batch_id", "batch_start"), ["batch_start", "batch_id"])
     zero = F.lit(0).cast("bigint")
     return (
         order.join(counts, "batch_id", "left").join(quarantined, "batch_id", "left")
@@ -257,7 +290,7 @@ def replay_change_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:
             F.coalesce("inserted", zero).alias("inserted"),
             F.coalesce("updated", zero).alias("updated"),
             F.coalesce("unchanged", zero).alias("unchanged"),
-            F.coalesce("quarantined", zero).alias("quarantined"),
+            F.coalesce("quarantined", zero).cast("bigint").alias("quarantined"),
         )
     )
 

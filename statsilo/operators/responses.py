@@ -179,6 +179,13 @@ def ok_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
+def with_root(rows: DataFrame) -> DataFrame:
+    """Response rows with their parsed ``root`` and ``body_status`` added."""
+    root = env.parse_root(F.col("body"))
+    return rows.select("response_id", "request_id", "dataset_id", "attempt", "received_at",
+                       env.body_status(root).alias("body_status"), root.alias("root"))
+
+
 def unnest_pages(pages: DataFrame) -> DataFrame:
     """One row per wire observation of ok data pages (``root`` already parsed).
 

@@ -24,7 +24,7 @@ from statsilo.functions import envelope as env
 from statsilo.functions.numbers import parse_value
 from statsilo.operators.chains import latest_extract, request_table
 from statsilo.operators.checks import enforce_not_null, enforce_row_count_gate
-from statsilo.operators.responses import ok_responses, unnest_catalog, unnest_pages
+from statsilo.operators.responses import unnest_catalog, unnest_pages, with_root
 from statsilo.operators.scope import latest_months, rolling_window, scope_filter, warn_short_windows
 from statsilo.plans.layers import layer_publish
 from statsilo.plans.store import StoredTable
@@ -79,15 +79,17 @@ def extract_batch(responses: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS
     extract = latest_extract(requests).where(F.col("dataset_id").isin(ready))
     finals = extract.select("response_id", "endpoint")
 
-    meta = ok_responses(responses, META_ENDPOINT).join(
-        finals.where(F.col("endpoint") == META_ENDPOINT).select("response_id"), "response_id", "left_semi")
-    catalog = unnest_catalog(meta)
+    # Every request of a ready extract ended ok, so its final responses are
+    # selected by id; copies and triage need not be computed again.
+    def final_rows(endpoint: str) -> DataFrame:
+        ids = finals.where(F.col("endpoint") == endpoint).select("response_id")
+        return with_root(responses.join(ids, "response_id", "left_semi"))
+
+    catalog = unnest_catalog(final_rows(META_ENDPOINT))
     months = latest_months(catalog, n)
     warn_short_windows(months, n)
 
-    pages = ok_responses(responses, DATA_ENDPOINT).join(
-        finals.where(F.col("endpoint") == DATA_ENDPOINT).select("response_id"), "response_id", "left_semi")
-    wire = unnest_pages(pages)
+    wire = unnest_pages(final_rows(DATA_ENDPOINT))
     observed = cut_lineage(wire.select(
         "dataset_id",
         F.col("wire_tab").alias("tab_code"),
@@ -135,7 +137,7 @@ def monthly_refresh(spark: SparkSession, responses: DataFrame, table: StoredTabl
     """
     extracted = extract_batch(responses, scope, n)
     batch = cut_lineage(extracted.batch)
-    written = table.upsert(batch, load_time)
+    written = table.upsert(batch, load_time, materialize=False)
     after = table.read()
     enforce_row_count_gate(after, min_rows)
     enforce_not_null(after)

@@ -20,6 +20,7 @@ file), and emptied months are dropped so they are absent on the next read.
 from __future__ import annotations
 
 import json
+import math
 import time
 import uuid
 
@@ -41,6 +42,26 @@ LOCK_LEASE_SECONDS = 6 * 3600
 MAX_TOUCHED_MONTHS = 100_000
 
 
+# Rows per written file within a month partition.
+ROWS_PER_FILE = 2_000_000
+
+
+def _write_months(rows: DataFrame, path: str, rows_per_month: float) -> None:
+    """Write rows partitioned by month; a large month is spread over several tasks.
+
+    Each month is split into ``ceil(rows_per_month / ROWS_PER_FILE)`` hash
+    buckets of its key, so one very large month never lands on a single task.
+    """
+    buckets = max(1, math.ceil(rows_per_month / ROWS_PER_FILE))
+    out = rows.select(*STORED_COLUMNS)
+    if buckets > 1:
+        out = out.repartition("time_code", F.pmod(F.xxhash64(*KEY), F.lit(buckets)))
+    else:
+        out = out.repartition("time_code")
+    out.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE) \
+        .partitionBy("time_code").parquet(path)
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer holds the table's lock."""
 
@@ -62,8 +83,7 @@ class StoredTable:
         fs = FileSystem(spark, path)
         if fs.exists(path):
             raise FileExistsError(path)
-        (rows.select(*STORED_COLUMNS).repartition("time_code")
-         .write.mode("errorifexists").partitionBy("time_code").parquet(path))
+        _write_months(rows, path, 0)
         fs.create_new(f"{path}/{MARKER}", "stored table\n")
         return cls(spark, path)
 
@@ -73,17 +93,20 @@ class StoredTable:
 
     # -- writing -----------------------------------------------------------
 
-    def upsert(self, batch: DataFrame, load_time) -> int:
+    def upsert(self, batch: DataFrame, load_time, materialize: bool = True) -> int:
         """Insert new keys and overwrite matching ones; returns the batch row count.
 
         ``batch`` carries the key, ``value``, ``value_raw`` and ``unit``; it is
         materialised once in the checkpoint folder so checks, month listing and
-        the merge all see the same rows. A NULL
+        the merge all see the same rows (callers that already did so pass
+        ``materialize=False``). A NULL
         key column or a key on two rows is rejected before anything is written.
         An empty batch writes nothing and returns 0. Every written row gets
         ``loaded_at = load_time``, even when nothing else changed.
         """
-        stamped = cut_lineage(batch.withColumn("loaded_at", as_timestamp(load_time)).select(*STORED_COLUMNS))
+        stamped = batch.withColumn("loaded_at", as_timestamp(load_time)).select(*STORED_COLUMNS)
+        if materialize:
+            stamped = cut_lineage(stamped)
         enforce_unique_keys(stamped)
         months = self._months(stamped)
         if not months:
@@ -94,7 +117,7 @@ class StoredTable:
             survivors = current.join(stamped.select(*KEY), KEY, "left_anti")
             merged = survivors.unionByName(stamped)
             n_rows = stamped.count()
-            self._stage_and_commit(merged, months)
+            self._stage_and_commit(merged, months, expected_rows=n_rows)
         return n_rows
 
     def delete_where(self, predicate: Column) -> int:
@@ -133,11 +156,10 @@ class StoredTable:
             raise ValueError("a single load touches too many month partitions")
         return sorted(r[0] for r in months)
 
-    def _stage_and_commit(self, rows: DataFrame, months: list[str]) -> None:
+    def _stage_and_commit(self, rows: DataFrame, months: list[str], expected_rows: int = 0) -> None:
         load_id = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         pending = f"{self.path}/{PENDING}/{load_id}"
-        (rows.select(*STORED_COLUMNS).repartition("time_code")
-         .write.mode("errorifexists").partitionBy("time_code").parquet(f"{pending}/data"))
+        _write_months(rows, f"{pending}/data", expected_rows / max(len(months), 1))
         staged = sorted(
             d.split("=", 1)[1] for d in self.fs.list_dirs(f"{pending}/data") if d.startswith("time_code=")
         )
