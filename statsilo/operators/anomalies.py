@@ -1,11 +1,12 @@
 """Seasonal anomaly flags for incoming index values, before they are published.
 
 Each series (dataset, area, category of the index tab) learns, per calendar
-month, the usual month-on-month log change from the stored history. An
-incoming value from a dataset's newest batch is flagged when its own change
-from the previous month lies more than ``threshold`` robust standard
-deviations from that seasonal norm. Windows are per series, so a task never
-holds more than one series' months.
+month, the usual month-on-month log change from its history: the stored table
+with every load batch replayed over it (the last load of each cell wins). A
+value delivered by a dataset's newest batch is flagged when its change from
+the previous month lies more than ``threshold`` robust standard deviations
+from that seasonal norm. Windows are per series, so a task never holds more
+than one series' months.
 """
 
 from __future__ import annotations
@@ -13,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statsilo.functions import parse_value
 from statsilo.functions.timecodes import code_to_month_index, is_monthly
-from statsilo.operators.batches import clean_batches, newest_batch_per_dataset
+from statsilo.operators.batches import clean_batches, newest_batch_per_dataset, replay_last_wins
 from statsilo.spec import KEY
 
 SERIES = ["dataset_id", "tab_code", "area_code", "category_code"]
@@ -36,15 +36,13 @@ def index_anomaly_flags(stored: DataFrame, batches: DataFrame, threshold: float
     Output: the key, the incoming value, the previous month's value, the log
     change, its seasonal mean and the robust score; only flagged rows.
     """
-    incoming = clean_batches(newest_batch_per_dataset(batches)).withColumn(
-        "value", parse_value(F.col("value_raw"))
+    current = _index_rows(replay_last_wins(batches, stored))
+    incoming = clean_batches(newest_batch_per_dataset(batches)).select(*KEY, F.lit(True).alias("_new"))
+    rows = current.join(incoming, KEY, "left").select(
+        *KEY, F.col("value").cast("double").alias("value"),
+        F.coalesce(F.col("_new"), F.lit(False)).alias("is_new"),
+        code_to_month_index(F.col("time_code")).alias("m"),
     )
-    incoming = _index_rows(incoming).select(*KEY, F.col("value").cast("double").alias("value"),
-                                            F.lit(True).alias("is_new"))
-    history = _index_rows(stored).join(incoming.select(*KEY), KEY, "left_anti").select(
-        *KEY, F.col("value").cast("double").alias("value"), F.lit(False).alias("is_new")
-    )
-    rows = history.unionByName(incoming).withColumn("m", code_to_month_index(F.col("time_code")))
     w = Window.partitionBy(*SERIES).orderBy("m")
     prev_v, prev_m = F.lag("value").over(w), F.lag("m").over(w)
     changes = rows.select(

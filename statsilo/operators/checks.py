@@ -76,15 +76,18 @@ def primary_key_check(batches: DataFrame) -> DataFrame:
 
 
 def enforce_unique_keys(batch: DataFrame, key: list[str] = KEY) -> None:
-    """Raise when a batch has a NULL key column or a key on two rows."""
+    """Raise when a batch has a NULL key column or a key on two rows (one aggregate)."""
     nulls = F.lit(False)
     for c in key:
         nulls = nulls | F.col(c).isNull()
-    null_rows = batch.where(nulls).limit(1).count()
-    if null_rows:
+    bad = (
+        batch.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+        .where(nulls | (F.col("n") > 1))
+        .select(nulls.alias("null_key")).limit(1).collect()
+    )
+    if bad and bad[0]["null_key"]:
         raise DataCheckError("batch has rows with a NULL key column")
-    repeated = batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
+    if bad:
         raise DataCheckError("batch holds a key more than once")
 
 

@@ -108,16 +108,16 @@ class StoredTable:
         if materialize:
             stamped = cut_lineage(stamped)
         enforce_unique_keys(stamped)
-        months = self._months(stamped)
-        if not months:
+        per_month = self._month_counts(stamped)
+        if not per_month:
             return 0
+        months, n_rows = sorted(per_month), sum(per_month.values())
         with self._lock():
             self._recover()
             current = self.read().where(F.col("time_code").isin(months))
             survivors = current.join(stamped.select(*KEY), KEY, "left_anti")
             merged = survivors.unionByName(stamped)
-            n_rows = stamped.count()
-            self._stage_and_commit(merged, months, expected_rows=n_rows)
+            self._stage_and_commit(merged, months, expected_rows=max(per_month.values()) * len(months))
         return n_rows
 
     def delete_where(self, predicate: Column) -> int:
@@ -129,11 +129,10 @@ class StoredTable:
         hit = F.coalesce(predicate, F.lit(False))
         with self._lock():
             self._recover()
-            doomed = self.read().where(hit)
-            months = self._months(doomed)
-            if not months:
+            per_month = self._month_counts(self.read().where(hit))
+            if not per_month:
                 return 0
-            n_deleted = doomed.count()
+            months, n_deleted = sorted(per_month), sum(per_month.values())
             kept = self.read().where(F.col("time_code").isin(months)).where(~hit)
             self._stage_and_commit(kept, months)
         return n_deleted
@@ -150,11 +149,15 @@ class StoredTable:
 
     # -- internals -----------------------------------------------------------
 
-    def _months(self, rows: DataFrame) -> list[str]:
-        months = rows.select("time_code").distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()
-        if len(months) > MAX_TOUCHED_MONTHS:
+    def _month_counts(self, rows: DataFrame) -> dict[str, int]:
+        """Rows per touched month, in one aggregate; bounded by the number of months."""
+        counts = rows.groupBy("time_code").agg(F.count(F.lit(1)).alias("n")).limit(MAX_TOUCHED_MONTHS + 1).collect()
+        if len(counts) > MAX_TOUCHED_MONTHS:
             raise ValueError("a single load touches too many month partitions")
-        return sorted(r[0] for r in months)
+        return {r["time_code"]: r["n"] for r in counts}
+
+    def _months(self, rows: DataFrame) -> list[str]:
+        return sorted(self._month_counts(rows))
 
     def _stage_and_commit(self, rows: DataFrame, months: list[str], expected_rows: int = 0) -> None:
         load_id = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
