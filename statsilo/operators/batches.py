@@ -198,6 +198,19 @@ def value_revisions(batches: DataFrame) -> DataFrame:
     ).select(*KEY, "batch_id", "old_value_raw", F.col("value_raw").alias("new_value_raw"))
 
 
+def revisions_outside_window(batches: DataFrame, window: DataFrame) -> DataFrame:
+    """Revisions to months outside their dataset's rolling window.
+
+    A refresh re-reads only the window's months, so these changed figures are
+    never picked up by it. ``window`` holds (dataset_id, time_code).
+    """
+    from statsilo.operators.sizing import bounded_broadcast
+
+    keys = bounded_broadcast(window.select("dataset_id", "time_code"))
+    return value_revisions(batches).join(keys, ["dataset_id", "time_code"], "left_anti").select(
+        *KEY, "batch_id", "old_value_raw", "new_value_raw")
+
+
 def revision_counts_by_month(batches: DataFrame) -> DataFrame:
     """Revisions per reference month and the number of distinct keys revised."""
     return value_revisions(batches).groupBy("time_code").agg(

@@ -226,6 +226,12 @@ def value_revisions(spark, folder):
     return batches.value_revisions(_t(spark, folder, "load_batches"))
 
 
+def revisions_outside_window(spark, folder):
+    """Value revisions to months outside the dataset's newest 60 catalog months."""
+    window = scope.latest_months(_t(spark, folder, "dim_members"))
+    return batches.revisions_outside_window(_t(spark, folder, "load_batches"), window)
+
+
 def revision_counts_by_month(spark, folder):
     return batches.revision_counts_by_month(_t(spark, folder, "load_batches"))
 
