@@ -52,9 +52,11 @@ def spark(work_root):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", f"{work_root}/warehouse")
-        .config("spark.checkpoint.dir", f"{work_root}/checkpoints")
         .getOrCreate()
     )
+    # Use the checkpoint folder the session names; name a scratch one only when it names none.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(f"{work_root}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
