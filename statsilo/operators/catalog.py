@@ -144,9 +144,15 @@ def series_completeness(stored: DataFrame, members: DataFrame, scope: DataFrame,
 
 def missing_expected_cells(stored: DataFrame, members: DataFrame, scope: DataFrame,
                            n: int = WINDOW_MONTHS) -> DataFrame:
-    """In-scope cells of the window (dataset x area x category x month) the stored table lacks."""
-    window = latest_months(members, n).select("dataset_id", "time_code")
-    cells = _series_grid(stored, members, scope).join(window, "dataset_id")
+    """In-scope cells of the window (dataset x area x category x month) the stored table lacks.
+
+    Each dataset's window (at most ``n`` months) is gathered into one array and
+    exploded per series, so the expected cells are generated row by row rather
+    than by a join that pairs every series with every month.
+    """
+    window = latest_months(members, n).groupBy("dataset_id").agg(F.collect_list("time_code").alias("_months"))
+    cells = _series_grid(stored, members, scope).join(window, "dataset_id").select(
+        "dataset_id", "area_code", "category_code", F.explode("_months").alias("time_code"))
     have = stored.where(F.col("tab_code") == INDEX_TAB).select(
         "dataset_id", "area_code", "category_code", "time_code"
     )

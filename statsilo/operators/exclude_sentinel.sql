@@ -1 +1,3 @@
-SELECT * FROM stored_cells WHERE tab_code <> 'TEST'
+SELECT *
+FROM stored_cells
+WHERE tab_code <> 'TEST'

@@ -1 +1,3 @@
-SELECT dataset_id, code, name FROM dim_members WHERE dim_id = 'time' AND contains(name, '月')
+SELECT dataset_id, code, name
+FROM dim_members
+WHERE dim_id = 'time' AND contains(name, '月')

@@ -1 +1,12 @@
-WITH win AS (SELECT dataset_id, time_code FROM (SELECT dataset_id, code AS time_code, row_number() OVER (PARTITION BY dataset_id ORDER BY code DESC) AS rk FROM (SELECT DISTINCT dataset_id, code FROM dim_members WHERE dim_id = 'time' AND contains(name, '月'))) WHERE rk <= 60) SELECT dataset_id, time_code, count(*) AS n_rows FROM stored_cells s WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.dataset_id = s.dataset_id AND w.time_code = s.time_code) GROUP BY dataset_id, time_code
+WITH win AS (SELECT dataset_id, time_code
+  FROM (SELECT dataset_id, code AS time_code, row_number() OVER (PARTITION BY dataset_id ORDER BY code DESC) AS rk
+    FROM (SELECT DISTINCT dataset_id, code
+      FROM dim_members
+      WHERE dim_id = 'time' AND contains(name, '月')))
+  WHERE rk <= 60)
+SELECT dataset_id, time_code, count(*) AS n_rows
+FROM stored_cells s
+WHERE NOT EXISTS (SELECT 1
+  FROM win w
+  WHERE w.dataset_id = s.dataset_id AND w.time_code = s.time_code)
+GROUP BY dataset_id, time_code

@@ -12,6 +12,8 @@ from statsilo.spec import DIM_COLUMNS, DIM_TIME, WINDOW_MONTHS
 
 # The character that marks a monthly member name (U+6708, "month").
 MONTH_SIGN = "月"
+# Most short-window datasets named one by one in warnings.
+MAX_WARNINGS = 1_000
 
 
 def scope_condition(scope: DataFrame) -> Column | None:
@@ -78,7 +80,7 @@ def warn_short_windows(window: DataFrame, n: int) -> list[str]:
     """Warn for each dataset whose window holds fewer than ``n`` months."""
     short = (
         window.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("months"))
-        .where(F.col("months") < n).orderBy("dataset_id").collect()
+        .where(F.col("months") < n).orderBy("dataset_id").limit(MAX_WARNINGS).collect()
     )
     for row in short:
         warnings.warn(

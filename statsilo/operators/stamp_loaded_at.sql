@@ -1 +1,16 @@
-WITH info AS (SELECT batch_id, min(fetched_at) AS bs, max(fetched_at) AS lt FROM load_batches GROUP BY batch_id), newest AS (SELECT batch_id, lt FROM info ORDER BY bs DESC, batch_id DESC LIMIT 1), nclean AS (SELECT batch_id, dataset_id, tab_code, area_code, category_code, time_code, any_value(value_raw) AS value_raw, any_value(unit) AS unit FROM (SELECT * FROM load_batches WHERE batch_id = (SELECT batch_id FROM newest)) WHERE dataset_id IS NOT NULL AND tab_code IS NOT NULL AND area_code IS NOT NULL AND category_code IS NOT NULL AND time_code IS NOT NULL GROUP BY batch_id, dataset_id, tab_code, area_code, category_code, time_code HAVING count(DISTINCT {'v': value_raw, 'u': unit}) = 1) SELECT dataset_id, tab_code, area_code, category_code, time_code, (SELECT lt FROM newest) AS loaded_at FROM nclean
+WITH info AS (SELECT batch_id, min(fetched_at) AS bs, max(fetched_at) AS lt
+  FROM load_batches
+  GROUP BY batch_id),
+newest AS (SELECT batch_id, lt
+  FROM info ORDER BY bs DESC, batch_id DESC LIMIT 1),
+nclean AS (SELECT batch_id, dataset_id, tab_code, area_code, category_code, time_code, any_value(value_raw) AS value_raw, any_value(unit) AS unit
+  FROM (SELECT *
+    FROM load_batches
+    WHERE batch_id = (SELECT batch_id
+      FROM newest))
+  WHERE dataset_id IS NOT NULL AND tab_code IS NOT NULL AND area_code IS NOT NULL AND category_code IS NOT NULL AND time_code IS NOT NULL
+  GROUP BY batch_id, dataset_id, tab_code, area_code, category_code, time_code
+  HAVING count(DISTINCT {'v': value_raw, 'u': unit}) = 1)
+SELECT dataset_id, tab_code, area_code, category_code, time_code, (SELECT lt
+  FROM newest) AS loaded_at
+FROM nclean

@@ -108,8 +108,10 @@ def extract_batch(responses: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS
     conflicts = kept.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     bad_rows = (
         conflicts.select("dataset_id").unionByName(kept.where(null_keys).select("dataset_id"))
-        .distinct().limit(MAX_DATASETS).collect()
+        .distinct().limit(MAX_DATASETS + 1).collect()
     )
+    if len(bad_rows) > MAX_DATASETS:
+        raise ValueError("too many datasets with key violations for one refresh")
     for r in bad_rows:
         skipped[r["dataset_id"]] = "a key is NULL or carries two different texts"
     good = [d for d in ready if d not in skipped]
