@@ -126,3 +126,11 @@ def test_codes_stay_strings_after_a_partitioned_write(spark, fresh_dir):
     assert dict(table.read().dtypes)["time_code"] == "string"
     assert table.read().columns == [f.name for f in STORED_CELLS.fields]
     assert set(KEY) <= set(table.read().columns)
+
+
+def test_applying_the_same_batch_again_gives_the_same_rows(spark, fresh_dir):
+    table = _table(spark, fresh_dir)
+    table.upsert(_batch(spark, _test_rows("100.0")), T1)
+    once = sorted(map(tuple, table.read().collect()))
+    table.upsert(_batch(spark, _test_rows("100.0")), T1)
+    assert sorted(map(tuple, table.read().collect())) == once
