@@ -8,10 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A monthly code: ten ASCII digits, '00' in characters 5-6, the month (01-12)
-# in characters 7-8 and repeated in characters 9-10.
-MONTHLY_CODE = r"^[0-9]{4}00(0[1-9]|1[0-2])\1$"
+# in characters 7-8 and repeated in characters 9-10. ``\z`` ends the text
+# strictly (``$`` would also accept a trailing line break).
+MONTHLY_CODE = r"^[0-9]{4}00(0[1-9]|1[0-2])\1\z"
 # An annual code: four digits followed by six zeros.
-YEARLY_CODE = r"^[0-9]{4}000000$"
+YEARLY_CODE = r"^[0-9]{4}000000\z"
 
 
 def is_monthly(code: Column) -> Column:
@@ -43,7 +44,7 @@ def period_from_code(code: Column) -> Column:
     """
     year_txt = F.substring(code, 1, 4)
     month_txt = F.substring(code, 7, 2)
-    valid = year_txt.rlike(r"^[0-9]{4}$") & month_txt.rlike(r"^(0[1-9]|1[0-2])$")
+    valid = year_txt.rlike(r"^[0-9]{4}\z") & month_txt.rlike(r"^(0[1-9]|1[0-2])\z")
     period = F.make_date(year_txt.cast("int"), month_txt.cast("int"), F.lit(1))
     return (
         F.when(code.isNull(), F.lit(None).cast("date"))

@@ -29,7 +29,7 @@ MIN_ROWS = 20_000
 MAX_ATTEMPTS = 5
 
 # Regular expression a trimmed cell text must match to be read as a number.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Dimension ids used by the scope table and the catalog.
 DIM_TAB, DIM_CATEGORY, DIM_AREA, DIM_TIME = "tab", "cat01", "area", "time"

@@ -45,9 +45,10 @@ def test_period_of_a_bad_code_fails_the_job(spark, code):
 
 
 def test_time_code_kinds(spark):
-    codes = ["2025000707", "2025000000", "2025000013", "2025001313", "2024000607", "202405", None, "２０２５000101"]
+    codes = ["2025000707", "2025000000", "2025000013", "2025001313", "2024000607", "202405", None, "２０２５000101",
+             "2025000101\n"]
     df = spark.createDataFrame([(c,) for c in codes], "c string")
     got = [r[0] for r in df.select(time_code_kind(F.col("c"))).collect()]
-    assert got == ["month", "year", "invalid", "invalid", "invalid", "invalid", "missing", "invalid"]
+    assert got == ["month", "year", "invalid", "invalid", "invalid", "invalid", "missing", "invalid", "invalid"]
     monthly = [r[0] for r in df.select(is_monthly(F.col("c"))).collect()]
     assert monthly[:2] == [True, False]
