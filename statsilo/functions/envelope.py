@@ -37,6 +37,9 @@ ROOT_SCHEMA = T.StructType([
     ])),
 ])
 BODY_SCHEMA = T.MapType(S, ROOT_SCHEMA)
+# The root key's result only: enough to triage a response, and cheaper to
+# parse because page contents are skipped rather than copied out as text.
+STATUS_SCHEMA = T.MapType(S, T.StructType([T.StructField("RESULT", _struct("STATUS", "ERROR_MSG"))]))
 
 # One wire observation; every field is kept as text.
 WIRE_OBSERVATION = T.ArrayType(_struct("@tab", "@cat01", "@area", "@time", "@unit", "$"))
@@ -52,23 +55,23 @@ OK_STATUSES = [0, 1, 2]
 RETRY_STATUSES = [200, 201, 202, 203, 299]
 
 
-def parse_body(body: Column) -> Column:
+def parse_body(body: Column, schema: T.MapType = BODY_SCHEMA) -> Column:
     """The body as a map from root key to root object; NULL unless a JSON object.
 
     Every caller builds the identical expression, so within one projection
     Spark evaluates it once (common subexpression elimination).
     """
-    return F.from_json(body, BODY_SCHEMA)
+    return F.from_json(body, schema)
 
 
-def parse_root(body: Column) -> Column:
+def parse_root(body: Column, schema: T.MapType = BODY_SCHEMA) -> Column:
     """The value of the body's first root key as a struct."""
-    return F.try_element_at(F.map_values(parse_body(body)), F.lit(1))
+    return F.try_element_at(F.map_values(parse_body(body, schema)), F.lit(1))
 
 
-def body_is_object(body: Column) -> Column:
+def body_is_object(body: Column, schema: T.MapType = BODY_SCHEMA) -> Column:
     """True when the body parses as a JSON object (possibly empty)."""
-    return parse_body(body).isNotNull()
+    return parse_body(body, schema).isNotNull()
 
 
 def body_status(root: Column) -> Column:
@@ -79,13 +82,13 @@ def error_message(root: Column) -> Column:
     return root["RESULT"]["ERROR_MSG"]
 
 
-def outcome(http_status: Column, body: Column, status: Column) -> Column:
+def outcome(http_status: Column, body: Column, status: Column, schema: T.MapType = BODY_SCHEMA) -> Column:
     """Triage a response: the first matching rule wins."""
     return (
         F.when(http_status.isNull(), F.lit(RETRYABLE))
         .when((http_status == 429) | http_status.between(500, 599), F.lit(RETRYABLE))
         .when(http_status != 200, F.lit(FATAL))
-        .when(~F.coalesce(body_is_object(body), F.lit(False)), F.lit(FATAL))
+        .when(~F.coalesce(body_is_object(body, schema), F.lit(False)), F.lit(FATAL))
         .when(status.isin(OK_STATUSES), F.lit(OK))
         .when(status.isin(RETRY_STATUSES), F.lit(RETRYABLE))
         .otherwise(F.lit(FATAL))

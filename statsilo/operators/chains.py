@@ -25,13 +25,14 @@ from statsilo.spec import DATA_ENDPOINT, META_ENDPOINT
 CHAIN_COLUMNS = ["first_request_id", "dataset_id", "pages", "n_values", "complete"]
 
 
-def request_table(responses: DataFrame) -> DataFrame:
+def request_table(responses: DataFrame, with_pages: bool = True) -> DataFrame:
     """One row per request with its final response facts, materialised once.
 
-    Bodies are parsed a single time here; every later step of the chain walk
-    reads this slim table from the checkpoint folder.
+    Bodies are parsed a single time here; every later step reads this slim
+    table from the checkpoint folder. ``with_pages=False`` parses the triage
+    only, for callers that need outcomes but not cursors or counts.
     """
-    return cut_lineage(final_responses(page_facts(responses)))
+    return cut_lineage(final_responses(page_facts(responses, with_pages)))
 
 
 def successors(requests: DataFrame) -> DataFrame:

@@ -67,12 +67,25 @@ def duplicate_page_detection(responses: DataFrame) -> DataFrame:
     )
 
 
-def page_facts(responses: DataFrame) -> DataFrame:
+def page_facts(responses: DataFrame, with_pages: bool = True) -> DataFrame:
     """Per kept response: triage plus the page's cursor, declared total and element count.
 
     The element count reads the raw ``VALUE`` text: an array gives its length,
-    a lone object counts 1, no ``VALUE`` counts 0.
+    a lone object counts 1, no ``VALUE`` counts 0. Without ``with_pages`` only
+    the triage is parsed and the page columns are NULL.
     """
+    if not with_pages:
+        root = env.parse_root(F.col("body"), env.STATUS_SCHEMA)
+        status = env.body_status(root)
+        none = F.lit(None).cast("bigint")
+        return kept_copies(responses).select(
+            "response_id", "request_id", "dataset_id", "endpoint", "start_position",
+            "attempt", "http_status", "received_at",
+            env.outcome(F.col("http_status"), F.col("body"), status, env.STATUS_SCHEMA).alias("outcome"),
+            status.alias("body_status"),
+            env.error_message(root).alias("error_msg"),
+            none.alias("n_values"), none.alias("next_key"), none.alias("total_number"),
+        )
     root = env.parse_root(F.col("body"))
     status = env.body_status(root)
     value = env.value_text(root)

@@ -383,7 +383,7 @@ def extract_and_load(spark, folder, dataset_id: str | None = None):
     """
     api = _t(spark, folder, "api_responses")
     if dataset_id is None:
-        ready = chains.latest_extract(chains.request_table(api)).groupBy("dataset_id").agg(
+        ready = chains.latest_extract(chains.request_table(api, with_pages=False)).groupBy("dataset_id").agg(
             F.min((F.col("outcome") == "ok").cast("int")).alias("all_ok"))
         dataset_id = ready.where(F.col("all_ok") == 1).agg(F.min("dataset_id")).first()[0]
         if dataset_id is None:

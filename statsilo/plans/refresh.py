@@ -69,7 +69,7 @@ def extract_status(requests: DataFrame) -> dict[str, tuple[int, int]]:
 def extract_batch(responses: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS,
                   datasets: list[str] | None = None) -> ExtractBatch:
     """Build the load batch of every refreshable dataset's latest extract."""
-    requests = request_table(responses)
+    requests = request_table(responses, with_pages=False)
     status = extract_status(requests)
     wanted = set(status) if datasets is None else set(datasets)
     skipped = {d: "no metadata request" for d in wanted - set(status)}

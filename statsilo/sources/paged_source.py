@@ -1,10 +1,15 @@
 """Reading a dataset from the live statistics service as response rows.
 
-A Python data source (``spark.read.format("stats_service")``) plans one input
-partition per dataset, so datasets are fetched in parallel on executors while
-each partition follows its own cursor: the metadata request first, then the
-data pages, passing each page's ``NEXT_KEY`` back as ``startPosition`` until it
-is missing or zero. Each request gets up to five attempts with waits of 1, 2,
+A Python data source (``spark.read.format("stats_service")``) plans input
+partitions that executors fetch in parallel, each following its own cursor:
+data pages pass each page's ``NEXT_KEY`` back as ``startPosition`` until it is
+missing or zero. Without a month list a partition covers one dataset (its
+metadata request, then all its data pages). With a month list (option
+``months``, a JSON object of dataset -> time codes) every dataset is split into
+slices of ``months_per_partition`` months, each requested with ``cdTime`` and
+paged on its own, so one very large dataset is spread over many tasks.
+``fetch_extract`` runs both steps: metadata first, the window chosen from it
+with Spark, then the sliced data read. Each request gets up to five attempts with waits of 1, 2,
 4 and 8 seconds; every attempt is emitted as a row with the same columns as
 the saved response table, so triage and unnesting run on it unchanged.
 
@@ -19,7 +24,9 @@ to rows or error messages.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import importlib
+import uuid
 import json
 import re
 import time
@@ -101,6 +108,12 @@ def http_transport(options: dict):
     return get
 
 
+def _row_id(request_id: str, attempt: int) -> int:
+    """A stable positive 63-bit id of one attempt of one request."""
+    digest = hashlib.blake2b(f"{request_id}|{attempt}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big") >> 1
+
+
 def _load_transport(options: dict):
     spec = options.get("transport")
     if not spec:
@@ -110,10 +123,13 @@ def _load_transport(options: dict):
 
 
 class DatasetPartition(InputPartition):
-    def __init__(self, index: int, dataset_id: str):
+    """One dataset, or one slice of a dataset's months (``months`` set)."""
+
+    def __init__(self, index: int, dataset_id: str, months: list[str] | None = None):
         super().__init__(dataset_id)
         self.index = index
         self.dataset_id = dataset_id
+        self.months = months
 
 
 class StatsServiceReader(DataSourceReader):
@@ -122,7 +138,16 @@ class StatsServiceReader(DataSourceReader):
         self.datasets = [d for d in self.options.get("datasets", "").split(",") if d]
 
     def partitions(self):
-        return [DatasetPartition(i, d) for i, d in enumerate(self.datasets)]
+        months = json.loads(self.options["months"]) if self.options.get("months") else None
+        if months is None:
+            return [DatasetPartition(i, d) for i, d in enumerate(self.datasets)]
+        size = max(1, int(self.options.get("months_per_partition", "12")))
+        parts = []
+        for d in self.datasets:
+            codes = sorted(months.get(d, []))
+            for start in range(0, len(codes), size):
+                parts.append(DatasetPartition(len(parts), d, codes[start:start + size]))
+        return parts
 
     def read(self, partition: DatasetPartition):
         opts = self.options
@@ -130,19 +155,20 @@ class StatsServiceReader(DataSourceReader):
         backoff = float(opts.get("backoff_scale", "1"))
         scope = {param: opts[dim] for dim, param in SCOPE_PARAMS.items() if opts.get(dim)}
         counter = [0]
+        read_id = opts.get("read_id", "read")
 
         def request(endpoint: str, params: dict, start: int | None):
             """All attempts of one request; returns (rows, final body or None)."""
             rows, body_ok = [], None
             counter[0] += 1
-            request_id = f"{partition.dataset_id}-{partition.index}-{counter[0]:06d}"
+            request_id = f"{read_id}-{partition.dataset_id}-{partition.index}-{counter[0]:06d}"
             for attempt in range(1, MAX_ATTEMPTS + 1):
                 try:
                     status, body = transport(endpoint, params)
                 except OSError:
                     status, body = None, None
                 received = dt.datetime.now(dt.timezone.utc)
-                response_id = (partition.index << 40) + counter[0] * 8 + attempt
+                response_id = _row_id(request_id, attempt)
                 rows.append((response_id, request_id, partition.dataset_id, endpoint, start, attempt,
                              status, received, redact(body)))
                 outcome = classify(status, body)
@@ -156,10 +182,13 @@ class StatsServiceReader(DataSourceReader):
             return rows, body_ok
 
         base = {"statsDataId": partition.dataset_id}
-        rows, meta = request(META_ENDPOINT, base, None)
-        yield from rows
-        if meta is None:
-            return
+        if partition.months is None:
+            rows, meta = request(META_ENDPOINT, base, None)
+            yield from rows
+            if meta is None or opts.get("metadata_only") == "true":
+                return
+        else:
+            scope["cdTime"] = ",".join(partition.months)
         start = None
         while True:
             params = {**base, **scope, "metaGetFlg": "N"}
@@ -188,16 +217,46 @@ class StatsServiceDataSource(DataSource):
         return StatsServiceReader(self.options)
 
 
-def read_service(spark, datasets: list[str], scope: dict[str, list[str]], **options):
+def read_service(spark, datasets: list[str], scope: dict[str, list[str]],
+                 months: dict[str, list[str]] | None = None, **options):
     """Response rows of every listed dataset, fetched on executors.
 
     ``scope`` maps 'tab', 'cat01' and 'area' to their code lists, sent with
-    each data request so the service filters before paging.
+    each data request so the service filters before paging. With ``months``
+    only data pages are read, in month slices of ``months_per_partition``.
     """
     spark.dataSource.register(StatsServiceDataSource)
-    reader = spark.read.format("stats_service").option("datasets", ",".join(datasets))
+    reader = (spark.read.format("stats_service").option("datasets", ",".join(datasets))
+              .option("read_id", uuid.uuid4().hex[:12]))
+    if months is not None:
+        reader = reader.option("months", json.dumps(months))
     for dim, codes in scope.items():
         reader = reader.option(dim, ",".join(codes))
     for key, value in options.items():
         reader = reader.option(key, str(value))
     return reader.load()
+
+
+def fetch_extract(spark, datasets: list[str], scope: dict[str, list[str]], n: int = 60,
+                  months_per_partition: int = 12, **options):
+    """One extract of every dataset: metadata, then data pages in month slices.
+
+    The metadata responses are read first (one partition per dataset); the
+    newest ``n`` monthly codes of each catalog are chosen with Spark and only
+    those codes (at most ``n`` per dataset) come back to plan the data read.
+    Returns the union of both response sets.
+    """
+    from statsilo.operators.responses import dimension_catalog
+    from statsilo.operators.scope import latest_months
+    from statsilo.session import cut_lineage
+
+    meta = cut_lineage(read_service(spark, datasets, {}, months=None, metadata_only="true", **options))
+    window = latest_months(dimension_catalog(meta), n)
+    # At most n codes per dataset: a bound set by the parameters, not the data.
+    rows = window.select("dataset_id", "time_code").collect()
+    months: dict[str, list[str]] = {}
+    for r in rows:
+        months.setdefault(r["dataset_id"], []).append(r["time_code"])
+    data = read_service(spark, datasets, scope, months=months,
+                        months_per_partition=months_per_partition, **options)
+    return meta.unionByName(data)

@@ -67,3 +67,39 @@ def test_classify_follows_the_service_rules():
             classify(200, ok), classify(200, json.dumps({"X": {"RESULT": {"STATUS": 299}}})),
             classify(200, json.dumps({"X": {"RESULT": {}}}))] == [
         "retryable", "retryable", "fatal", "fatal", "ok", "retryable", "fatal"]
+
+
+def sliced_transport(options):
+    """A stand-in service (made up for the test): two pages per month slice, a catalog of 30 months."""
+    months = [f"202400{m:02d}{m:02d}" for m in range(1, 13)] + [f"202500{m:02d}{m:02d}" for m in range(1, 13)] + [
+        f"2026000{m}0{m}" for m in range(1, 7)]
+
+    def get(endpoint, params):
+        if endpoint == "getMetaInfo":
+            members = [{"@code": c, "@name": f"{c[:4]}年{int(c[6:8])}月"} for c in months]
+            return 200, json.dumps({"GET_META_INFO": {"RESULT": {"STATUS": 0}, "METADATA_INF": {"CLASS_INF": {
+                "CLASS_OBJ": [{"@id": "time", "CLASS": members}]}}}})
+        codes = params["cdTime"].split(",")
+        first = "startPosition" not in params
+        values = [{"@tab": "1", "@time": c, "$": "1"} for c in (codes if first else codes[:1])]
+        info = {"NEXT_KEY": 99} if first else {}
+        return 200, json.dumps({"GET_STATS_DATA": {"RESULT": {"STATUS": 0}, "STATISTICAL_DATA": {
+            "RESULT_INF": info, "DATA_INF": {"VALUE": values}}}})
+
+    return get
+
+
+def test_an_extract_is_read_in_month_slices(spark):
+    from statsilo.operators.responses import observation_unnest
+    from statsilo.sources.paged_source import fetch_extract
+
+    rows = fetch_extract(spark, ["BIG"], {"tab": ["1"]}, n=24, months_per_partition=6,
+                         transport=f"{__name__}:sliced_transport", backoff_scale=0)
+    data = rows.where(F.col("endpoint") == "getStatsData")
+    # Four slices of six months, each paged on its own: a first page and its continuation.
+    slices = data.groupBy(F.regexp_extract("request_id", r"-BIG-(\d+)-", 1).alias("slice")).agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("start_position").isNull()).alias("firsts")).collect()
+    assert sorted((r["pages"], r["firsts"]) for r in slices) == [(2, 1)] * 4
+    assert rows.select("response_id").distinct().count() == rows.count()
+    months = {r["wire_time"] for r in observation_unnest(rows).collect()}
+    assert len(months) == 24 and min(months) == "2024000707"
