@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statsilo.functions import envelope as env
-from statsilo.functions.numbers import parse_value
 from statsilo.spec import DATA_ENDPOINT, MAX_ATTEMPTS, META_ENDPOINT
 
 
@@ -279,7 +278,3 @@ def saved_response_ingest(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         env.redact_app_id(F.col("error_msg")).alias("message"),
     )
     return pages, failed
-
-
-def parsed_value_rows(rows: DataFrame, text: str = "value_raw") -> DataFrame:
-    return rows.withColumn("value", parse_value(F.col(text)))

@@ -19,10 +19,6 @@ BROADCAST_ROWS = 100_000
 INLINE_CODES = 10_000
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A broadcast copy of ``df`` when it holds at most ``max_rows`` rows, else ``df``.
 

@@ -65,3 +65,14 @@ def test_reconciliation_compares_declared_totals(spark):
             (2, "b", "D", "getStatsData", 3, 1, 200, T0 + dt.timedelta(seconds=5), _page(1))]
     got = C.page_total_reconciliation(spark.createDataFrame(rows, API_RESPONSES)).collect()
     assert [(r["declared"], r["delivered"], r["matches"]) for r in got] == [(3, 3, True)]
+
+
+def test_a_long_chain_is_walked_to_its_end(spark):
+    rows = []
+    n = 130
+    for p in range(n):
+        nxt = None if p == n - 1 else p + 2
+        rows.append((p + 1, f"p{p}", "D", "getStatsData", None if p == 0 else p + 1, 1, 200,
+                     T0 + dt.timedelta(seconds=p), _page(1, nxt)))
+    got = C.cursor_page_chain(spark.createDataFrame(rows, API_RESPONSES)).collect()
+    assert [(r["pages"], r["n_values"], r["complete"]) for r in got] == [(n, n, True)]
