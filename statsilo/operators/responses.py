@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statsilo.functions import envelope as env
+from statsilo.operators.sizing import bounded_broadcast
 from statsilo.spec import DATA_ENDPOINT, MAX_ATTEMPTS, META_ENDPOINT
 
 
@@ -41,10 +42,23 @@ def with_triage(responses: DataFrame) -> DataFrame:
 def kept_copies(responses: DataFrame) -> DataFrame:
     """One row per (request_id, attempt): the copy with the smallest response_id.
 
-    Only ids are aggregated; the semi-join then keeps the whole rows.
+    Copies are found on the id columns alone (a map-side aggregate), and the
+    response ids to drop are removed with an anti-join. Copies are rare, so the
+    drop list is normally broadcast after its size check and the rows with
+    their bodies are never shuffled; a long list falls back to a shuffle join.
     """
-    kept = responses.groupBy("request_id", "attempt").agg(F.min("response_id").alias("response_id"))
-    return responses.join(kept.select("response_id"), "response_id", "left_semi").select(*responses.columns)
+    ids = responses.select("request_id", "attempt", "response_id")
+    repeated = (
+        ids.groupBy("request_id", "attempt")
+        .agg(F.min("response_id").alias("keep"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    dropped = (
+        ids.join(repeated, ["request_id", "attempt"])
+        .where(F.col("response_id") != F.col("keep"))
+        .select("response_id")
+    )
+    return responses.join(bounded_broadcast(dropped), "response_id", "left_anti").select(*responses.columns)
 
 
 def duplicate_page_detection(responses: DataFrame) -> DataFrame:
