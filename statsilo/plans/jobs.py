@@ -20,6 +20,7 @@ from statsilo.spec import CONFORMED_COLUMNS, KEY, STORED_COLUMNS, TEST_TAB
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table of the folder, read with its declared schema."""
     return read_table(spark, folder, name)
 
 
@@ -41,46 +42,57 @@ def latest_receipt(responses_df: DataFrame):
 # -- responses and pages -----------------------------------------------------
 
 def response_triage(spark, folder):
+    """Every saved response labelled ok, retryable or fatal, with its body status and message."""
     return responses.response_triage(_t(spark, folder, "api_responses"))
 
 
 def retry_resolution(spark, folder):
+    """Each request's final result (ok, fatal, exhausted, incomplete) and its planned backoff."""
     return responses.retry_resolution(_t(spark, folder, "api_responses"))
 
 
 def fatal_error_report(spark, folder):
+    """Fatal responses with a short message, application ids removed, to see why a load stopped."""
     return responses.fatal_error_report(_t(spark, folder, "api_responses"))
 
 
 def duplicate_page_detection(spark, folder):
+    """Responses saved more than once for the same request and attempt."""
     return responses.duplicate_page_detection(_t(spark, folder, "api_responses"))
 
 
 def dimension_catalog(spark, folder):
+    """Dimension members flattened from the ok metadata responses."""
     return responses.dimension_catalog(_t(spark, folder, "api_responses"))
 
 
 def observation_unnest(spark, folder):
+    """One row per wire observation of every ok data page."""
     return responses.observation_unnest(_t(spark, folder, "api_responses"))
 
 
 def union_pages(spark, folder):
+    """All observations of all ok pages as one bag, renamed to load columns."""
     return responses.union_pages(_t(spark, folder, "api_responses"))
 
 
 def conform_observations(spark, folder):
+    """Wire observations renamed to the load schema with the parsed value."""
     return conform.conform_observations(responses.observation_unnest(_t(spark, folder, "api_responses")))
 
 
 def cursor_page_chain(spark, folder):
+    """How far each extract's cursor chain got: ok pages, observations, completeness."""
     return chains.cursor_page_chain(_t(spark, folder, "api_responses"))
 
 
 def page_total_reconciliation(spark, folder):
+    """Complete chains checked against the total the service declared."""
     return chains.page_total_reconciliation(_t(spark, folder, "api_responses"))
 
 
 def dataset_refresh_readiness(spark, folder):
+    """Whether each dataset's latest extract can be refreshed, and why not."""
     return chains.dataset_refresh_readiness(_t(spark, folder, "api_responses"))
 
 
@@ -94,27 +106,33 @@ def saved_response_ingest(spark, folder):
 # -- scope, window and conforming ---------------------------------------------
 
 def scope_filter(spark, folder):
+    """Load-batch rows whose tab, category and area are all in the scope."""
     return scope.scope_filter(_t(spark, folder, "load_batches"), _t(spark, folder, "scope_codes"))
 
 
 def monthly_members(spark, folder):
+    """Time members whose name marks them as monthly."""
     return scope.monthly_members(_t(spark, folder, "dim_members"))
 
 
 def latest_months(spark, folder):
+    """Each dataset's 60 newest monthly codes from its catalog, newest first; warns on short catalogs."""
     return scope.latest_months(_t(spark, folder, "dim_members"), warn=True)
 
 
 def rolling_window(spark, folder):
+    """Load-batch rows of the months each dataset's window chose."""
     window = scope.latest_months(_t(spark, folder, "dim_members"))
     return scope.rolling_window(_t(spark, folder, "load_batches"), window)
 
 
 def coerce_numeric(spark, folder):
+    """Every load-batch row with its cell text parsed to a decimal (junk becomes NULL)."""
     return conform.coerce_numeric(_t(spark, folder, "load_batches"))
 
 
 def period_from_code(spark, folder):
+    """Each stored month code with the first day of its month; a bad code fails the job."""
     from statsilo.functions import period_from_code as period
 
     codes = _t(spark, folder, "stored_cells").select("time_code").distinct()
@@ -122,14 +140,17 @@ def period_from_code(spark, folder):
 
 
 def staged_observations(spark, folder):
+    """The stored table projected 1:1 into the staging shape with a month-start date."""
     return conform.staged_observations(_t(spark, folder, "stored_cells"))
 
 
 def dated_index_window(spark, folder):
+    """Dated index values of every area and category over each dataset's newest 60 months."""
     return catalog.dated_index_window(_t(spark, folder, "stored_cells"), _t(spark, folder, "dim_members"))
 
 
 def stamp_loaded_at(spark, folder):
+    """The newest clean batch's keys stamped with its single load time."""
     rows = _t(spark, folder, "load_batches")
     clean = batches.clean_batches(batches.newest_batch(rows))
     return conform.stamp_loaded_at(clean, newest_load_time(rows)).select(*KEY, "loaded_at")
@@ -138,10 +159,12 @@ def stamp_loaded_at(spark, folder):
 # -- checks and audits ----------------------------------------------------------
 
 def exclude_sentinel(spark, folder):
+    """Stored rows without the test rows, as the row-count gate counts them."""
     return checks.exclude_sentinel(_t(spark, folder, "stored_cells"))
 
 
 def row_count_gate(spark, folder):
+    """The row-count gate's report: non-test rows, the threshold and whether it passed."""
     return checks.row_count_gate(_t(spark, folder, "stored_cells"))
 
 
@@ -153,14 +176,17 @@ def not_null_checks(spark, folder):
 
 
 def primary_key_check(spark, folder):
+    """Keys occurring on two or more rows of one batch, with their distinct texts."""
     return checks.primary_key_check(_t(spark, folder, "load_batches"))
 
 
 def load_summary(spark, folder):
+    """Per batch: months, newest and oldest month, rows read, NULL values and rows to write."""
     return batches.load_summary(_t(spark, folder, "load_batches"))
 
 
 def load_freshness(spark, folder):
+    """Row count and latest load time of each (dataset, tab) slice of the stored table."""
     return checks.load_freshness(_t(spark, folder, "stored_cells"))
 
 
@@ -173,56 +199,68 @@ def batch_quarantine(spark, folder):
 
 
 def time_code_audit(spark, folder):
+    """Every time code of the batches classified as month, year, invalid or missing."""
     return checks.time_code_audit(_t(spark, folder, "load_batches"))
 
 
 def stored_value_audit(spark, folder):
+    """Stored rows whose number disagrees with the number their kept text gives."""
     return checks.stored_value_audit(_t(spark, folder, "stored_cells"))
 
 
 def code_normalization_audit(spark, folder):
+    """Codes that miss the scope only by surrounding blanks or letter case."""
     return checks.code_normalization_audit(_t(spark, folder, "load_batches"), _t(spark, folder, "scope_codes"))
 
 
 def scope_coverage(spark, folder):
+    """Codes of each dimension in the scope or the batches, with their row counts."""
     return checks.scope_coverage(_t(spark, folder, "load_batches"), _t(spark, folder, "scope_codes"))
 
 
 def value_symbol_profile(spark, folder):
+    """Non-numeric cell texts by exact text, with rows and batches."""
     return checks.value_symbol_profile(_t(spark, folder, "load_batches"))
 
 
 def unit_profile(spark, folder):
+    """Unit texts with their row counts and the number of series carrying them."""
     return checks.unit_profile(_t(spark, folder, "load_batches"))
 
 
 # -- catalog and window views ---------------------------------------------------
 
 def series_completeness(spark, folder):
+    """For each in-scope series of each dataset: window months expected, present, missing."""
     return catalog.series_completeness(
         _t(spark, folder, "stored_cells"), _t(spark, folder, "dim_members"), _t(spark, folder, "scope_codes"))
 
 
 def missing_expected_cells(spark, folder):
+    """In-scope cells of each dataset's window that the stored table lacks."""
     return catalog.missing_expected_cells(
         _t(spark, folder, "stored_cells"), _t(spark, folder, "dim_members"), _t(spark, folder, "scope_codes"))
 
 
 def months_beyond_window(spark, folder):
+    """Stored months outside each dataset's window (the load never deletes)."""
     return catalog.months_beyond_window(_t(spark, folder, "stored_cells"), _t(spark, folder, "dim_members"))
 
 
 def catalog_month_gaps(spark, folder):
+    """Calendar months missing from a catalog between its first and last month."""
     return catalog.catalog_month_gaps(_t(spark, folder, "dim_members"))
 
 
 def category_tree(spark, folder):
+    """Each category's top ancestor and depth; NULL where the parent links form a cycle."""
     return catalog.category_tree(_t(spark, folder, "dim_members"))
 
 
 # -- batch history ----------------------------------------------------------------
 
 def value_revisions(spark, folder):
+    """Every change of a cell's text between consecutive batches that carried it."""
     return batches.value_revisions(_t(spark, folder, "load_batches"))
 
 
@@ -233,34 +271,42 @@ def revisions_outside_window(spark, folder):
 
 
 def revision_counts_by_month(spark, folder):
+    """Revisions per reference month, to show how far back figures keep changing."""
     return batches.revision_counts_by_month(_t(spark, folder, "load_batches"))
 
 
 def cell_history(spark, folder):
+    """Each cell's value history across batches as validity intervals."""
     return batches.cell_history(_t(spark, folder, "load_batches"))
 
 
 def stale_cells(spark, folder):
+    """Stored cells in months a dataset's newest batch covered but no longer delivered."""
     return batches.stale_cells(_t(spark, folder, "load_batches"), _t(spark, folder, "stored_cells"))
 
 
 def batch_replay_last_wins(spark, folder):
+    """The stored table after every batch is applied in order; the last load wins."""
     return batches.replay_last_wins(_t(spark, folder, "load_batches"), _t(spark, folder, "stored_cells"))
 
 
 def replay_change_counts(spark, folder):
+    """Per batch in arrival order: keys inserted, changed, merely re-stamped, and quarantined rows."""
     return batches.replay_change_counts(_t(spark, folder, "load_batches"), _t(spark, folder, "stored_cells"))
 
 
 def upsert_change_counts(spark, folder):
+    """How many keys the newest batch inserts, changes or merely re-stamps."""
     return batches.upsert_change_counts(_t(spark, folder, "load_batches"), _t(spark, folder, "stored_cells"))
 
 
 def partition_months_touched(spark, folder):
+    """Per month the newest batch touches: its keys, stored rows and survivors."""
     return batches.partition_months_touched(_t(spark, folder, "load_batches"), _t(spark, folder, "stored_cells"))
 
 
 def merge_survivors(spark, folder):
+    """Stored rows the newest batch (one row per key) leaves untouched."""
     batch = batches.keyed_newest_batch(_t(spark, folder, "load_batches"))
     stored = _t(spark, folder, "stored_cells")
     return stored.join(batch.select(*KEY), KEY, "left_anti").select(*STORED_COLUMNS)
@@ -269,22 +315,27 @@ def merge_survivors(spark, folder):
 # -- approximate profiles -----------------------------------------------------------
 
 def approx_distinct_series(spark, folder):
+    """Estimated distinct series each dataset delivered (HyperLogLog)."""
     return sketches.approx_distinct_series(_t(spark, folder, "load_batches"))
 
 
 def approx_index_quantiles(spark, folder):
+    """Approximate quartiles of index values per category."""
     return sketches.approx_index_quantiles(_t(spark, folder, "load_batches"))
 
 
 def approx_top_areas(spark, folder):
+    """Areas carrying at least 5 % of all batch rows, with their row counts."""
     return sketches.approx_top_areas(_t(spark, folder, "load_batches"))
 
 
 def stratified_cell_sample(spark, folder):
+    """About 1 % of batch rows, independently drawn, at least one from every area."""
     return sketches.stratified_cell_sample(_t(spark, folder, "load_batches"))
 
 
 def index_anomaly_flags(spark, folder):
+    """Newest values whose monthly change breaks their series' seasonal pattern."""
     return anomalies.index_anomaly_flags(_t(spark, folder, "stored_cells"), _t(spark, folder, "load_batches"))
 
 
@@ -358,11 +409,13 @@ def point_lookup(spark, folder, **values):
 
 
 def layer_publish(spark, folder):
+    """The staging view published over a copy of the stored table, with its row count."""
     table = copy_stored_table(spark, folder, "layer_publish")
     return layers.layer_publish(spark, table.path)
 
 
 def staging_refresh(spark, folder):
+    """The staging view over a copy of the stored table, after its not-null tests passed."""
     table = copy_stored_table(spark, folder, "staging_refresh")
     return layers.staging_refresh(spark, table.path)
 
