@@ -157,3 +157,33 @@ def missing_expected_cells(stored: DataFrame, members: DataFrame, scope: DataFra
         "dataset_id", "area_code", "category_code", "time_code"
     )
     return cells.join(have, ["dataset_id", "area_code", "category_code", "time_code"], "left_anti")
+
+
+def scope_missing_from_catalog(members: DataFrame, scope: DataFrame) -> DataFrame:
+    """Scope codes a dataset's catalog does not list, per dimension.
+
+    A refresh sends the scope with every data request; a scope code the
+    catalog lacks (for example after a change of area codes) silently returns
+    nothing. One row per catalogued dataset and missing (dim_id, code), with
+    the scope's label. The scope is a small parameter table: its rows (at most
+    ``INLINE_CODES``) are inlined as a literal array and exploded per dataset.
+    """
+    from statsilo.operators.sizing import INLINE_CODES
+    from statsilo.spec import DIM_COLUMNS
+
+    rows = (
+        scope.where(F.col("dim_id").isin(list(DIM_COLUMNS))).select("dim_id", "code", "label").distinct()
+        .limit(INLINE_CODES + 1).collect()
+    )
+    if len(rows) > INLINE_CODES:
+        raise ValueError("scope lists too many codes to compare with catalogs")
+    if not rows:
+        return members.select("dataset_id", "dim_id", "code", F.lit(None).cast("string").alias("label")).limit(0)
+    codes = F.array(*[
+        F.struct(F.lit(r["dim_id"]).alias("dim_id"), F.lit(r["code"]).alias("code"), F.lit(r["label"]).alias("label"))
+        for r in sorted(rows, key=lambda r: (r["dim_id"], r["code"]))
+    ])
+    expected = members.select("dataset_id").distinct().select("dataset_id", F.inline(codes))
+    listed = members.select("dataset_id", "dim_id", "code").distinct()
+    return expected.join(listed, ["dataset_id", "dim_id", "code"], "left_anti").select(
+        "dataset_id", "dim_id", "code", "label")

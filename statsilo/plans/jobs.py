@@ -252,6 +252,11 @@ def catalog_month_gaps(spark, folder):
     return catalog.catalog_month_gaps(_t(spark, folder, "dim_members"))
 
 
+def scope_missing_from_catalog(spark, folder):
+    """Scope codes each dataset's catalog does not list (a scoped refresh would get nothing for them)."""
+    return catalog.scope_missing_from_catalog(_t(spark, folder, "dim_members"), _t(spark, folder, "scope_codes"))
+
+
 def category_tree(spark, folder):
     """Each category's top ancestor and depth; NULL where the parent links form a cycle."""
     return catalog.category_tree(_t(spark, folder, "dim_members"))

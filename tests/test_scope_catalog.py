@@ -51,3 +51,13 @@ def test_catalog_month_gaps_span_years(spark):
     members = spark.createDataFrame([("D", "time", c, c, None, None) for c in codes], DIM_MEMBERS)
     gaps = sorted(r["time_code"] for r in catalog.catalog_month_gaps(members).collect())
     assert gaps == ["2024001212", "2025000101"]
+
+
+def test_scope_codes_missing_from_a_catalog(spark):
+    members = [("D", "tab", "1", "index", None, None), ("D", "cat01", "0001", "a", 1, None),
+               ("D", "area", "00000", "all", 1, None), ("D", "area", "40K01", "old city", 1, None),
+               ("E", "tab", "1", "index", None, None)]
+    got = sorted(tuple(r) for r in catalog.scope_missing_from_catalog(
+        spark.createDataFrame(members, DIM_MEMBERS), spark.createDataFrame(SCOPE, SCOPE_CODES)).collect())
+    assert got == [("D", "area", "40K02", "city"), ("E", "area", "00000", "all"), ("E", "area", "40K02", "city"),
+                   ("E", "cat01", "0001", "a")]
