@@ -349,7 +349,7 @@ def index_anomaly_flags(spark, folder):
 def raw_table_scan(spark, folder):
     """The stored table written partitioned by month and read back by its logical name."""
     table = copy_stored_table(spark, folder, "raw_table_scan")
-    layers.ensure_layers(spark, f"{table.path}/../catalog")
+    layers.ensure_layers(spark, layers.default_catalog_location(spark))
     layers.register_raw_table(spark, table.path)
     return spark.table(layers.RAW_TABLE).select(*STORED_COLUMNS)
 

@@ -33,6 +33,11 @@ FROM {source}
 """
 
 
+def default_catalog_location(spark: SparkSession) -> str:
+    """Where layer databases created by this library keep their files."""
+    return f"{checkpoint_root(spark)}/statsilo/catalog"
+
+
 def ensure_layers(spark: SparkSession, location: str | None = None) -> None:
     """Create the four layer databases when missing (under ``location`` if given)."""
     existing = {d.name for d in spark.catalog.listDatabases()}
@@ -64,8 +69,7 @@ def layer_publish(spark: SparkSession, stored_path: str, catalog_location: str |
 
     Returns one row per published object with the number of rows it returns.
     """
-    location = catalog_location or f"{checkpoint_root(spark)}/statsilo/catalog"
-    ensure_layers(spark, location)
+    ensure_layers(spark, catalog_location or default_catalog_location(spark))
     register_raw_table(spark, stored_path)
     view = publish_staging_view(spark)
     n_rows = view.count()
@@ -80,8 +84,7 @@ def staging_refresh(spark: SparkSession, stored_path: str, catalog_location: str
 
     Any failed test raises; on success the view is returned.
     """
-    location = catalog_location or f"{checkpoint_root(spark)}/statsilo/catalog"
-    ensure_layers(spark, location)
+    ensure_layers(spark, catalog_location or default_catalog_location(spark))
     register_raw_table(spark, stored_path)
     view = publish_staging_view(spark)
     enforce_not_null(spark.table(RAW_TABLE))
