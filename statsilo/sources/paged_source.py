@@ -217,6 +217,45 @@ class StatsServiceDataSource(DataSource):
         return StatsServiceReader(self.options)
 
 
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark, module: str) -> None:
+    """Make a top-level package importable on executors (once per application).
+
+    The package's ``.py`` files are zipped into a fresh folder under the
+    shared checkpoint folder and added with ``SparkContext.addPyFile``.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    from statsilo.session import new_work_dir
+
+    top = module.split(".")[0]
+    key = (spark.sparkContext.applicationId, top)
+    if key in _SHIPPED:
+        return
+    spec = importlib.util.find_spec(top)
+    if spec is None or not spec.submodule_search_locations:
+        return
+    root = list(spec.submodule_search_locations)[0]
+    folder = new_work_dir(spark, "pyfiles")
+    if "://" in folder and not folder.startswith("file:"):
+        return
+    local = folder.replace("file:", "", 1)
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, f"{top}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join(top, os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def read_service(spark, datasets: list[str], scope: dict[str, list[str]],
                  months: dict[str, list[str]] | None = None, **options):
     """Response rows of every listed dataset, fetched on executors.
@@ -225,6 +264,9 @@ def read_service(spark, datasets: list[str], scope: dict[str, list[str]],
     each data request so the service filters before paging. With ``months``
     only data pages are read, in month slices of ``months_per_partition``.
     """
+    ship_package(spark, __name__)
+    if options.get("transport"):
+        ship_package(spark, str(options["transport"]).partition(":")[0])
     spark.dataSource.register(StatsServiceDataSource)
     reader = (spark.read.format("stats_service").option("datasets", ",".join(datasets))
               .option("read_id", uuid.uuid4().hex[:12]))
