@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from statsilo.operators.checks import enforce_unique_keys
 from statsilo.operators.conform import as_timestamp
+from statsilo.operators.sizing import bounded_broadcast
 from statsilo.session import FileSystem, cut_lineage
 from statsilo.sources.tables import read_stored
 from statsilo.spec import KEY, STORED_COLUMNS
@@ -115,7 +116,10 @@ class StoredTable:
         with self._lock():
             self._recover()
             current = self.read().where(F.col("time_code").isin(months))
-            survivors = current.join(stamped.select(*KEY), KEY, "left_anti")
+            # A small batch's keys are broadcast (size-checked), so the stored
+            # months are filtered in place; a large batch uses a shuffle join.
+            keys = bounded_broadcast(stamped.select(*KEY))
+            survivors = current.join(keys, KEY, "left_anti")
             merged = survivors.unionByName(stamped)
             self._stage_and_commit(merged, months, expected_rows=max(per_month.values()) * len(months))
         return n_rows
