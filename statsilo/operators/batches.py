@@ -211,6 +211,30 @@ def revisions_outside_window(batches: DataFrame, window: DataFrame) -> DataFrame
         *KEY, "batch_id", "old_value_raw", "new_value_raw")
 
 
+def revision_lag_profile(batches: DataFrame) -> DataFrame:
+    """How many months back revisions reach, per dataset.
+
+    For each revision of a monthly cell, the lag is the number of months from
+    the revised month to the newest monthly code its batch carried. One row
+    per (dataset_id, lag_months): the revisions at that lag and the batches
+    that made them. A window shorter than the largest lag misses revisions.
+    """
+    from statsilo.functions.timecodes import code_to_month_index, is_monthly
+    from statsilo.operators.sizing import bounded_broadcast
+
+    newest = (
+        batches.where(is_monthly(F.col("time_code")))
+        .groupBy("batch_id").agg(F.max("time_code").alias("newest_month"))
+    )
+    revisions = value_revisions(batches).where(is_monthly(F.col("time_code")))
+    lagged = revisions.join(bounded_broadcast(newest), "batch_id").select(
+        "dataset_id", "batch_id",
+        (code_to_month_index(F.col("newest_month")) - code_to_month_index(F.col("time_code"))).alias("lag_months"),
+    )
+    return lagged.groupBy("dataset_id", "lag_months").agg(
+        F.count(F.lit(1)).alias("revisions"), F.count_distinct("batch_id").alias("batches"))
+
+
 def revision_counts_by_month(batches: DataFrame) -> DataFrame:
     """Revisions per reference month and the number of distinct keys revised."""
     return value_revisions(batches).groupBy("time_code").agg(

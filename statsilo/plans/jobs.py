@@ -275,6 +275,11 @@ def revisions_outside_window(spark, folder):
     return batches.revisions_outside_window(_t(spark, folder, "load_batches"), window)
 
 
+def revision_lag_profile(spark, folder):
+    """How many months back revisions reach, per dataset: a guide for the window length."""
+    return batches.revision_lag_profile(_t(spark, folder, "load_batches"))
+
+
 def revision_counts_by_month(spark, folder):
     """Revisions per reference month, to show how far back figures keep changing."""
     return batches.revision_counts_by_month(_t(spark, folder, "load_batches"))
