@@ -150,6 +150,9 @@ class StatsServiceReader(DataSourceReader):
         return parts
 
     def read(self, partition: DatasetPartition):
+        if not isinstance(partition, DatasetPartition):
+            # No datasets were planned: Spark still asks once, with no partition.
+            return
         opts = self.options
         transport = _load_transport(opts)
         backoff = float(opts.get("backoff_scale", "1"))
@@ -264,6 +267,8 @@ def read_service(spark, datasets: list[str], scope: dict[str, list[str]],
     each data request so the service filters before paging. With ``months``
     only data pages are read, in month slices of ``months_per_partition``.
     """
+    if not datasets:
+        return spark.createDataFrame([], SCHEMA)
     ship_package(spark, __name__)
     if options.get("transport"):
         ship_package(spark, str(options["transport"]).partition(":")[0])
