@@ -108,6 +108,31 @@ def http_transport(options: dict):
     return get
 
 
+def fetch_with_retries(transport, endpoint: str, params: dict, backoff: float = 1.0,
+                       sleep=time.sleep) -> tuple[list[tuple], str | None]:
+    """Up to five attempts of one request, waiting 1, 2, 4 and 8 seconds between them.
+
+    Returns every attempt as ``(attempt, http_status, body, received_at)`` and
+    the body of the ok attempt (None when the request ended fatal or gave up).
+    ``backoff`` scales the waits; a network failure counts as a retryable attempt.
+    """
+    attempts = []
+    for attempt in range(1, MAX_ATTEMPTS + 1):
+        try:
+            status, body = transport(endpoint, params)
+        except OSError:
+            status, body = None, None
+        attempts.append((attempt, status, body, dt.datetime.now(dt.timezone.utc)))
+        outcome = classify(status, body)
+        if outcome == "ok":
+            return attempts, body
+        if outcome == "fatal":
+            return attempts, None
+        if attempt < MAX_ATTEMPTS and backoff > 0:
+            sleep(backoff * 2 ** (attempt - 1))
+    return attempts, None
+
+
 def _row_id(request_id: str, attempt: int) -> int:
     """A stable positive 63-bit id of one attempt of one request."""
     digest = hashlib.blake2b(f"{request_id}|{attempt}".encode(), digest_size=8).digest()
@@ -162,26 +187,11 @@ class StatsServiceReader(DataSourceReader):
 
         def request(endpoint: str, params: dict, start: int | None):
             """All attempts of one request; returns (rows, final body or None)."""
-            rows, body_ok = [], None
             counter[0] += 1
             request_id = f"{read_id}-{partition.dataset_id}-{partition.index}-{counter[0]:06d}"
-            for attempt in range(1, MAX_ATTEMPTS + 1):
-                try:
-                    status, body = transport(endpoint, params)
-                except OSError:
-                    status, body = None, None
-                received = dt.datetime.now(dt.timezone.utc)
-                response_id = _row_id(request_id, attempt)
-                rows.append((response_id, request_id, partition.dataset_id, endpoint, start, attempt,
-                             status, received, redact(body)))
-                outcome = classify(status, body)
-                if outcome == "ok":
-                    body_ok = body
-                    break
-                if outcome == "fatal":
-                    break
-                if attempt < MAX_ATTEMPTS and backoff > 0:
-                    time.sleep(backoff * 2 ** (attempt - 1))
+            attempts, body_ok = fetch_with_retries(transport, endpoint, params, backoff)
+            rows = [(_row_id(request_id, k), request_id, partition.dataset_id, endpoint, start, k,
+                     status, received, redact(body)) for k, status, body, received in attempts]
             return rows, body_ok
 
         base = {"statsDataId": partition.dataset_id}

@@ -103,3 +103,24 @@ def test_an_extract_is_read_in_month_slices(spark):
     assert rows.select("response_id").distinct().count() == rows.count()
     months = {r["wire_time"] for r in observation_unnest(rows).collect()}
     assert len(months) == 24 and min(months) == "2024000707"
+
+
+def test_retries_wait_one_two_four_eight_seconds_then_give_up():
+    from statsilo.sources.paged_source import fetch_with_retries
+
+    waits = []
+
+    def down(endpoint, params):
+        raise OSError("connection refused")
+
+    attempts, body = fetch_with_retries(down, "getStatsData", {}, sleep=waits.append)
+    assert [a[0] for a in attempts] == [1, 2, 3, 4, 5] and body is None
+    assert waits == [1, 2, 4, 8]
+    flaky = iter([(502, ""), (502, ""), (200, json.dumps({"X": {"RESULT": {"STATUS": 0}}}))])
+    waits.clear()
+    attempts, body = fetch_with_retries(lambda e, p: next(flaky), "getStatsData", {}, sleep=waits.append)
+    assert len(attempts) == 3 and body is not None and waits == [1, 2]
+    waits.clear()
+    attempts, body = fetch_with_retries(lambda e, p: (200, json.dumps({"X": {"RESULT": {"STATUS": 100}}})),
+                                        "getStatsData", {}, sleep=waits.append)
+    assert len(attempts) == 1 and body is None and waits == []
