@@ -15,6 +15,7 @@ number of datasets and months, not by the data.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ from statsilo.spec import DATA_ENDPOINT, KEY, META_ENDPOINT, MIN_ROWS, WINDOW_MO
 # Most datasets whose status rows are brought to the driver in one refresh.
 MAX_DATASETS = 100_000
 
+LOG = logging.getLogger("statsilo.refresh")
+
 REPORT_SCHEMA = (
     "dataset_id string, status string, months bigint, rows_read bigint, "
     "null_values bigint, rows_written bigint"
@@ -146,6 +149,10 @@ def monthly_refresh(spark: SparkSession, responses: DataFrame, table: StoredTabl
     if publish:
         layer_publish(spark, table.path)
     report = refresh_report(spark, extracted, batch)
+    for row in report.orderBy("dataset_id").limit(MAX_DATASETS).collect():
+        LOG.info("dataset %s %s: %s months, %s rows read, %s NULL values, %s rows written",
+                 row["dataset_id"], row["status"], row["months"], row["rows_read"], row["null_values"],
+                 row["rows_written"])
     return RefreshResult(table=table.read(), report=report, rows_written=written, skipped=extracted.skipped)
 
 
