@@ -74,3 +74,23 @@ def test_loading_one_dataset_fails_before_writing_on_a_bad_request(spark, medium
     with pytest.raises(refresh.ExtractError):
         refresh.extract_and_load(spark, api, table, scope, broken[0], T)
     assert spark_rows(table.read())[1] == before
+
+
+def test_refresh_on_dirty_tables_matches_reference_sql(spark, data_root, fresh_dir):
+    import os
+
+    from compare import duck, sql_rows
+    from statsilo.sql_files import load_sql
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no folder of dirty sample tables")
+    api = read_table(spark, folder, "api_responses")
+    table = StoredTable.create(spark, f"{fresh_dir}/stored", read_table(spark, folder, "stored_cells"))
+    load_time = jobs.latest_receipt(api)
+    # The whole-table gate is set to 0 here: this test checks the merge, not the gate.
+    result = refresh.monthly_refresh(spark, api, table, read_table(spark, folder, "scope_codes"), load_time,
+                                     min_rows=0, publish=False)
+    _, actual = spark_rows(result.table)
+    _, expected = sql_rows(duck(folder), load_sql("monthly_refresh"))
+    assert actual == expected, diff(expected, actual)
