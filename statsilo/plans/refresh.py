@@ -36,6 +36,9 @@ from statsilo.spec import DATA_ENDPOINT, KEY, META_ENDPOINT, MIN_ROWS, WINDOW_MO
 MAX_DATASETS = 100_000
 
 LOG = logging.getLogger("statsilo.refresh")
+# Scope dimensions sent with data requests, and the most codes sent in total.
+SCOPE_DIMS = ("tab", "cat01", "area")
+MAX_SCOPE_CODES = 10_000
 
 REPORT_SCHEMA = (
     "dataset_id string, status string, months bigint, rows_read bigint, "
@@ -189,3 +192,28 @@ def extract_and_load(spark: SparkSession, responses: DataFrame, table: StoredTab
         raise ExtractError(f"dataset {dataset_id} cannot be loaded: {extracted.skipped[dataset_id]}")
     written = table.upsert(extracted.batch, load_time)
     return spark.createDataFrame([(dataset_id, written)], "dataset_id string, rows_written bigint")
+
+
+def refresh_from_service(spark: SparkSession, datasets: list[str], scope: DataFrame, table: StoredTable,
+                         saved_folder: str, load_time, n: int = WINDOW_MONTHS, min_rows: int = MIN_ROWS,
+                         months_per_partition: int = 12, **service_options) -> RefreshResult:
+    """Fetch the datasets' newest extracts from the live service and refresh the table.
+
+    The responses are written once under ``saved_folder`` (a new folder) and
+    the refresh reads that copy, so every action of the job sees the same
+    answers and the load can be replayed from them later.
+    """
+    from statsilo.sources.paged_source import SCHEMA, fetch_extract
+
+    rows = scope.where(F.col("dim_id").isin(list(SCOPE_DIMS))).select("dim_id", "code").distinct() \
+        .limit(MAX_SCOPE_CODES + 1).collect()
+    if len(rows) > MAX_SCOPE_CODES:
+        raise ValueError("scope lists too many codes to send with requests")
+    codes: dict[str, list[str]] = {}
+    for r in rows:
+        codes.setdefault(r["dim_id"], []).append(r["code"])
+    responses = fetch_extract(spark, datasets, {d: sorted(c) for d, c in codes.items()}, n=n,
+                              months_per_partition=months_per_partition, **service_options)
+    responses.write.mode("errorifexists").parquet(saved_folder)
+    saved = spark.read.schema(SCHEMA).parquet(saved_folder)
+    return monthly_refresh(spark, saved, table, scope, load_time, n=n, min_rows=min_rows)

@@ -124,3 +124,38 @@ def test_retries_wait_one_two_four_eight_seconds_then_give_up():
     attempts, body = fetch_with_retries(lambda e, p: (200, json.dumps({"X": {"RESULT": {"STATUS": 100}}})),
                                         "getStatsData", {}, sleep=waits.append)
     assert len(attempts) == 1 and body is None and waits == []
+
+
+def scoped_transport(options):
+    """A stand-in service (made up for the test): one dataset, three months, two areas, one page per slice."""
+    months = ["2025000101", "2025000202", "2025000303"]
+
+    def get(endpoint, params):
+        if endpoint == "getMetaInfo":
+            members = [{"@code": c, "@name": f"2025年{int(c[6:8])}月"} for c in months]
+            return 200, json.dumps({"GET_META_INFO": {"RESULT": {"STATUS": 0}, "METADATA_INF": {"CLASS_INF": {
+                "CLASS_OBJ": [{"@id": "time", "CLASS": members}]}}}})
+        values = [{"@tab": "1", "@cat01": "0001", "@area": a, "@time": c, "$": f"{100 + i}.0"}
+                  for i, c in enumerate(params["cdTime"].split(",")) for a in params["cdArea"].split(",")]
+        return 200, json.dumps({"GET_STATS_DATA": {"RESULT": {"STATUS": 0}, "STATISTICAL_DATA": {
+            "RESULT_INF": {}, "DATA_INF": {"VALUE": values}}}})
+
+    return get
+
+
+def test_a_live_refresh_saves_responses_and_loads_them(spark, fresh_dir):
+    import datetime as dt
+
+    from statsilo.plans.refresh import refresh_from_service
+    from statsilo.plans.store import StoredTable
+    from statsilo.spec import SCOPE_CODES, STORED_CELLS
+
+    scope = spark.createDataFrame([("tab", "1", "index"), ("cat01", "0001", "food"), ("area", "00000", "all"),
+                                   ("area", "13K01", "city")], SCOPE_CODES)
+    table = StoredTable.create(spark, f"{fresh_dir}/stored", spark.createDataFrame([], STORED_CELLS))
+    result = refresh_from_service(spark, ["LIVE"], scope, table, f"{fresh_dir}/saved", dt.datetime(2026, 1, 1),
+                                  min_rows=0, months_per_partition=2,
+                                  transport=f"{__name__}:scoped_transport", backoff_scale=0)
+    rows = sorted((r["area_code"], r["time_code"], r["value_raw"]) for r in result.table.collect())
+    assert len(rows) == 6 and rows[0] == ("00000", "2025000101", "100.0")
+    assert spark.read.parquet(f"{fresh_dir}/saved").where("endpoint = 'getStatsData'").count() == 2
