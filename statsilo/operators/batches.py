@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statsilo.functions import parse_value
-from statsilo.operators.sizing import bounded_broadcast
+from statsilo.operators.sizing import bounded_broadcast, bounded_rows
 from statsilo.spec import KEY, STORED_COLUMNS
 
 
@@ -292,9 +292,19 @@ def replay_change_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """
     from statsilo.operators.sizing import sequence_numbers
 
-    info = batch_info(batches)
+    info = batch_info(batches).select("batch_id", "batch_start")
     groups = key_groups(batches, by_key=True)
-    times = bounded_broadcast(info.select("batch_id", "batch_start"))
+    fetched = bounded_rows(info)
+    if fetched is not None:
+        # The batch table is small and already fetched: number it in arrival order as is.
+        ordered = sorted(fetched, key=lambda r: (r["batch_start"], r["batch_id"]))
+        order = F.broadcast(batches.sparkSession.createDataFrame(
+            [(r["batch_id"], r["batch_start"], i + 1) for i, r in enumerate(ordered)],
+            "batch_id bigint, batch_start timestamp, seq int"))
+        times = order.select("batch_id", "batch_start")
+    else:
+        order = sequence_numbers(info, ["batch_start", "batch_id"])
+        times = info
     clean = groups.where(~F.col("conflicting")).join(times, "batch_id")
     w = _key_order()
     marked = clean.select(
@@ -318,7 +328,6 @@ def replay_change_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "unchanged").alias("unchanged"),
     )
     quarantined = quarantined_counts(batches, groups)
-    order = sequence_numbers(info.select("batch_id", "batch_start"), ["batch_start", "batch_id"])
     zero = F.lit(0).cast("bigint")
     return (
         order.join(counts, "batch_id", "left").join(quarantined, "batch_id", "left")

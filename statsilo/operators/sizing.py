@@ -19,6 +19,12 @@ BROADCAST_ROWS = 100_000
 INLINE_CODES = 10_000
 
 
+def bounded_rows(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> list | None:
+    """The rows of ``df`` when there are at most ``max_rows``, else None (fetches at most ``max_rows + 1``)."""
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A broadcast copy of ``df`` when it holds at most ``max_rows`` rows, else ``df``.
 

@@ -95,3 +95,13 @@ def test_history_merges_unchanged_batches_into_one_version(spark):
     assert hist == [("1.0", d(0), d(2)), ("1.0", d(3), None), ("2.0", d(2), d(3))]
     revs = [(r["batch_id"], r["old_value_raw"], r["new_value_raw"]) for r in B.value_revisions(df).orderBy("batch_id").collect()]
     assert revs == [(3, "1.0", "2.0"), (4, "2.0", "1.0")]
+
+
+def test_sequence_numbers_follow_the_order_across_partitions(spark):
+    from statsilo.operators.sizing import sequence_numbers
+
+    rows = [(i, BASE + dt.timedelta(minutes=(i * 37) % 1000)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "batch_id bigint, batch_start timestamp").repartition(7)
+    got = sequence_numbers(df, ["batch_start", "batch_id"]).collect()
+    expected = {b: i + 1 for i, (b, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert {r["batch_id"]: r["seq"] for r in got} == expected
