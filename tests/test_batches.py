@@ -12,6 +12,7 @@ BASE = dt.datetime(2025, 1, 1)
 
 
 def _random_rows(seed: int, n_batches: int = 6):
+    """Random batches with NULL keys, junk texts and repeats, made up for the test."""
     rng = random.Random(seed)
     rows = []
     for b in range(n_batches):

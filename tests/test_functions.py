@@ -22,6 +22,7 @@ def test_numbers_that_parse(spark):
 
 
 def test_junk_becomes_null_never_nan(spark):
+    # Deliberately malformed cell texts, made up for the test.
     junk = ["***", "-", "", "1,234", "１２３", "NaN", "1d", "1e30", "inf", "x", None, "…"]
     assert _parse(spark, junk) == [None] * len(junk)
 

@@ -35,6 +35,7 @@ numbers = st.builds(
     st.sampled_from(["", "e3", "E-2", "e+1", "e30", "e"]),
     st.sampled_from(["", " ", "\t"]),
 )
+# Deliberately malformed cell texts, made up for the test.
 junk = st.sampled_from(["***", "-", "", "1,234", "１２３", "NaN", "inf", "1d", "x", "…", "–", ".", "+", "e5", " . "])
 
 

@@ -13,6 +13,7 @@ SCOPE = [("tab", "1", "index"), ("cat01", "0001", "a"), ("area", "00000", "all")
 
 
 def test_scope_filter_matches_exactly(spark):
+    # Codes with stray blanks, wrong case or missing values, made up for the test.
     pairs = [("1", "00000"), ("1", "40K01"), ("1", "40K02"), ("1", " 00000"), ("1", "40k02"), ("1", None),
              (" 1", "00000"), ("test", "00000"), (None, "00000")]
     rows = [(1, "D", t, a, "0001", "2025000101", "1", None, T) for t, a in pairs]
