@@ -33,8 +33,9 @@ def index_anomaly_flags(stored: DataFrame, batches: DataFrame, threshold: float
                         min_history: int = 3) -> DataFrame:
     """Incoming index values whose monthly change breaks the series' seasonal pattern.
 
-    Output: the key, the incoming value, the previous month's value, the log
-    change, its seasonal mean and the robust score; only flagged rows.
+    Output: the key, the incoming value, the baseline (median of the three
+    previous months), the log change against it, its seasonal mean and the
+    robust score; only flagged rows.
     """
     current = _index_rows(replay_last_wins(batches, stored))
     incoming = clean_batches(newest_batch_per_dataset(batches)).select(*KEY, F.lit(True).alias("_new"))
@@ -44,11 +45,17 @@ def index_anomaly_flags(stored: DataFrame, batches: DataFrame, threshold: float
         code_to_month_index(F.col("time_code")).alias("m"),
     )
     w = Window.partitionBy(*SERIES).orderBy("m")
-    prev_v, prev_m = F.lag("value").over(w), F.lag("m").over(w)
+    p1, p2, p3 = (F.lag("value", k).over(w) for k in (1, 2, 3))
+    prev_m = F.lag("m").over(w)
+    # The baseline is the median of the three previous values (the previous one
+    # alone when fewer exist), so a single junk month does not also flag the
+    # month after it.
+    median3 = F.greatest(F.least(p1, p2), F.least(F.greatest(p1, p2), p3))
+    baseline = F.coalesce(median3, p1)
     changes = rows.select(
         *KEY, "value", "is_new", (F.col("m") % 12 + 1).alias("cal_month"),
-        prev_v.alias("prev_value"),
-        F.when(prev_m == F.col("m") - 1, F.log(F.col("value") / prev_v)).alias("change"),
+        baseline.alias("prev_value"),
+        F.when(prev_m == F.col("m") - 1, F.log(F.col("value") / baseline)).alias("change"),
     ).where(F.col("change").isNotNull())
     learned = changes.where(~F.col("is_new"))
     seasonal = learned.groupBy(*SERIES, "cal_month").agg(
