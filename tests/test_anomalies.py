@@ -30,3 +30,19 @@ def test_a_break_in_the_seasonal_pattern_is_flagged(spark):
     flags = index_anomaly_flags(spark.createDataFrame([], STORED_CELLS), spark.createDataFrame(rows, LOAD_BATCHES))
     got = [(r["area_code"], r["time_code"]) for r in flags.collect()]
     assert got == [("01K01", "2026000101")]
+
+
+def test_a_junk_month_does_not_flag_the_month_after_it(spark):
+    rows = []
+    level = 100.0
+    for year in range(2018, 2026):
+        for month in range(1, 13):
+            level *= math.exp(0.003)
+            text = f"{level:.1f}"
+            if (year, month) == (2025, 12):
+                text = "0.5"  # a junk cell in the history, made up for the test
+            rows.append((1, "D", "1", "00000", "0001", _code(year, month), text, None, T0))
+    newest = T0 + dt.timedelta(days=30)
+    rows.append((2, "D", "1", "00000", "0001", _code(2026, 1), f"{level * 1.003:.1f}", None, newest))
+    flags = index_anomaly_flags(spark.createDataFrame([], STORED_CELLS), spark.createDataFrame(rows, LOAD_BATCHES))
+    assert flags.count() == 0
