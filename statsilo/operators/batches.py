@@ -21,6 +21,7 @@ from statsilo.spec import KEY, STORED_COLUMNS
 
 
 def null_key(columns: list[str] = KEY) -> Column:
+    """True where any key column is NULL."""
     cond = F.lit(False)
     for c in columns:
         cond = cond | F.col(c).isNull()
@@ -62,6 +63,7 @@ def newest_batch_per_dataset(batches: DataFrame) -> DataFrame:
 
 
 def _pair() -> Column:
+    """The (value_raw, unit) pair compared between copies and batches."""
     return F.struct(F.col("value_raw"), F.col("unit"))
 
 
@@ -181,6 +183,7 @@ def replay_last_wins(batches: DataFrame, stored: DataFrame, batch_times: DataFra
 
 
 def _key_order() -> Window:
+    """Each key's rows in batch arrival order."""
     return Window.partitionBy(*KEY).orderBy("batch_start", "batch_id")
 
 
