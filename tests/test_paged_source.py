@@ -153,9 +153,13 @@ def test_a_live_refresh_saves_responses_and_loads_them(spark, fresh_dir):
     scope = spark.createDataFrame([("tab", "1", "index"), ("cat01", "0001", "food"), ("area", "00000", "all"),
                                    ("area", "13K01", "city")], SCOPE_CODES)
     table = StoredTable.create(spark, f"{fresh_dir}/stored", spark.createDataFrame([], STORED_CELLS))
-    result = refresh_from_service(spark, ["LIVE"], scope, table, f"{fresh_dir}/saved", dt.datetime(2026, 1, 1),
-                                  min_rows=0, months_per_partition=2,
-                                  transport=f"{__name__}:scoped_transport", backoff_scale=0)
+    import pytest
+
+    # The stand-in catalog lists three months, fewer than the 60-month window.
+    with pytest.warns(UserWarning, match="fewer than 60"):
+        result = refresh_from_service(spark, ["LIVE"], scope, table, f"{fresh_dir}/saved", dt.datetime(2026, 1, 1),
+                                      min_rows=0, months_per_partition=2,
+                                      transport=f"{__name__}:scoped_transport", backoff_scale=0)
     rows = sorted((r["area_code"], r["time_code"], r["value_raw"]) for r in result.table.collect())
     assert len(rows) == 6 and rows[0] == ("00000", "2025000101", "100.0")
     assert spark.read.parquet(f"{fresh_dir}/saved").where("endpoint = 'getStatsData'").count() == 2
