@@ -1,8 +1,9 @@
 """Seasonal anomaly flags for incoming index values, before they are published.
 
 Each series (dataset, area, category of the index tab) learns, per calendar
-month, the usual month-on-month log change from its history: the stored table
-with every load batch replayed over it (the last load of each cell wins). A
+month, the usual month-on-month log change from the stored table with every
+load batch replayed over it (the last load of each cell wins). Each value is
+held against all earlier months of its series. A
 value delivered by a dataset's newest batch is flagged when its change from
 the previous month lies more than ``threshold`` robust standard deviations
 from that seasonal norm. Windows are per series, so a task never holds more
@@ -53,18 +54,18 @@ def index_anomaly_flags(stored: DataFrame, batches: DataFrame, threshold: float
     median3 = F.greatest(F.least(p1, p2), F.least(F.greatest(p1, p2), p3))
     baseline = F.coalesce(median3, p1)
     changes = rows.select(
-        *KEY, "value", "is_new", (F.col("m") % 12 + 1).alias("cal_month"),
+        *KEY, "value", "is_new", "m", (F.col("m") % 12 + 1).alias("cal_month"),
         baseline.alias("prev_value"),
         F.when(prev_m == F.col("m") - 1, F.log(F.col("value") / baseline)).alias("change"),
     ).where(F.col("change").isNotNull())
-    learned = changes.where(~F.col("is_new"))
-    seasonal = learned.groupBy(*SERIES, "cal_month").agg(
-        F.avg("change").alias("season_mean"),
-        F.stddev("change").alias("season_sd"),
-        F.count(F.lit(1)).alias("season_n"),
-    )
-    spread = learned.groupBy(*SERIES).agg(
-        F.percentile_approx(F.abs(F.col("change")), 0.5).alias("median_abs_change")
+    season = Window.partitionBy(*SERIES, "cal_month").orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
+    past = Window.partitionBy(*SERIES).orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
+    learned = changes.select(
+        "*",
+        F.avg("change").over(season).alias("season_mean"),
+        F.stddev("change").over(season).alias("season_sd"),
+        F.count("change").over(season).alias("season_n"),
+        F.percentile_approx(F.abs(F.col("change")), 0.5).over(past).alias("median_abs_change"),
     )
     scale = F.greatest(
         F.coalesce("season_sd", F.lit(0.0)),
@@ -72,10 +73,7 @@ def index_anomaly_flags(stored: DataFrame, batches: DataFrame, threshold: float
         F.lit(1e-3),
     )
     scored = (
-        changes.where(F.col("is_new"))
-        .join(seasonal, [*SERIES, "cal_month"], "inner")
-        .join(spread, SERIES, "left")
-        .where(F.col("season_n") >= min_history)
+        learned.where(F.col("is_new") & (F.col("season_n") >= min_history))
         .withColumn("score", (F.col("change") - F.col("season_mean")) / scale)
     )
     return scored.where(F.abs(F.col("score")) > threshold).select(

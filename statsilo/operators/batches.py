@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statsilo.functions import parse_value
-from statsilo.operators.sizing import bounded_broadcast, bounded_rows
+from statsilo.operators.sizing import sequence_numbers
 from statsilo.spec import KEY, STORED_COLUMNS
 
 
@@ -47,9 +47,12 @@ def newest_batch_id(batches: DataFrame) -> DataFrame:
 
 
 def newest_batch(batches: DataFrame) -> DataFrame:
-    """All rows of the newest batch (latest start; ties to the greater batch_id)."""
-    newest = F.broadcast(newest_batch_id(batches).select("batch_id"))
-    return batches.join(newest, "batch_id", "left_semi").select(*batches.columns)
+    """All rows of the newest batch (latest start; ties to the greater batch_id).
+
+    The id is looked up first, so the filter on it reaches the scan.
+    """
+    newest = newest_batch_id(batches).select("batch_id").first()["batch_id"]
+    return batches.where(F.col("batch_id") == F.lit(newest))
 
 
 def newest_batch_per_dataset(batches: DataFrame) -> DataFrame:
@@ -153,7 +156,7 @@ def ordered_clean(batches: DataFrame, batch_times: DataFrame | None = None) -> D
     size check, so the key-partitioned clean rows are never reshuffled by batch.
     """
     info = batch_info(batches) if batch_times is None else batch_times
-    times = bounded_broadcast(info.select("batch_id", "batch_start", "load_time"))
+    times = info.select("batch_id", "batch_start", "load_time")
     return clean_batches(batches, by_key=True).join(times, "batch_id")
 
 
@@ -207,9 +210,8 @@ def revisions_outside_window(batches: DataFrame, window: DataFrame) -> DataFrame
     A refresh re-reads only the window's months, so these changed figures are
     never picked up by it. ``window`` holds (dataset_id, time_code).
     """
-    from statsilo.operators.sizing import bounded_broadcast
 
-    keys = bounded_broadcast(window.select("dataset_id", "time_code"))
+    keys = window.select("dataset_id", "time_code")
     return value_revisions(batches).join(keys, ["dataset_id", "time_code"], "left_anti").select(
         *KEY, "batch_id", "old_value_raw", "new_value_raw")
 
@@ -223,14 +225,13 @@ def revision_lag_profile(batches: DataFrame) -> DataFrame:
     that made them. A window shorter than the largest lag misses revisions.
     """
     from statsilo.functions.timecodes import code_to_month_index, is_monthly
-    from statsilo.operators.sizing import bounded_broadcast
 
     newest = (
         batches.where(is_monthly(F.col("time_code")))
         .groupBy("batch_id").agg(F.max("time_code").alias("newest_month"))
     )
     revisions = value_revisions(batches).where(is_monthly(F.col("time_code")))
-    lagged = revisions.join(bounded_broadcast(newest), "batch_id").select(
+    lagged = revisions.join(newest, "batch_id").select(
         "dataset_id", "batch_id",
         (code_to_month_index(F.col("newest_month")) - code_to_month_index(F.col("time_code"))).alias("lag_months"),
     )
@@ -293,22 +294,10 @@ def replay_change_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:
     A key's state before a batch is its previous clean batch (a window on the
     key-partitioned rows) or, for its first batch, the stored row (one join).
     """
-    from statsilo.operators.sizing import sequence_numbers
-
     info = batch_info(batches).select("batch_id", "batch_start")
     groups = key_groups(batches, by_key=True)
-    fetched = bounded_rows(info)
-    if fetched is not None:
-        # The batch table is small and already fetched: number it in arrival order as is.
-        ordered = sorted(fetched, key=lambda r: (r["batch_start"], r["batch_id"]))
-        order = F.broadcast(batches.sparkSession.createDataFrame(
-            [(r["batch_id"], r["batch_start"], i + 1) for i, r in enumerate(ordered)],
-            "batch_id bigint, batch_start timestamp, seq int"))
-        times = order.select("batch_id", "batch_start")
-    else:
-        order = sequence_numbers(info, ["batch_start", "batch_id"])
-        times = info
-    clean = groups.where(~F.col("conflicting")).join(times, "batch_id")
+    order = sequence_numbers(info, ["batch_start", "batch_id"])
+    clean = groups.where(~F.col("conflicting")).join(info, "batch_id")
     w = _key_order()
     marked = clean.select(
         *KEY, "batch_id", _pair().alias("_cur"),

@@ -50,15 +50,16 @@ def successors(requests: DataFrame) -> DataFrame:
         F.col("first_received_at").alias("at"), F.lit(0).alias("kind"),
         F.lit(None).cast("string").alias("page_id"), F.col("request_id").alias("candidate"),
     )
-    # Candidates sort before pages at the same instant, so "following" is strictly later.
+    # From the latest to the earliest, the last candidate seen is the next one in time. Pages
+    # sort before candidates of the same instant, so that "next" is strictly later.
     w = (
         Window.partitionBy("dataset_id", "position")
-        .orderBy("at", "kind", "candidate")
-        .rowsBetween(1, Window.unboundedFollowing)
+        .orderBy(F.desc("at"), F.desc("kind"), F.desc("candidate"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
         pages.unionByName(candidates)
-        .withColumn("next_request_id", F.first("candidate", ignorenulls=True).over(w))
+        .withColumn("next_request_id", F.last("candidate", ignorenulls=True).over(w))
         .where(F.col("kind") == 1)
         .select(F.col("page_id").alias("request_id"), "next_request_id")
     )
@@ -86,21 +87,21 @@ def walk_chains(requests: DataFrame) -> DataFrame:
         )
     )
     nodes = cut_lineage(nodes)
-    while nodes.where(F.col("jump").isNotNull()).limit(1).count() > 0:
-        y = nodes.select(
+    done = nodes.where(F.col("jump").isNull())
+    walking = nodes.where(F.col("jump").isNotNull())
+    while not walking.isEmpty():
+        ahead = done.unionByName(walking).select(
             F.col("request_id").alias("jump"), F.col("jump").alias("y_jump"),
             F.col("cnt").alias("y_cnt"), F.col("vals").alias("y_vals"),
             F.col("end_has_next").alias("y_end"),
         )
-        joined = nodes.join(y, "jump", "left")
-        active = F.col("jump").isNotNull()
-        nodes = cut_lineage(joined.select(
-            "request_id",
-            F.when(active, F.col("y_jump")).alias("jump"),
-            F.when(active, F.col("cnt") + F.col("y_cnt")).otherwise(F.col("cnt")).alias("cnt"),
-            F.when(active, F.col("vals") + F.col("y_vals")).otherwise(F.col("vals")).alias("vals"),
-            F.when(active, F.col("y_end")).otherwise(F.col("end_has_next")).alias("end_has_next"),
+        moved = cut_lineage(walking.join(ahead, "jump").select(
+            "request_id", F.col("y_jump").alias("jump"), (F.col("cnt") + F.col("y_cnt")).alias("cnt"),
+            (F.col("vals") + F.col("y_vals")).alias("vals"), F.col("y_end").alias("end_has_next"),
         ))
+        done = done.unionByName(moved.where(F.col("jump").isNull()))
+        walking = moved.where(F.col("jump").isNotNull())
+    nodes = done
     starts = data.where(F.col("start_position").isNull()).select(
         F.col("request_id").alias("first_request_id"), "dataset_id", "first_received_at",
     )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statsilo.functions import envelope as env
-from statsilo.operators.sizing import bounded_broadcast
 from statsilo.spec import DATA_ENDPOINT, MAX_ATTEMPTS, META_ENDPOINT
 
 
@@ -58,7 +57,7 @@ def kept_copies(responses: DataFrame) -> DataFrame:
         .where(F.col("response_id") != F.col("keep"))
         .select("response_id")
     )
-    return responses.join(bounded_broadcast(dropped), "response_id", "left_anti").select(*responses.columns)
+    return responses.join(dropped, "response_id", "left_anti").select(*responses.columns)
 
 
 def duplicate_page_detection(responses: DataFrame) -> DataFrame:

@@ -7,13 +7,11 @@ import warnings
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statsilo.operators.sizing import INLINE_CODES, bounded_broadcast
+from statsilo.operators.sizing import INLINE_CODES
 from statsilo.spec import DIM_COLUMNS, DIM_TIME, WINDOW_MONTHS
 
 # The character that marks a monthly member name (U+6708, "month").
 MONTH_SIGN = "月"
-# Most short-window datasets named one by one in warnings.
-MAX_WARNINGS = 1_000
 
 
 def scope_condition(scope: DataFrame) -> Column | None:
@@ -80,17 +78,19 @@ def warn_short_windows(window: DataFrame, n: int) -> list[str]:
     """Warn for each dataset whose window holds fewer than ``n`` months."""
     short = (
         window.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("months"))
-        .where(F.col("months") < n).orderBy("dataset_id").limit(MAX_WARNINGS).collect()
+        .where(F.col("months") < n).orderBy("dataset_id").toLocalIterator()
     )
+    named = []
     for row in short:
+        named.append(row["dataset_id"])
         warnings.warn(
             f"dataset {row['dataset_id']} lists only {row['months']} monthly codes, fewer than {n}",
             stacklevel=2,
         )
-    return [r["dataset_id"] for r in short]
+    return named
 
 
 def rolling_window(rows: DataFrame, window: DataFrame) -> DataFrame:
     """Keep rows whose (dataset_id, time_code) is in the window; NULL never matches."""
-    keys = bounded_broadcast(window.select("dataset_id", "time_code"))
+    keys = window.select("dataset_id", "time_code")
     return rows.join(keys, ["dataset_id", "time_code"], "left_semi").select(*rows.columns)

@@ -1,10 +1,7 @@
-"""Size-checked broadcasting and distributed sequence numbers.
+"""Short code lists for filters, and distributed sequence numbers.
 
-Only tables with a proven size bound are broadcast: the check runs a bounded
-``limit(n + 1).count()`` and falls back to a regular shuffle join beyond it.
-Tables derived by aggregation (one row per batch, per dataset) are otherwise
-left to adaptive execution, which measures the real size of the shuffled side
-before it chooses a broadcast.
+Small tables are joined plainly: adaptive execution measures a side before it
+broadcasts it.
 """
 
 from __future__ import annotations
@@ -13,31 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-# Largest table broadcast by an explicit hint.
-BROADCAST_ROWS = 100_000
 # Largest list of codes inlined into a filter (an IN list pushed to the scan).
 INLINE_CODES = 10_000
 
 
-def bounded_rows(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> list | None:
-    """The rows of ``df`` when there are at most ``max_rows``, else None (fetches at most ``max_rows + 1``)."""
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A broadcast copy of ``df`` when it holds at most ``max_rows`` rows, else ``df``.
-
-    The size check fetches at most ``max_rows + 1`` rows; when they are all
-    there, those rows themselves become the broadcast side, so the small
-    table is computed once and never again inside the main job.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
 def small_values(df: DataFrame, column: str, max_rows: int = INLINE_CODES) -> list | None:
     """The distinct values of ``column`` when there are at most ``max_rows``."""
     values = df.select(column).distinct().limit(max_rows + 1).collect()

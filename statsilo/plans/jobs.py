@@ -15,7 +15,7 @@ from statsilo.operators import anomalies, batches, catalog, chains, checks, conf
 from statsilo.plans import layers, refresh
 from statsilo.plans.store import StoredTable
 from statsilo.session import new_work_dir
-from statsilo.sources.tables import read_table
+from statsilo.sources.tables import read_table, table_path
 from statsilo.spec import CONFORMED_COLUMNS, KEY, STORED_COLUMNS, TEST_TAB
 
 
@@ -352,10 +352,9 @@ def index_anomaly_flags(spark, folder):
 # -- jobs that write the stored table ---------------------------------------------
 
 def raw_table_scan(spark, folder):
-    """The stored table written partitioned by month and read back by its logical name."""
-    table = copy_stored_table(spark, folder, "raw_table_scan")
+    """The stored table read by its logical name."""
     layers.ensure_layers(spark, layers.default_catalog_location(spark))
-    layers.register_raw_table(spark, table.path)
+    layers.register_raw_table(spark, table_path(folder, "stored_cells"))
     return spark.table(layers.RAW_TABLE).select(*STORED_COLUMNS)
 
 
@@ -419,15 +418,13 @@ def point_lookup(spark, folder, **values):
 
 
 def layer_publish(spark, folder):
-    """The staging view published over a copy of the stored table, with its row count."""
-    table = copy_stored_table(spark, folder, "layer_publish")
-    return layers.layer_publish(spark, table.path)
+    """The staging view published over the stored table, with its row count."""
+    return layers.layer_publish(spark, table_path(folder, "stored_cells"))
 
 
 def staging_refresh(spark, folder):
-    """The staging view over a copy of the stored table, after its not-null tests passed."""
-    table = copy_stored_table(spark, folder, "staging_refresh")
-    return layers.staging_refresh(spark, table.path)
+    """The staging view over the stored table, after its not-null tests passed."""
+    return layers.staging_refresh(spark, table_path(folder, "stored_cells"))
 
 
 def monthly_refresh(spark, folder):

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statsilo.operators.checks import enforce_not_null
+from statsilo.plans.store import publish_as
 from statsilo.session import checkpoint_root
 from statsilo.spec import STORED_CELLS
 
@@ -54,8 +55,10 @@ def register_raw_table(spark: SparkSession, path: str, name: str = RAW_TABLE) ->
     The entry is external: dropping it never touches the files.
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_CELLS.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    publish_as(path, name)
 
 
 def publish_staging_view(spark: SparkSession, source: str = RAW_TABLE, view: str = STAGING_VIEW) -> DataFrame:

@@ -152,7 +152,7 @@ def monthly_refresh(spark: SparkSession, responses: DataFrame, table: StoredTabl
     if publish:
         layer_publish(spark, table.path)
     report = refresh_report(spark, extracted, batch)
-    for row in report.orderBy("dataset_id").limit(MAX_DATASETS).collect():
+    for row in report.orderBy("dataset_id").toLocalIterator():
         LOG.info("dataset %s %s: %s months, %s rows read, %s NULL values, %s rows written",
                  row["dataset_id"], row["status"], row["months"], row["rows_read"], row["null_values"],
                  row["rows_written"])

@@ -20,7 +20,7 @@ file), and emptied months are dropped so they are absent on the next read.
 from __future__ import annotations
 
 import json
-import math
+import threading
 import time
 import uuid
 
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from statsilo.operators.checks import enforce_unique_keys
 from statsilo.operators.conform import as_timestamp
-from statsilo.operators.sizing import bounded_broadcast
 from statsilo.session import FileSystem, cut_lineage
 from statsilo.sources.tables import read_stored
 from statsilo.spec import KEY, STORED_COLUMNS
@@ -37,30 +36,32 @@ from statsilo.spec import KEY, STORED_COLUMNS
 MARKER = "_STATSILO_TABLE"
 LOCK = "_LOCK"
 PENDING = "_pending"
-# A lock older than this many seconds belongs to a writer that died.
-LOCK_LEASE_SECONDS = 6 * 3600
+# A lock that wasn't renewed for this many seconds belongs to a writer that died.
+LOCK_LEASE_SECONDS = 120
 # Upper bound on the number of months one load may touch.
 MAX_TOUCHED_MONTHS = 100_000
+# Most rows per written file within a month partition.
+ROWS_PER_FILE = 2_000_000
 
+# Catalog tables registered over stored tables in this process, by table folder.
+_published: dict[str, set[str]] = {}
 
-# Rows per written file within a month partition.
-ROWS_PER_FILE = 2_000_000
+
+def publish_as(path: str, name: str) -> None:
+    """Remember a catalog table over ``path``, so that every later commit refreshes it."""
+    _published.setdefault(path.rstrip("/"), set()).add(name)
 
 
-def _write_months(rows: DataFrame, path: str, rows_per_month: float) -> None:
-    """Write rows partitioned by month; a large month is spread over several tasks.
+def _write_months(rows: DataFrame, path: str) -> None:
+    """Write rows partitioned by month.
 
-    Each month is split into ``ceil(rows_per_month / ROWS_PER_FILE)`` hash
-    buckets of its key, so one very large month never lands on a single task.
+    Adaptive execution deals them out by month and splits a large month over
+    several tasks by its real size. An empty month code would share its folder
+    with NULL, so it fails before anything becomes visible.
     """
-    buckets = max(1, math.ceil(rows_per_month / ROWS_PER_FILE))
-    out = rows.select(*STORED_COLUMNS)
-    if buckets > 1:
-        out = out.repartition("time_code", F.pmod(F.xxhash64(*KEY), F.lit(buckets)))
-    else:
-        out = out.repartition("time_code")
-    out.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE) \
-        .partitionBy("time_code").parquet(path)
+    month = F.when(F.col("time_code") == "", F.raise_error(F.lit("a time code is empty")).cast("string")).otherwise(F.col("time_code"))
+    out = rows.select(*STORED_COLUMNS).withColumn("time_code", month).hint("rebalance", "time_code")
+    out.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("time_code").parquet(path)
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -84,7 +85,7 @@ class StoredTable:
         fs = FileSystem(spark, path)
         if fs.exists(path):
             raise FileExistsError(path)
-        _write_months(rows, path, 0)
+        _write_months(rows, path)
         fs.create_new(f"{path}/{MARKER}", "stored table\n")
         return cls(spark, path)
 
@@ -116,12 +117,9 @@ class StoredTable:
         with self._lock():
             self._recover()
             current = self.read().where(F.col("time_code").isin(months))
-            # A small batch's keys are broadcast (size-checked), so the stored
-            # months are filtered in place; a large batch uses a shuffle join.
-            keys = bounded_broadcast(stamped.select(*KEY))
-            survivors = current.join(keys, KEY, "left_anti")
+            survivors = current.join(stamped.select(*KEY), KEY, "left_anti")
             merged = survivors.unionByName(stamped)
-            self._stage_and_commit(merged, months, expected_rows=max(per_month.values()) * len(months))
+            self._stage_and_commit(merged, months)
         return n_rows
 
     def delete_where(self, predicate: Column) -> int:
@@ -160,17 +158,19 @@ class StoredTable:
             raise ValueError("a single load touches too many month partitions")
         return {r["time_code"]: r["n"] for r in counts}
 
-    def _months(self, rows: DataFrame) -> list[str]:
-        return sorted(self._month_counts(rows))
+    def _folder(self, month: str) -> str:
+        """The folder name Spark gives a month; characters such as ``/`` and ``:`` are escaped in it."""
+        utils = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return utils.getPartitionPathString("time_code", month)
 
-    def _stage_and_commit(self, rows: DataFrame, months: list[str], expected_rows: int = 0) -> None:
+    def _stage_and_commit(self, rows: DataFrame, months: list[str]) -> None:
         load_id = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         pending = f"{self.path}/{PENDING}/{load_id}"
-        _write_months(rows, f"{pending}/data", expected_rows / max(len(months), 1))
-        staged = sorted(
-            d.split("=", 1)[1] for d in self.fs.list_dirs(f"{pending}/data") if d.startswith("time_code=")
-        )
-        manifest = {"months": months, "with_rows": staged}
+        _write_months(rows, f"{pending}/data")
+        staged = sorted(d for d in self.fs.list_dirs(f"{pending}/data") if d.startswith("time_code="))
+        manifest = {"folders": sorted(map(self._folder, months)), "with_rows": staged}
+        if not set(staged) <= set(manifest["folders"]):
+            raise ValueError("a load wrote months outside those it replaces")
         self.fs.write_text(f"{pending}/_MANIFEST", json.dumps(manifest))
         self.fs.create_new(f"{pending}/_READY")
         self._apply(pending, manifest)
@@ -182,10 +182,10 @@ class StoredTable:
         already moved; a month left without rows is dropped from the table.
         """
         with_rows = set(manifest["with_rows"])
-        for month in manifest["months"]:
-            staged = f"{pending}/data/time_code={month}"
-            target = f"{self.path}/time_code={month}"
-            if month in with_rows:
+        for folder in manifest["folders"]:
+            staged = f"{pending}/data/{folder}"
+            target = f"{self.path}/{folder}"
+            if folder in with_rows:
                 if not self.fs.exists(staged):
                     continue
                 if self.fs.exists(target):
@@ -195,6 +195,9 @@ class StoredTable:
             elif self.fs.exists(target):
                 self.fs.delete(target)
         self.fs.create_new(f"{pending}/_COMMITTED")
+        for name in _published.get(self.path, ()):
+            if self.spark.catalog.tableExists(name):
+                self.spark.catalog.refreshTable(name)
 
     def _recover(self) -> None:
         """Finish every staged load a stopped writer left uncommitted."""
@@ -211,30 +214,42 @@ class StoredTable:
 
 
 class _TableLock:
-    """An exclusive lock file; a lock older than the lease is taken over."""
+    """An exclusive lock file, renewed while it is held.
+
+    Its modification time is the lease, so a lock counts as held from the
+    moment it exists. One that wasn't renewed in time is moved aside, which only
+    one contender can do.
+    """
 
     def __init__(self, fs: FileSystem, path: str):
         self.fs, self.path = fs, path
         self.owner = uuid.uuid4().hex
+        self.released = threading.Event()
+
+    def _renew(self) -> None:
+        while not self.released.wait(LOCK_LEASE_SECONDS / 4):
+            self.fs.touch(self.path)
+
+    def _take_over(self) -> bool:
+        """Move a lock aside whose lease ran out; False when it is alive or someone else was faster."""
+        age = self.fs.age_seconds(self.path)
+        if age is None or age < LOCK_LEASE_SECONDS:
+            return False
+        aside = f"{self.path}-{self.owner}"
+        if not self.fs.rename(self.path, aside):
+            return False
+        if self.fs.age_seconds(aside) < LOCK_LEASE_SECONDS:  # a faster contender's new lock
+            self.fs.rename(aside, self.path)
+            return False
+        return True
 
     def __enter__(self) -> _TableLock:
-        stamp = f"{self.owner} {time.time():.0f}"
-        if not self.fs.create_new(self.path, stamp):
-            try:
-                holder = self.fs.read_text(self.path).split()
-                since = float(holder[1]) if len(holder) > 1 else 0.0
-            except Exception:
-                since = time.time()
-            if time.time() - since < LOCK_LEASE_SECONDS:
-                raise ConcurrentWriteError(f"table is locked by another writer: {self.path}")
-            self.fs.write_text(self.path, stamp)
-        if self.fs.read_text(self.path).split()[0] != self.owner:
-            raise ConcurrentWriteError(f"lost the race for the table lock: {self.path}")
+        if not self.fs.create_new(self.path, self.owner) and not (self._take_over() and self.fs.create_new(self.path, self.owner)):
+            raise ConcurrentWriteError(f"table is locked by another writer: {self.path}")
+        threading.Thread(target=self._renew, daemon=True).start()
         return self
 
     def __exit__(self, *exc) -> None:
-        try:
-            if self.fs.read_text(self.path).split()[0] == self.owner:
-                self.fs.delete(self.path, recursive=False)
-        except Exception:
-            pass
+        self.released.set()
+        if self.fs.exists(self.path) and self.fs.read_text(self.path).strip() == self.owner:
+            self.fs.delete(self.path, recursive=False)

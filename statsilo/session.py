@@ -3,13 +3,16 @@
 Jobs that write (upserts, published views, landing tables of streams) put
 their files under the folder the cluster names in ``spark.checkpoint.dir``,
 which must be shared storage visible to every executor. File-system calls go
-through Hadoop's ``FileSystem`` so they work on HDFS and object stores alike.
+through Hadoop's ``FileSystem``. Stored tables rely on its atomic rename and
+exclusive create, which HDFS and shared mounts have and object stores lack.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -67,16 +70,27 @@ class FileSystem:
         self._fs.mkdirs(self._p(path))
 
     def create_new(self, path: str, text: str = "") -> bool:
-        """Atomically create a file; False when it already exists."""
-        p = self._p(path)
-        if not self._fs.createNewFile(p):
-            return False
-        if text:
-            out = self._fs.create(p, True)
-            out.write(bytearray(text.encode("utf-8")))
-            out.close()
+        """Create a file; False when it already exists."""
+        try:
+            out = self._fs.create(self._p(path), False)
+        except Py4JJavaError:
+            if self.exists(path):
+                return False
+            raise
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
         return True
 
+    def age_seconds(self, path: str) -> float | None:
+        """Seconds since a file was last written or touched; None when it is gone."""
+        if not self.exists(path):
+            return None
+        return time.time() - self._fs.getFileStatus(self._p(path)).getModificationTime() / 1000
+
+    def touch(self, path: str) -> None:
+        if self.exists(path):
+            self._fs.setTimes(self._p(path), int(time.time() * 1000), -1)
+
     def write_text(self, path: str, text: str) -> None:
         out = self._fs.create(self._p(path), True)
         out.write(bytearray(text.encode("utf-8")))

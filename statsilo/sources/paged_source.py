@@ -27,6 +27,7 @@ import datetime as dt
 import hashlib
 import importlib
 import uuid
+import http.client
 import json
 import re
 import time
@@ -102,7 +103,7 @@ def http_transport(options: dict):
                 return response.status, response.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace")
-        except (urllib.error.URLError, TimeoutError) as err:
+        except (OSError, http.client.HTTPException) as err:  # also a response that breaks off
             raise OSError(redact(str(err))) from None
 
     return get

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statsilo.operators.checks import DataCheckError
+from statsilo.plans import layers
 from statsilo.plans.store import ConcurrentWriteError, StoredTable
 from statsilo.session import FileSystem
 from statsilo.spec import KEY, STORED_CELLS
@@ -134,3 +135,52 @@ def test_applying_the_same_batch_again_gives_the_same_rows(spark, fresh_dir):
     once = sorted(map(tuple, table.read().collect()))
     table.upsert(_batch(spark, _test_rows("100.0")), T1)
     assert sorted(map(tuple, table.read().collect())) == once
+
+
+def test_months_with_characters_that_folders_escape(spark, fresh_dir):
+    table = _table(spark, fresh_dir)
+    months = ["2025/01", "2025:01", "2025 01", "50%", "2025000101"]
+    rows = [("D", "1", "A", "C", m, None, "1", None) for m in months]
+    batch = spark.createDataFrame(rows, "dataset_id string, tab_code string, area_code string, category_code string, "
+                                        "time_code string, value decimal(18,6), value_raw string, unit string")
+    assert table.upsert(batch, T1) == 5
+    assert sorted(r["time_code"] for r in table.read().where("dataset_id = 'D'").collect()) == sorted(months)
+    assert table.upsert(batch, T1) == 5
+    assert table.read().where("dataset_id = 'D'").count() == 5
+    assert table.delete_month("2025/01") == 1
+    assert table.read().where("dataset_id = 'D'").count() == 4
+
+
+def test_an_empty_month_code_is_rejected_before_anything_changes(spark, fresh_dir):
+    table = _table(spark, fresh_dir)
+    before = table.read().count()
+    batch = spark.createDataFrame([("D", "1", "A", "C", "", None, "1", None)],
+                                  "dataset_id string, tab_code string, area_code string, category_code string, "
+                                  "time_code string, value decimal(18,6), value_raw string, unit string")
+    with pytest.raises(Exception, match="time code is empty"):
+        table.upsert(batch, T1)
+    assert table.read().count() == before
+
+
+def test_a_dead_writers_lock_is_taken_over_after_its_lease(spark, fresh_dir):
+    table = _table(spark, fresh_dir)
+    lock = f"{table.path}/_LOCK"
+    assert table.fs.create_new(lock)  # a writer killed before it stamped its lock
+    with pytest.raises(ConcurrentWriteError):
+        table.delete_where(F.lit(False))
+    table.fs._fs.setTimes(table.fs._p(lock), 1_000_000, -1)
+    assert table.delete_where(F.lit(False)) == 0
+    assert not table.fs.exists(lock)
+
+
+def test_the_published_view_shows_later_loads(spark, fresh_dir):
+    table = _table(spark, fresh_dir, [("D", "1", "A", "C", "2025000101", None, "1", None, dt.datetime(2024, 1, 1))])
+    layers.ensure_layers(spark, f"{fresh_dir}/catalog")
+    layers.register_raw_table(spark, table.path)
+    view = layers.publish_staging_view(spark)
+    assert view.count() == 1
+    batch = spark.createDataFrame([("D", "1", "A", c, "2025000101", None, "2", None) for c in ("C", "D")],
+                                  "dataset_id string, tab_code string, area_code string, category_code string, "
+                                  "time_code string, value decimal(18,6), value_raw string, unit string")
+    table.upsert(batch, T1)
+    assert [r["value_raw"] for r in spark.table(layers.STAGING_VIEW).collect()] == ["2", "2"]
