@@ -17,6 +17,8 @@ from statsilo.session import new_work_dir
 
 # Rows whose texts are held as Python strings at the same time.
 SLICE_ROWS = 500
+# Bytes of text (or of ids) that vectorised code takes on at the same time; one row may have more.
+SLICE_BYTES = 8_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,6 +48,19 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if re.match("file:/[^/]", path) else path)
 
 
+def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of at most ``SLICE_BYTES`` in one of its string or list columns, each with one row at least."""
+    values = batch.column(column)
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    ends = np.cumsum(pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(int(np.searchsorted(ends, before + SLICE_BYTES, side="right")), start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The different words of all texts, the word numbers in text order, and where each text's words start and end.
 
@@ -67,8 +82,8 @@ def add_columns(df: DataFrame, inputs: Sequence[str], outputs: str, compute: Cal
                 arrow: bool = False) -> DataFrame:
     """Add the columns declared in ``outputs``, computed in Python from ``inputs``.
 
-    ``compute`` gets one list of values per input column (with ``arrow``, the
-    Arrow arrays of a larger batch) and returns one list or array per output
+    ``compute`` gets one list of values per input column (with ``arrow``, Arrow
+    arrays, cut by the size of the first) and returns one list or array per output
     column, all of the same length. The columns in ``keep`` (all by
     default) pass through unchanged; one that has the name of an output column
     is replaced by it.
@@ -85,9 +100,7 @@ def add_columns(df: DataFrame, inputs: Sequence[str], outputs: str, compute: Cal
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = batch.num_rows if arrow else SLICE_ROWS
-            for start in range(0, batch.num_rows, size or 1):
-                part = batch.slice(start, size)
+            for part in slices(batch, at[0]) if arrow else (batch.slice(i, SLICE_ROWS) for i in range(0, batch.num_rows, SLICE_ROWS)):
                 values = compute(*(part.column(i) if arrow else part.column(i).to_pylist() for i in at))
                 columns = [part.column(i) for i in range(len(kept))]
                 columns += [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, t in zip(values, types, strict=True)]

@@ -23,7 +23,7 @@ from statsilo.llm.common import add_columns, distinct_words, same_columns, sums_
 ORDER = 4
 DISCOUNT = 0.75
 # Labelled documents per language that a model learns from; one in five of them calibrates the rejection.
-TRAIN_DOCS = 400
+TRAIN_DOCS = 100
 CALIBRATION = 5
 # A text is rejected this many standard deviations (each taken as 0.15 at least) above the mean
 # cross-entropy of its language; a short text may differ by SHORT / sqrt(letters) more.
@@ -31,6 +31,8 @@ REJECT_AT, LEAST_DEVIATION, SHORT = 8.0, 0.15, 4.0
 # Letters beyond which a longer text makes the score no surer.
 SURE_LETTERS = 30
 UNKNOWN = "und"
+# Words whose n-grams are looked up at the same time (about 1 kB each).
+COSTED = 30_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -129,11 +131,12 @@ class LetterModels:
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text: the cross-entropy per letter in each language, and the number of letters."""
         words, codes, bounds = distinct_words(texts)
-        sums = sums_by_text(self.costs(words)[codes], bounds)
+        costs = np.concatenate([self.costs(words[i : i + COSTED]) for i in range(0, len(words), COSTED)] or [np.zeros((0, len(self.languages) + 1))])
+        sums = sums_by_text(costs[codes], bounds)
         return sums[:, :-1] / np.maximum(sums[:, -1:], 1), sums[:, -1]
 
 
-def learn_languages(docs: DataFrame, train_docs: int = TRAIN_DOCS, max_chars: int = 20_000) -> LetterModels:
+def learn_languages(docs: DataFrame, train_docs: int = TRAIN_DOCS, max_chars: int = 10_000) -> LetterModels:
     """Models from a bounded sample of the rows of ``docs`` that have a ``lang``.
 
     Per language, the ``train_docs`` documents with the smallest hash of their

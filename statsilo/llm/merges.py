@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 # Answers remembered about neighbours (about 150 bytes each).
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def merged(symbols: Sequence[str], rank: Callable[[str, str], float | None]) -> list[str]:

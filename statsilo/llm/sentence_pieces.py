@@ -30,9 +30,8 @@ MARK = "▁"
 MARKED_WORDS = re.compile(f"{MARK}+[^{MARK}]*")
 # What a stretch of letters can be: the beginning of a longer piece, a whole piece, or both.
 BEGINS, WHOLE = 1, 2
-# Rows encoded together, and words remembered for the next rows (about 200 bytes each).
-BATCH_ROWS = 4000
-REMEMBERED = 400_000
+# Words remembered for the next texts (about 200 bytes each).
+REMEMBERED = 200_000
 
 
 class PieceModel:
@@ -145,11 +144,8 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     column named ``token_ids`` is replaced.
     """
     def encoded(texts: pa.Array):
-        parts = []
-        for start in range(0, len(texts), BATCH_ROWS):
-            ids, bounds = piece_model(model).encode(texts.slice(start, BATCH_ROWS))
-            parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32())),
+        ids, bounds = piece_model(model).encode(texts)
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())),
 
     return add_columns(docs, ["text"], "token_ids array<int>", encoded, arrow=True)
 

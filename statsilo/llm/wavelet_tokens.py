@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statsilo.llm.common import open_store, qualified, saved
+from statsilo.llm.common import open_store, qualified, saved, slices
 from statsilo.llm.word_pieces import word_ids
 from statsilo.session import FileSystem
 
@@ -173,8 +173,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, path: str, shard_tokens:
             return row
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                part = batch.slice(start, 2000)
+            for part in slices(batch, 1):
                 found, bounds = words.encode(part.column(1))
                 ids.append(np.insert(found, bounds[1:], end_id))
                 docs += part.column(0).to_pylist()
