@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statsilo.functions.timecodes import code_to_month_index, is_monthly, period_from_code
-from statsilo.operators.scope import latest_months, rolling_window
-from statsilo.operators.sizing import small_values
+from statsilo.functions.envelope import OK
+from statsilo.functions.timecodes import code_to_month_index, is_monthly, monthly_code, period_from_code
+from statsilo.operators.responses import final_response_ids, outcomes, unnest_catalog, with_root
+from statsilo.operators.scope import latest_months, monthly_members, rolling_window
 from statsilo.session import cut_lineage
-from statsilo.spec import DIM_AREA, DIM_CATEGORY, WINDOW_MONTHS
+from statsilo.spec import DIM_AREA, DIM_CATEGORY, DIM_COLUMNS, META_ENDPOINT, WINDOW_MONTHS
 
 INDEX_TAB = "1"
 
@@ -24,12 +25,7 @@ def catalog_month_gaps(members: DataFrame) -> DataFrame:
     span = months.groupBy("dataset_id").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
     every = span.select("dataset_id", F.explode(F.sequence("lo", "hi")).alias("m"))
     missing = every.join(months, ["dataset_id", "m"], "left_anti")
-    y, mm = F.floor(F.col("m") / 12), F.col("m") % 12 + 1
-    month_txt = F.lpad(mm.cast("string"), 2, "0")
-    return missing.select(
-        "dataset_id",
-        F.concat(F.lpad(y.cast("string"), 4, "0"), F.lit("00"), month_txt, month_txt).alias("time_code"),
-    )
+    return missing.select("dataset_id", monthly_code(F.floor(F.col("m") / 12), F.col("m") % 12 + 1).alias("time_code"))
 
 
 def category_tree(members: DataFrame) -> DataFrame:
@@ -99,23 +95,18 @@ def months_beyond_window(stored: DataFrame, members: DataFrame, n: int = WINDOW_
 def _series_grid(stored: DataFrame, members: DataFrame, scope: DataFrame) -> DataFrame:
     """Datasets (stored and catalogued) with every scope area and category.
 
-    The scope lists are small parameters inlined as literal arrays; the grid is
-    the expected output itself, one row per dataset and series.
+    The scope's codes are gathered into one array each and exploded per
+    dataset; the grid is the expected output itself, one row per dataset and series.
     """
     datasets = stored.select("dataset_id").distinct().join(
         members.select("dataset_id").distinct(), "dataset_id", "left_semi"
     )
-    areas = small_values(scope.where(F.col("dim_id") == DIM_AREA), "code")
-    cats = small_values(scope.where(F.col("dim_id") == DIM_CATEGORY), "code")
-    if areas is None or cats is None:
-        raise ValueError("scope lists too many areas or categories to build the series grid")
-    return datasets.select(
-        "dataset_id",
-        F.explode(F.array(*[F.lit(a) for a in sorted(areas)] or [F.lit(None)])).alias("area_code"),
-    ).where(F.col("area_code").isNotNull()).select(
-        "dataset_id", "area_code",
-        F.explode(F.array(*[F.lit(c) for c in sorted(cats)] or [F.lit(None)])).alias("category_code"),
-    ).where(F.col("category_code").isNotNull())
+
+    def codes(dim: str) -> Column:
+        return scope.where(F.col("dim_id") == dim).agg(F.collect_set("code")).scalar()
+
+    return datasets.select("dataset_id", F.explode(codes(DIM_AREA)).alias("area_code")).select(
+        "dataset_id", "area_code", F.explode(codes(DIM_CATEGORY)).alias("category_code"))
 
 
 def series_completeness(stored: DataFrame, members: DataFrame, scope: DataFrame,
@@ -165,25 +156,33 @@ def scope_missing_from_catalog(members: DataFrame, scope: DataFrame) -> DataFram
     A refresh sends the scope with every data request; a scope code the
     catalog lacks (for example after a change of area codes) silently returns
     nothing. One row per catalogued dataset and missing (dim_id, code), with
-    the scope's label. The scope is a small parameter table: its rows (at most
-    ``INLINE_CODES``) are inlined as a literal array and exploded per dataset.
+    the scope's label. The scope's codes are gathered into one array and
+    exploded per dataset.
     """
-    from statsilo.operators.sizing import INLINE_CODES
-    from statsilo.spec import DIM_COLUMNS
-
-    rows = (
-        scope.where(F.col("dim_id").isin(list(DIM_COLUMNS))).select("dim_id", "code", "label").distinct()
-        .limit(INLINE_CODES + 1).collect()
-    )
-    if len(rows) > INLINE_CODES:
-        raise ValueError("scope lists too many codes to compare with catalogs")
-    if not rows:
-        return members.select("dataset_id", "dim_id", "code", F.lit(None).cast("string").alias("label")).limit(0)
-    codes = F.array(*[
-        F.struct(F.lit(r["dim_id"]).alias("dim_id"), F.lit(r["code"]).alias("code"), F.lit(r["label"]).alias("label"))
-        for r in sorted(rows, key=lambda r: (r["dim_id"], r["code"]))
-    ])
+    entries = scope.where(F.col("dim_id").isin(list(DIM_COLUMNS)))
+    codes = entries.agg(F.collect_set(F.struct("dim_id", "code", "label"))).scalar()
     expected = members.select("dataset_id").distinct().select("dataset_id", F.inline(codes))
     listed = members.select("dataset_id", "dim_id", "code").distinct()
     return expected.join(listed, ["dataset_id", "dim_id", "code"], "left_anti").select(
         "dataset_id", "dim_id", "code", "label")
+
+
+def catalog_refresh(responses: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace each dataset's catalog by its newest metadata that ended ok.
+
+    Returns ``(catalog, refused)``. Metadata that lists no month is refused: it
+    would empty the dataset's window. A dataset without accepted metadata keeps
+    its rows in ``members`` as they are.
+    """
+    requests = final_response_ids(responses.where(F.col("endpoint") == META_ENDPOINT))
+    bodies = responses.where(F.col("endpoint") == META_ENDPOINT).join(requests.select("response_id"), "response_id", "left_semi")
+    ok = outcomes(bodies).where(F.col("outcome") == OK).select("response_id")
+    newest = cut_lineage(
+        requests.join(ok, "response_id", "left_semi").groupBy("dataset_id")
+        .agg(F.max(F.struct("first_received_at", "request_id", "response_id"))["response_id"].alias("response_id")))
+    listed = cut_lineage(unnest_catalog(with_root(bodies.join(newest.select("response_id"), "response_id", "left_semi")))
+                         .select(*members.columns).distinct())
+    accepted = monthly_members(listed).select("dataset_id").distinct()
+    refused = newest.join(accepted, "dataset_id", "left_anti").withColumn("reason", F.lit("the metadata lists no month"))
+    catalog = listed.join(accepted, "dataset_id", "left_semi").unionByName(members.join(accepted, "dataset_id", "left_anti"))
+    return catalog.select(*members.columns), refused

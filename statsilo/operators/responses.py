@@ -61,10 +61,14 @@ def kept_copies(responses: DataFrame) -> DataFrame:
 
 
 def duplicate_page_detection(responses: DataFrame) -> DataFrame:
-    """Responses saved more than once under the same request_id and attempt."""
-    pair = F.struct(F.col("http_status"), F.col("body"))
+    """Responses saved more than once under the same request_id and attempt.
+
+    Bodies are compared by digest, so none of them travels through the shuffle.
+    """
+    pair = F.struct("http_status", "digest")
     return (
-        responses.groupBy("request_id", "attempt")
+        responses.select("response_id", "request_id", "attempt", "http_status", F.sha2("body", 256).alias("digest"))
+        .groupBy("request_id", "attempt")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("response_id").alias("kept_response_id"),
@@ -161,7 +165,7 @@ def retry_resolution(responses: DataFrame) -> DataFrame:
     ``retry_wait_seconds`` sums the planned backoff of 1, 2, 4 and 8 seconds
     before attempts 2 to 5, that is ``2^(attempts-1) - 1``.
     """
-    final = final_responses(page_facts(responses))
+    final = final_responses(page_facts(responses, with_pages=False))
     capped = F.least(F.col("attempts"), F.lit(MAX_ATTEMPTS))
     result = (
         F.when(F.col("outcome") == env.OK, F.lit("ok"))
@@ -291,3 +295,21 @@ def saved_response_ingest(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         env.redact_app_id(F.col("error_msg")).alias("message"),
     )
     return pages, failed
+
+
+def final_response_ids(responses: DataFrame) -> DataFrame:
+    """One row per request: its first receipt and the id of its final response, found without reading bodies."""
+    slim = responses.select("response_id", "request_id", "dataset_id", "endpoint", "attempt", "received_at")
+    return kept_copies(slim).groupBy("request_id").agg(
+        F.min("dataset_id").alias("dataset_id"),
+        F.min("endpoint").alias("endpoint"),
+        F.min("received_at").alias("first_received_at"),
+        F.max(F.struct("attempt", "response_id"))["response_id"].alias("response_id"),
+    )
+
+
+def outcomes(rows: DataFrame) -> DataFrame:
+    """``response_id``, ``dataset_id`` and ``outcome`` of response rows; page contents aren't parsed."""
+    status = env.body_status(env.parse_root(F.col("body"), env.STATUS_SCHEMA))
+    return rows.select("response_id", "dataset_id",
+                       env.outcome(F.col("http_status"), F.col("body"), status, env.STATUS_SCHEMA).alias("outcome"))

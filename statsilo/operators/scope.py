@@ -38,15 +38,17 @@ def scope_filter(rows: DataFrame, scope: DataFrame) -> DataFrame:
 
     Matching is exact (no trimming, case matters) and NULL never matches.
     A small scope becomes ``IN`` lists that Parquet evaluates in the scan;
-    a large one becomes semi-joins.
+    a large one becomes semi-joins. A scope with a ``dataset_id`` lists each
+    dataset's own codes.
     """
-    cond = scope_condition(scope)
+    own = [c for c in ("dataset_id",) if c in scope.columns]
+    cond = None if own else scope_condition(scope)
     if cond is not None:
         return rows.where(cond)
     out = rows
     for dim, column in DIM_COLUMNS.items():
-        codes_df = scope.where(F.col("dim_id") == dim).select(F.col("code").alias(column)).distinct()
-        out = out.join(codes_df, column, "left_semi")
+        codes_df = scope.where(F.col("dim_id") == dim).select(*own, F.col("code").alias(column)).distinct()
+        out = out.join(codes_df, [*own, column], "left_semi")
     return out.select(*rows.columns)
 
 

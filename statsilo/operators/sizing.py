@@ -14,14 +14,6 @@ from pyspark.sql import Window
 INLINE_CODES = 10_000
 
 
-def small_values(df: DataFrame, column: str, max_rows: int = INLINE_CODES) -> list | None:
-    """The distinct values of ``column`` when there are at most ``max_rows``."""
-    values = df.select(column).distinct().limit(max_rows + 1).collect()
-    if len(values) > max_rows:
-        return None
-    return [r[0] for r in values]
-
-
 def sequence_numbers(df: DataFrame, order: list, name: str = "seq") -> DataFrame:
     """Add 1-based positions in ``order`` without moving all rows into one task.
 

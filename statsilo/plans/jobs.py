@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statsilo.operators import anomalies, batches, catalog, chains, checks, conform, responses, scope, sketches
+from statsilo.operators import anomalies, batches, catalog, chains, checks, conform, marts, responses, scope, sketches
 from statsilo.plans import layers, refresh
 from statsilo.plans.store import StoredTable
 from statsilo.session import new_work_dir
@@ -427,6 +427,40 @@ def staging_refresh(spark, folder):
     return layers.staging_refresh(spark, table_path(folder, "stored_cells"))
 
 
+def category_pivot_view(spark, folder):
+    """The main categories' index values side by side, one row per area and month, as a view."""
+    return layers.publish_category_view(spark, table_path(folder, "stored_cells"))
+
+
+def index_mart_publish(spark, folder):
+    """The labelled monthly index with its monthly and yearly change, published as a table."""
+    index = marts.monthly_index(batch_replay_last_wins(spark, folder), _t(spark, folder, "scope_codes"))
+    return layers.publish_table(spark, index, layers.INDEX_TABLE)
+
+
+def regional_inflation_mart(spark, folder):
+    """National price rise and the fastest and slowest cities, per category and month, published as a table."""
+    index = marts.monthly_index(batch_replay_last_wins(spark, folder), _t(spark, folder, "scope_codes"))
+    return layers.publish_table(spark, marts.regional_inflation(index), layers.INFLATION_TABLE)
+
+
+def catalog_refresh(spark, folder, refused_path: str | None = None):
+    """Each dataset's catalog replaced by its newest saved metadata; refused metadata goes to a side table."""
+    table, refused = catalog.catalog_refresh(_t(spark, folder, "api_responses"), _t(spark, folder, "dim_members"))
+    refused.write.mode("errorifexists").parquet(refused_path or f"{new_work_dir(spark, 'catalog_refresh')}/refused")
+    return table
+
+
+def refresh_preview(spark, folder):
+    """What the next refresh would insert or change, key by key, without writing."""
+    return refresh.refresh_preview(*(_t(spark, folder, t) for t in ("api_responses", "stored_cells", "scope_codes")))
+
+
+def refresh_run_report(spark, folder):
+    """Per dataset: whether a refresh loads it, else why not, with its months and row counts."""
+    return refresh.extract_batch(_t(spark, folder, "api_responses"), _t(spark, folder, "scope_codes")).report
+
+
 def monthly_refresh(spark, folder):
     """One refresh of every dataset from the saved responses, at the latest receipt time."""
     api = _t(spark, folder, "api_responses")

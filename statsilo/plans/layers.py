@@ -7,16 +7,25 @@ is plain SQL over it and stays lazy: reading it reflects the latest load.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from statsilo.operators.checks import enforce_not_null
 from statsilo.plans.store import publish_as
-from statsilo.session import checkpoint_root
+from statsilo.session import checkpoint_root, new_work_dir
 from statsilo.spec import STORED_CELLS
 
 LAYERS = ["raw", "staging", "intermediate", "marts"]
 RAW_TABLE = "raw.stored_cells"
 STAGING_VIEW = "staging.stg_observations"
+CATEGORY_VIEW = "intermediate.index_by_category"
+INDEX_TABLE = "marts.monthly_index"
+INFLATION_TABLE = "marts.regional_inflation"
+# The ten main categories of the index.
+CATEGORIES = ("0003", "0041", "0052", "0063", "0079", "0101", "0114", "0120", "0127", "0149")
 
 # The staged shape: the key, the month-start period, the value as index_value.
 # A time code whose year is not numeric or whose month is outside 01-12 fails.
@@ -54,11 +63,52 @@ def register_raw_table(spark: SparkSession, path: str, name: str = RAW_TABLE) ->
 
     The entry is external: dropping it never touches the files.
     """
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_CELLS.fields)
+    _point_table(spark, name, STORED_CELLS, path)
+    publish_as(path, name)
+
+
+def _point_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
+    """Create an external table or move an existing one to ``path``; readers find one or the other."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.catalog.refreshTable(name)
-    publish_as(path, name)
+
+
+def publish_table(spark: SparkSession, rows: DataFrame, name: str, catalog_location: str | None = None) -> DataFrame:
+    """Publish ``rows`` as the table ``name`` (``layer.table``) and return it as read back.
+
+    Every publication is written to a folder of its own before the table moves
+    there, so readers never see half of it. Earlier folders are kept.
+    """
+    ensure_layers(spark, catalog_location or default_catalog_location(spark))
+    path = f"{new_work_dir(spark, name)}/rows"
+    rows.write.parquet(path)
+    _point_table(spark, name, rows.schema, path)
+    return spark.table(name)
+
+
+def publish_category_view(spark: SparkSession, stored_path: str, categories: Sequence[str] = CATEGORIES,
+                          catalog_location: str | None = None) -> DataFrame:
+    """Publish the view that lays the index values of ``categories`` side by side, one row per area and month.
+
+    Column ``c0003`` holds category ``0003``; it is NULL where the cell is
+    missing. The view reads the stored table, so later loads show at once.
+    """
+    if not all(re.fullmatch("[0-9A-Za-z]+", c) for c in categories):
+        raise ValueError("category codes must consist of letters and digits")
+    ensure_layers(spark, catalog_location or default_catalog_location(spark))
+    register_raw_table(spark, stored_path)
+    publish_staging_view(spark)
+    columns = ", ".join(f"max(index_value) FILTER (WHERE category_code = '{c}') AS c{c}" for c in categories)
+    listed = ", ".join(f"'{c}'" for c in categories)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {CATEGORY_VIEW} AS
+        SELECT dataset_id, area_code, time_code, period, {columns}
+        FROM {STAGING_VIEW}
+        WHERE tab_code = '1' AND category_code IN ({listed})
+        GROUP BY dataset_id, area_code, time_code, period""")
+    return spark.table(CATEGORY_VIEW)
 
 
 def publish_staging_view(spark: SparkSession, source: str = RAW_TABLE, view: str = STAGING_VIEW) -> DataFrame:

@@ -8,42 +8,37 @@ the scope and the window, parsed, with exact repeats counted once. A NULL key
 or a key with two different (value_raw, unit) pairs stops that dataset before
 anything is written.
 
-Bodies are parsed on executors; the only values brought to the driver are the
-per-dataset status rows and the list of touched months, both bounded by the
-number of datasets and months, not by the data.
+The latest extracts are chosen on slim columns, and only their final responses
+are read with their bodies. What each dataset did, and why others were left
+out, stays a table.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsilo.functions import envelope as env
 from statsilo.functions.numbers import parse_value
-from statsilo.operators.chains import latest_extract, request_table
 from statsilo.operators.checks import enforce_not_null, enforce_row_count_gate
-from statsilo.operators.responses import unnest_catalog, unnest_pages, with_root
+from statsilo.operators.responses import final_response_ids, outcomes, unnest_catalog, unnest_pages, with_root
 from statsilo.operators.scope import latest_months, rolling_window, scope_filter, warn_short_windows
 from statsilo.plans.layers import layer_publish
 from statsilo.plans.store import StoredTable
 from statsilo.session import cut_lineage
 from statsilo.spec import DATA_ENDPOINT, KEY, META_ENDPOINT, MIN_ROWS, WINDOW_MONTHS
 
-# Most datasets whose status rows are brought to the driver in one refresh.
-MAX_DATASETS = 100_000
-
 LOG = logging.getLogger("statsilo.refresh")
 # Scope dimensions sent with data requests, and the most codes sent in total.
 SCOPE_DIMS = ("tab", "cat01", "area")
 MAX_SCOPE_CODES = 10_000
 
-REPORT_SCHEMA = (
-    "dataset_id string, status string, months bigint, rows_read bigint, "
-    "null_values bigint, rows_written bigint"
-)
+# Why a dataset isn't refreshed.
+NO_METADATA, FAILED_REQUEST, NO_MONTHS, CONFLICTING_KEY = "no_metadata", "failed_request", "no_months", "conflicting_key"
+NO_SETTINGS, TOO_FEW_ROWS = "no_settings", "too_few_rows"
 
 
 class ExtractError(RuntimeError):
@@ -52,51 +47,59 @@ class ExtractError(RuntimeError):
 
 @dataclass
 class ExtractBatch:
-    """The conformed batch of the refreshable datasets and why others were left out."""
+    """The conformed batch of the refreshable datasets, and one report row per dataset."""
 
     batch: DataFrame
-    months: DataFrame
-    rows_read: DataFrame
-    skipped: dict[str, str] = field(default_factory=dict)
+    report: DataFrame
 
 
-def extract_status(requests: DataFrame) -> dict[str, tuple[int, int]]:
-    """Per dataset with metadata: (requests in its latest extract, those not ok)."""
-    rows = (
-        latest_extract(requests).groupBy("dataset_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome") != env.OK).alias("bad"))
-        .limit(MAX_DATASETS + 1).collect()
+def latest_extracts(responses: DataFrame) -> DataFrame:
+    """The requests of each dataset's latest extract with the ids of their final responses; no body is read."""
+    requests = final_response_ids(responses)
+    newest = (
+        requests.where(F.col("endpoint") == META_ENDPOINT).groupBy("dataset_id")
+        .agg(F.max(F.struct("first_received_at", "request_id")).alias("meta"))
     )
-    if len(rows) > MAX_DATASETS:
-        raise ValueError("too many datasets for one refresh")
-    return {r["dataset_id"]: (r["n"], r["bad"]) for r in rows}
-
-
-def extract_batch(responses: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS,
-                  datasets: list[str] | None = None) -> ExtractBatch:
-    """Build the load batch of every refreshable dataset's latest extract."""
-    requests = request_table(responses, with_pages=False)
-    status = extract_status(requests)
-    wanted = set(status) if datasets is None else set(datasets)
-    skipped = {d: "no metadata request" for d in wanted - set(status)}
-    skipped.update({d: f"{bad} of {total} requests not ok" for d, (total, bad) in status.items()
-                    if d in wanted and bad})
-    ready = sorted(d for d, (_, bad) in status.items() if d in wanted and not bad)
-    extract = latest_extract(requests).where(F.col("dataset_id").isin(ready))
-    finals = extract.select("response_id", "endpoint")
-
-    # Every request of a ready extract ended ok, so its final responses are
-    # selected by id; copies and triage need not be computed again.
-    def final_rows(endpoint: str) -> DataFrame:
-        ids = finals.where(F.col("endpoint") == endpoint).select("response_id")
-        return with_root(responses.join(ids, "response_id", "left_semi"))
-
-    catalog = unnest_catalog(final_rows(META_ENDPOINT))
-    months = latest_months(catalog, n)
-    warn_short_windows(months, n)
-
-    wire = unnest_pages(final_rows(DATA_ENDPOINT))
-    observed = cut_lineage(wire.select(
+    later = (F.col("endpoint") == DATA_ENDPOINT) & (F.col("first_received_at") > F.col("meta.first_received_at"))
+    return requests.join(newest, "dataset_id").where(later | (F.col("request_id") == F.col("meta.request_id"))).drop("meta")
+
+
+def extract_batch(responses: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS, settings: DataFrame | None = None) -> ExtractBatch:
+    """Build the load batch of every refreshable dataset's latest extract.
+
+    The report has one row per dataset: whether it is refreshed, else the
+    reason; its window's months; the observations read, those without a
+    number, and the keys to write. A skipped dataset has no figures.
+
+    ``settings`` has one row per dataset: ``dataset_id``, ``window_months`` (in
+    place of ``n``) and ``min_rows``, the fewest keys with which it is loaded. A
+    dataset without settings is skipped.
+    """
+    extract = cut_lineage(latest_extracts(responses))
+    first, last = extract.agg(F.min("response_id"), F.max("response_id")).first()
+    # The range of ids reaches the scan, which then skips the files of older extracts.
+    recent = responses.where(F.col("response_id").between(F.lit(first), F.lit(last)))
+
+    def finals(requests: DataFrame, endpoint: str) -> DataFrame:
+        ids = requests.where(F.col("endpoint") == endpoint).select("response_id")
+        return with_root(recent.where(F.col("endpoint") == endpoint).join(ids, "response_id", "left_semi"))
+
+    ended = outcomes(recent.join(extract.select("response_id"), "response_id", "left_semi"))
+    failed = cut_lineage(ended.groupBy("dataset_id").agg(F.max(F.col("outcome") != env.OK).alias("failed")))
+    complete = extract.join(failed.where(~F.col("failed")), "dataset_id", "left_semi")
+
+    catalog = unnest_catalog(finals(complete, META_ENDPOINT))
+    if settings is None:
+        months = cut_lineage(latest_months(catalog, n))
+        warn_short_windows(months, n)
+    else:
+        longest = settings.agg(F.max("window_months")).first()[0] or 0
+        own = settings.select("dataset_id", "window_months")
+        months = cut_lineage(latest_months(catalog, longest).join(own, "dataset_id").where(F.col("rank") <= F.col("window_months")))
+    windows = months.groupBy("dataset_id").agg(
+        F.count(F.lit(1)).cast("int").alias("months"), F.max("time_code").alias("newest_month"), F.min("time_code").alias("oldest_month"))
+
+    observed = cut_lineage(unnest_pages(finals(complete.join(windows, "dataset_id", "left_semi"), DATA_ENDPOINT)).select(
         "dataset_id",
         F.col("wire_tab").alias("tab_code"),
         F.col("wire_area").alias("area_code"),
@@ -104,26 +107,34 @@ def extract_batch(responses: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS
         F.col("wire_time").alias("time_code"),
         F.col("wire_value").alias("value_raw"),
         F.col("wire_unit").alias("unit"),
+        parse_value(F.col("wire_value")).alias("value"),
     ))
-    rows_read = observed.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows_read"))
-    kept = rolling_window(scope_filter(observed, scope), months).select(*KEY, "value_raw", "unit").distinct()
-
-    null_keys = F.lit(False)
-    for c in KEY:
-        null_keys = null_keys | F.col(c).isNull()
-    conflicts = kept.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    bad_rows = (
-        conflicts.select("dataset_id").unionByName(kept.where(null_keys).select("dataset_id"))
-        .distinct().limit(MAX_DATASETS + 1).collect()
+    read = observed.groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("value").isNull()).alias("null_values"))
+    kept = cut_lineage(rolling_window(scope_filter(observed, scope), months).select(*KEY, "value", "value_raw", "unit").distinct())
+    keys = kept.groupBy(*KEY).agg(F.count(F.lit(1)).alias("texts")).groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("rows_written"), F.max(F.col("texts") > 1).alias("conflict"))
+
+    reason = (
+        F.when(F.col("failed").isNull(), NO_METADATA)
+        .when(F.col("failed"), FAILED_REQUEST)
+        .when(F.col("months").isNull(), NO_MONTHS)
+        .when(F.col("conflict"), CONFLICTING_KEY)
     )
-    if len(bad_rows) > MAX_DATASETS:
-        raise ValueError("too many datasets with key violations for one refresh")
-    for r in bad_rows:
-        skipped[r["dataset_id"]] = "a key is NULL or carries two different texts"
-    good = [d for d in ready if d not in skipped]
-    batch = kept.where(F.col("dataset_id").isin(good)).withColumn("value", parse_value(F.col("value_raw")))
-    return ExtractBatch(batch=batch, months=months.where(F.col("dataset_id").isin(good)),
-                        rows_read=rows_read, skipped=skipped)
+    tables = [failed, windows, read, keys]
+    if settings is not None:
+        tables.append(settings.select("dataset_id", "min_rows"))
+        too_few = F.coalesce("rows_written", F.lit(0)) < F.col("min_rows")
+        reason = F.when(F.col("min_rows").isNull(), NO_SETTINGS).otherwise(F.coalesce(reason, F.when(too_few, TOO_FEW_ROWS)))
+    joined = responses.select("dataset_id").where(F.col("dataset_id").isNotNull()).distinct()
+    for facts in tables:
+        joined = joined.join(facts, "dataset_id", "left")
+    refreshed = F.col("reason").isNull()
+    figures = [F.when(refreshed, F.coalesce(c, F.lit(0))).alias(c) for c in ("rows_read", "null_values", "rows_written")]
+    report = cut_lineage(joined.withColumn("reason", reason).select(
+        "dataset_id", refreshed.alias("refreshed"), "reason",
+        *[F.when(refreshed, F.col(c)).alias(c) for c in ("months", "newest_month", "oldest_month")], *figures))
+    return ExtractBatch(batch=kept.join(report.where("refreshed"), "dataset_id", "left_semi"), report=report)
 
 
 @dataclass
@@ -131,53 +142,43 @@ class RefreshResult:
     table: DataFrame
     report: DataFrame
     rows_written: int
-    skipped: dict[str, str]
 
 
 def monthly_refresh(spark: SparkSession, responses: DataFrame, table: StoredTable, scope: DataFrame,
                     load_time, n: int = WINDOW_MONTHS, min_rows: int = MIN_ROWS,
-                    publish: bool = True) -> RefreshResult:
+                    publish: bool = True, settings: DataFrame | None = None) -> RefreshResult:
     """One repeatable refresh of every dataset whose latest extract is complete.
 
     Datasets with a failed request or a key violation keep their stored rows.
+    ``settings`` gives each dataset its own window and threshold (see
+    ``extract_batch``), and ``scope`` may list codes by dataset.
     After the upsert the whole table must pass the row-count gate and the
     not-null checks, and the staging view is published over it.
     """
-    extracted = extract_batch(responses, scope, n)
-    batch = cut_lineage(extracted.batch)
-    written = table.upsert(batch, load_time, materialize=False)
+    extracted = extract_batch(responses, scope, n, settings)
+    written = table.upsert(extracted.batch, load_time)
     after = table.read()
     enforce_row_count_gate(after, min_rows)
     enforce_not_null(after)
     if publish:
         layer_publish(spark, table.path)
-    report = refresh_report(spark, extracted, batch)
-    for row in report.orderBy("dataset_id").toLocalIterator():
-        LOG.info("dataset %s %s: %s months, %s rows read, %s NULL values, %s rows written",
-                 row["dataset_id"], row["status"], row["months"], row["rows_read"], row["null_values"],
-                 row["rows_written"])
-    return RefreshResult(table=table.read(), report=report, rows_written=written, skipped=extracted.skipped)
-
-
-def refresh_report(spark: SparkSession, extracted: ExtractBatch, batch: DataFrame) -> DataFrame:
-    """Per dataset: status, window months, rows read, NULL values and rows written."""
-    months = extracted.months.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("months"))
-    written = batch.groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("rows_written"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-    )
-    done = (
-        extracted.rows_read.join(months, "dataset_id", "left").join(written, "dataset_id", "left")
-        .where(F.col("months").isNotNull())
-        .select("dataset_id", F.lit("refreshed").alias("status"), "months", "rows_read",
-                F.coalesce("null_values", F.lit(0)).cast("bigint").alias("null_values"),
-                F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"))
-    )
-    skipped = spark.createDataFrame(
-        [(d, f"skipped: {why}", None, None, None, 0) for d, why in sorted(extracted.skipped.items())],
-        REPORT_SCHEMA,
-    )
-    return done.unionByName(skipped)
+    for row in extracted.report.orderBy("dataset_id").toLocalIterator():
+        LOG.info("dataset %s %s: %s months (%s to %s), %s rows read, %s NULL values, %s rows written",
+                 row["dataset_id"], row["reason"] or "refreshed", row["months"], row["oldest_month"], row["newest_month"],
+                 row["rows_read"], row["null_values"], row["rows_written"])
+    return RefreshResult(table=table.read(), report=extracted.report, rows_written=written)
+
+
+def refresh_preview(responses: DataFrame, stored: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS) -> DataFrame:
+    """The keys the next refresh would insert or change, with old and new texts; nothing is written.
+
+    After that refresh there is none left.
+    """
+    old = stored.select(*KEY, F.lit(True).alias("stored"), F.col("value_raw").alias("old_value_raw"), F.col("unit").alias("old_unit"))
+    same = F.col("value_raw").eqNullSafe(F.col("old_value_raw")) & F.col("unit").eqNullSafe(F.col("old_unit"))
+    return extract_batch(responses, scope, n).batch.join(old, KEY, "left").where(F.col("stored").isNull() | ~same).select(
+        *KEY, F.when(F.col("stored"), "change").otherwise("insert").alias("action"),
+        "old_value_raw", F.col("value_raw").alias("new_value_raw"), "old_unit", F.col("unit").alias("new_unit"))
 
 
 def extract_and_load(spark: SparkSession, responses: DataFrame, table: StoredTable, scope: DataFrame,
@@ -187,9 +188,10 @@ def extract_and_load(spark: SparkSession, responses: DataFrame, table: StoredTab
     Returns one row: the dataset and the number of distinct batch rows written
     (0 for an empty batch, which writes nothing).
     """
-    extracted = extract_batch(responses, scope, n, datasets=[dataset_id])
-    if dataset_id in extracted.skipped:
-        raise ExtractError(f"dataset {dataset_id} cannot be loaded: {extracted.skipped[dataset_id]}")
+    extracted = extract_batch(responses.where(F.col("dataset_id") == dataset_id), scope, n)
+    found = extracted.report.first()
+    if found is None or not found["refreshed"]:
+        raise ExtractError(f"dataset {dataset_id} cannot be loaded: {found['reason'] if found else NO_METADATA}")
     written = table.upsert(extracted.batch, load_time)
     return spark.createDataFrame([(dataset_id, written)], "dataset_id string, rows_written bigint")
 

@@ -38,8 +38,6 @@ LOCK = "_LOCK"
 PENDING = "_pending"
 # A lock that wasn't renewed for this many seconds belongs to a writer that died.
 LOCK_LEASE_SECONDS = 120
-# Upper bound on the number of months one load may touch.
-MAX_TOUCHED_MONTHS = 100_000
 # Most rows per written file within a month partition.
 ROWS_PER_FILE = 2_000_000
 
@@ -152,11 +150,9 @@ class StoredTable:
     # -- internals -----------------------------------------------------------
 
     def _month_counts(self, rows: DataFrame) -> dict[str, int]:
-        """Rows per touched month, in one aggregate; bounded by the number of months."""
-        counts = rows.groupBy("time_code").agg(F.count(F.lit(1)).alias("n")).limit(MAX_TOUCHED_MONTHS + 1).collect()
-        if len(counts) > MAX_TOUCHED_MONTHS:
-            raise ValueError("a single load touches too many month partitions")
-        return {r["time_code"]: r["n"] for r in counts}
+        """Rows per touched month, one entry per folder that the load replaces."""
+        counts = rows.groupBy("time_code").agg(F.count(F.lit(1)).alias("n"))
+        return {r["time_code"]: r["n"] for r in counts.toLocalIterator()}
 
     def _folder(self, month: str) -> str:
         """The folder name Spark gives a month; characters such as ``/`` and ``:`` are escaped in it."""

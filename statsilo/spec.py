@@ -7,8 +7,6 @@ the names of the key and value columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import types as T
 
 # The decimal type of a parsed cell: 12 integer digits and 6 decimals.
@@ -80,12 +78,3 @@ TABLE_SCHEMAS = {
 STORED_COLUMNS = [f.name for f in STORED_CELLS.fields]
 BATCH_COLUMNS = [f.name for f in LOAD_BATCHES.fields]
 CONFORMED_COLUMNS = ["tab_code", "area_code", "category_code", "time_code", "value", "value_raw", "unit"]
-
-
-@dataclass(frozen=True)
-class RefreshSpec:
-    """Parameters of one refresh: window length, gate threshold, sentinel tab."""
-
-    window_months: int = WINDOW_MONTHS
-    min_rows: int = MIN_ROWS
-    test_tab: str = TEST_TAB

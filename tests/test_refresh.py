@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
+from statsilo.operators.catalog import catalog_refresh
 from statsilo.plans import jobs, layers, refresh
 from statsilo.plans.store import StoredTable
 from statsilo.session import FileSystem
 from statsilo.sources import read_table
+from statsilo.spec import API_RESPONSES, DIM_MEMBERS, SCOPE_CODES
 
 T = dt.datetime(2026, 12, 31, 12, 0, 0)
 
@@ -28,8 +33,23 @@ def test_a_repeated_refresh_changes_nothing(spark, medium, fresh_dir, inputs):
     again = refresh.monthly_refresh(spark, api, table, scope, T)
     assert spark_rows(again.table)[1] == once
     assert first.rows_written == again.rows_written > 0
-    report = {r["dataset_id"]: r["status"] for r in first.report.collect()}
-    assert any(s == "refreshed" for s in report.values())
+    report = first.report.collect()
+    assert {r["dataset_id"] for r in report} == {r[0] for r in api.select("dataset_id").distinct().collect()}
+    assert sum(r["rows_written"] or 0 for r in report) == first.rows_written
+    assert all(r["oldest_month"] <= r["newest_month"] for r in report if r["refreshed"])
+
+
+def test_a_preview_names_exactly_what_the_refresh_changes(spark, medium, fresh_dir, inputs):
+    api, scope = inputs
+    stored = read_table(spark, medium, "stored_cells")
+    table = StoredTable.create(spark, f"{fresh_dir}/stored", stored)
+    preview = {tuple(r[:5]): tuple(r[5:]) for r in refresh.refresh_preview(api, stored, scope).collect()}
+    after = refresh.monthly_refresh(spark, api, table, scope, T, publish=False).table
+    texts = [{tuple(r[:5]): (r["value_raw"], r["unit"]) for r in t.collect()} for t in (stored, after)]
+    changed = {k: new for k, new in texts[1].items() if texts[0].get(k) != new}
+    assert {k: (p[2], p[4]) for k, p in preview.items()} == changed
+    assert {k for k, p in preview.items() if p[0] == "insert"} == changed.keys() - texts[0].keys()
+    assert refresh.refresh_preview(api, after, scope).isEmpty()
 
 
 def test_an_interrupted_refresh_resumes_to_the_same_table(spark, medium, fresh_dir, inputs, monkeypatch):
@@ -94,3 +114,76 @@ def test_refresh_on_dirty_tables_matches_reference_sql(spark, data_root, fresh_d
     _, actual = spark_rows(result.table)
     _, expected = sql_rows(duck(folder), load_sql("monthly_refresh"))
     assert actual == expected, diff(expected, actual)
+
+
+def _answer(number, dataset, endpoint, content, status=0):
+    """One saved answer, made up for the test; later numbers were received later."""
+    root = "GET_META_INFO" if endpoint == "getMetaInfo" else "GET_STATS_DATA"
+    body = json.dumps({root: {"RESULT": {"STATUS": status, "ERROR_MSG": ""}, **content}})
+    return number, f"r{number}", dataset, endpoint, None, 1, 200, T + dt.timedelta(minutes=number), body
+
+
+def _metadata(*months):
+    named = [{"@code": m, "@name": f"{m[:4]}年{int(m[6:8])}月"} for m in months] or [{"@code": "2025000000", "@name": "2025年"}]
+    return {"METADATA_INF": {"CLASS_INF": {"CLASS_OBJ": [{"@id": "time", "@name": "time", "CLASS": named}]}}}
+
+
+def _page(*cells):
+    """A data page of (area, month, text) cells."""
+    values = [{"@tab": "1", "@cat01": "0003", "@area": a, "@time": m, "$": text} for a, m, text in cells]
+    return {"STATISTICAL_DATA": {"RESULT_INF": {"TOTAL_NUMBER": len(values)}, "DATA_INF": {"VALUE": values}}}
+
+
+@pytest.fixture()
+def answers(spark):
+    old, new = "2025000101", "2025000202"
+    rows = [
+        _answer(1, "good", "getMetaInfo", _metadata(old)),
+        _answer(2, "good", "getStatsData", _page(("A", old, "1"))),
+        _answer(3, "good", "getMetaInfo", _metadata(old, new)),
+        _answer(4, "good", "getStatsData", _page(("A", old, "2"), ("A", new, "***"), ("A", new, "***"), ("Z", new, "5"))),
+        _answer(5, "yearly", "getMetaInfo", _metadata()),
+        _answer(6, "broken", "getMetaInfo", _metadata(new)),
+        _answer(7, "broken", "getStatsData", {}, status=100),
+        _answer(8, "torn", "getMetaInfo", _metadata(new)),
+        _answer(9, "torn", "getStatsData", _page(("A", new, "1"), ("A", new, "2"))),
+        _answer(10, "alone", "getStatsData", _page(("A", new, "1"))),
+    ]
+    scope = spark.createDataFrame([("tab", "1", ""), ("cat01", "0003", ""), ("area", "A", "")], SCOPE_CODES)
+    return spark.createDataFrame(rows, API_RESPONSES), scope
+
+
+@pytest.mark.filterwarnings("ignore:dataset .* lists only")
+def test_the_report_names_every_dataset_with_its_reason(answers):
+    found = {r[0]: tuple(r[1:]) for r in refresh.extract_batch(*answers).report.collect()}
+    none = (None,) * 6
+    assert found == {
+        "good": (True, None, 2, "2025000202", "2025000101", 4, 2, 2),
+        "yearly": (False, refresh.NO_MONTHS, *none), "broken": (False, refresh.FAILED_REQUEST, *none),
+        "torn": (False, refresh.CONFLICTING_KEY, *none), "alone": (False, refresh.NO_METADATA, *none)}
+
+
+def test_each_dataset_is_refreshed_by_its_own_settings(spark, answers):
+    api, scope = answers
+    own = scope.withColumn("dataset_id", F.lit("good"))
+
+    def outcome(months, fewest):
+        settings = spark.createDataFrame([("good", months, fewest)], "dataset_id string, window_months int, min_rows int")
+        extracted = refresh.extract_batch(api, own, settings=settings)
+        reasons = {r["dataset_id"]: r["reason"] for r in extracted.report.collect()}
+        assert {reasons[d] for d in ("yearly", "torn", "alone")} == {refresh.NO_SETTINGS}
+        return reasons["good"], sorted(r["time_code"] for r in extracted.batch.collect())
+
+    assert outcome(1, 1) == (None, ["2025000202"])
+    assert outcome(2, 2) == (None, ["2025000101", "2025000202"])
+    assert outcome(1, 2) == (refresh.TOO_FEW_ROWS, [])
+
+
+def test_a_catalog_follows_its_newest_metadata_but_never_loses_its_months(spark, answers):
+    members = spark.createDataFrame(
+        [(d, "time", "2024000101", "2024年1月", None, None) for d in ("good", "yearly", "yearly", "unseen")], DIM_MEMBERS)
+    table, refused = catalog_refresh(answers[0], members)
+    found = Counter((r["dataset_id"], r["code"]) for r in table.collect())
+    assert found == {("good", "2025000101"): 1, ("good", "2025000202"): 1, ("yearly", "2024000101"): 2, ("unseen", "2024000101"): 1,
+                     ("broken", "2025000202"): 1, ("torn", "2025000202"): 1}
+    assert [r["dataset_id"] for r in refused.collect()] == ["yearly"]
