@@ -51,8 +51,9 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
 def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
     """A batch in parts of at most ``SLICE_BYTES`` in one of its string or list columns, each with one row at least."""
     values = batch.column(column)
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    ends = np.cumsum(pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    lists = pa.types.is_list(values.type)
+    lengths = pc.fill_null(pc.list_value_length(values) if lists else pc.binary_length(values), 0)
+    ends = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64)) * (values.type.value_type.bit_width // 8 if lists else 1)
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0

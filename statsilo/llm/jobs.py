@@ -61,10 +61,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Per document: its SentencePiece ids, and whether decoding them gives the text back."""
     model = model or tokenizer_file(PIECE_MODEL)
-    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = encode_texts(docs, model).withColumnRenamed("text", "original")
-    restored = F.col("text") == F.replace("original", F.lit("▁"), F.lit(" "))
-    return decode_texts(encoded, model).select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("restored"), "token_ids")
+    text = F.coalesce("text", F.lit(""))
+    # The digest stands for the original, so that decoding moves no second copy of the text.
+    expected = F.sha2(F.replace(text, F.lit("▁"), F.lit(" ")), 256)
+    docs = read_table(spark, folder, "documents").select("doc_id", text.alias("text"), expected.alias("expected"))
+    decoded = decode_texts(encode_texts(docs, model).drop("text"), model)
+    restored = F.sha2("text", 256) == F.col("expected")
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("restored"), "token_ids")
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

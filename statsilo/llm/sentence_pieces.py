@@ -50,10 +50,6 @@ class PieceModel:
         self.parts |= {p: self.parts.get(p, 0) | WHOLE for p in self.ids}
         ranks = {names[i]: -model.get_score(i) for i in normal}
         self.neighbours = Neighbours(list, lambda a, b: ranks.get(a + b))
-        spelled = [n.replace(MARK, " ").encode("utf-8") if n in self.ids else b"" for n in names]
-        for byte, i in self.bytes.items():
-            spelled[i] = bytes([byte])
-        self.spelled = pa.array(spelled, pa.binary())
 
     def lines(self, word: str) -> list[str]:
         """A word cut at line ends, which no piece reaches over."""
@@ -120,9 +116,26 @@ class PieceModel:
         ends = np.concatenate([[0], np.cumsum(each)])
         return pool[np.repeat(starts[codes] - ends[:-1], each) + np.arange(ends[-1])], ends[bounds]
 
+
+class PieceSpelling:
+    """What each id of a SentencePiece model file stands for; all that decoding needs."""
+
+    def __init__(self, path: str):
+        model = SentencePieceProcessor(model_file=path)
+
+        def spelled(i: int) -> bytes:
+            if model.is_byte(i):
+                return bytes([int(model.id_to_piece(i)[3:5], 16)])
+            silent = model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+            return b"" if silent else model.id_to_piece(i).replace(MARK, " ").encode("utf-8")
+
+        self.spelled = pa.array([spelled(i) for i in range(model.get_piece_size())], pa.binary())
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of lists of ids; marks become blanks again, without the one put before the first word."""
-        pieces = pa.ListArray.from_arrays(ids.offsets, self.spelled.take(ids.values), mask=ids.is_null() if ids.null_count else None)
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+        pieces = pa.ListArray.from_arrays(offsets, self.spelled.take(ids.flatten()), mask=ids.is_null() if ids.null_count else None)
         texts = pc.binary_join(pieces, b"")
         texts = pc.if_else(pc.starts_with(texts, b" "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
         try:
@@ -137,6 +150,12 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+@lru_cache(maxsize=2)
+def piece_spelling(path: str) -> PieceSpelling:
+    """The spelling of a file's ids, loaded once per Python worker."""
+    return PieceSpelling(path)
+
+
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     """``docs`` with ``token_ids`` of each whole ``text`` under the SentencePiece model file ``model``.
 
@@ -155,4 +174,4 @@ def decode_texts(tokens: DataFrame, model: str) -> DataFrame:
 
     Decoding restores the encoded text, except that U+2581 comes back as a blank.
     """
-    return add_columns(tokens, ["token_ids"], "text string", lambda ids: (piece_model(model).decode(ids),), arrow=True)
+    return add_columns(tokens, ["token_ids"], "text string", lambda ids: (piece_spelling(model).decode(ids),), arrow=True)
