@@ -2,7 +2,8 @@
 
 A chain starts at each data request without a start position. From an ok page
 whose ``NEXT_KEY`` is ``k``, the next page is the data request of the same
-dataset with start position ``k`` first received after that page.
+dataset with start position ``k`` first received after that page. Where
+responses carry a ``slice_id``, a chain stays within its slice.
 
 Finding successors is an as-of lookup: requests and pages of one
 (dataset, start position) are sorted by time and each page takes the first
@@ -41,19 +42,19 @@ def successors(requests: DataFrame) -> DataFrame:
     pages = data.where(
         (F.col("outcome") == env.OK) & F.col("next_key").isNotNull() & (F.col("next_key") != 0)
     ).select(
-        "dataset_id", F.col("next_key").alias("position"),
+        "dataset_id", "slice_id", F.col("next_key").alias("position"),
         F.col("final_received_at").alias("at"), F.lit(1).alias("kind"),
         F.col("request_id").alias("page_id"), F.lit(None).cast("string").alias("candidate"),
     )
     candidates = data.where(F.col("start_position").isNotNull()).select(
-        "dataset_id", F.col("start_position").alias("position"),
+        "dataset_id", "slice_id", F.col("start_position").alias("position"),
         F.col("first_received_at").alias("at"), F.lit(0).alias("kind"),
         F.lit(None).cast("string").alias("page_id"), F.col("request_id").alias("candidate"),
     )
     # From the latest to the earliest, the last candidate seen is the next one in time. Pages
     # sort before candidates of the same instant, so that "next" is strictly later.
     w = (
-        Window.partitionBy("dataset_id", "position")
+        Window.partitionBy("dataset_id", "slice_id", "position")
         .orderBy(F.desc("at"), F.desc("kind"), F.desc("candidate"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )

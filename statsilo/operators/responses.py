@@ -8,7 +8,7 @@ where a query returns observations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statsilo.functions import envelope as env
@@ -83,6 +83,12 @@ def duplicate_page_detection(responses: DataFrame) -> DataFrame:
     )
 
 
+def _slice_id(responses: DataFrame) -> Column:
+    """Which of several page sequences read side by side a response belongs to; NULL where responses don't say."""
+    found = F.col("slice_id") if "slice_id" in responses.columns else F.lit(None).cast("string")
+    return found.alias("slice_id")
+
+
 def page_facts(responses: DataFrame, with_pages: bool = True) -> DataFrame:
     """Per kept response: triage plus the page's cursor, declared total and element count.
 
@@ -96,7 +102,7 @@ def page_facts(responses: DataFrame, with_pages: bool = True) -> DataFrame:
         none = F.lit(None).cast("bigint")
         return kept_copies(responses).select(
             "response_id", "request_id", "dataset_id", "endpoint", "start_position",
-            "attempt", "http_status", "received_at",
+            "attempt", "http_status", "received_at", _slice_id(responses),
             env.outcome(F.col("http_status"), F.col("body"), status, env.STATUS_SCHEMA).alias("outcome"),
             status.alias("body_status"),
             env.error_message(root).alias("error_msg"),
@@ -113,7 +119,7 @@ def page_facts(responses: DataFrame, with_pages: bool = True) -> DataFrame:
     )
     return kept_copies(responses).select(
         "response_id", "request_id", "dataset_id", "endpoint", "start_position",
-        "attempt", "http_status", "received_at",
+        "attempt", "http_status", "received_at", _slice_id(responses),
         env.outcome(F.col("http_status"), F.col("body"), status).alias("outcome"),
         status.alias("body_status"),
         env.error_message(root).alias("error_msg"),
@@ -139,12 +145,13 @@ def final_responses(facts: DataFrame) -> DataFrame:
             F.min("dataset_id").alias("dataset_id"),
             F.min("endpoint").alias("endpoint"),
             F.min("start_position").alias("start_position"),
+            F.min("slice_id").alias("slice_id"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
             final.alias("_f"),
         )
         .select(
-            "request_id", "dataset_id", "endpoint", "start_position",
+            "request_id", "dataset_id", "endpoint", "start_position", "slice_id",
             "first_received_at", "last_received_at",
             F.col("_f.attempt").alias("attempts"),
             F.col("_f.response_id").alias("response_id"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from statsilo.operators import anomalies, batches, catalog, chains, checks, conform, marts, responses, scope, sketches
 from statsilo.plans import layers, refresh
+from statsilo.plans.index_table import IndexTable
 from statsilo.plans.store import StoredTable
 from statsilo.session import new_work_dir
 from statsilo.sources.tables import read_table, table_path
@@ -438,6 +439,21 @@ def index_mart_publish(spark, folder):
     return layers.publish_table(spark, index, layers.INDEX_TABLE)
 
 
+def index_mart_incremental(spark, folder):
+    """The published index as of the batch before the newest, then brought up to date with the newest one."""
+    rows, scope_codes = _t(spark, folder, "load_batches"), _t(spark, folder, "scope_codes")
+    newest = batches.newest_batch_id(rows).first()
+    earlier = rows.where(F.col("batch_id") != newest["batch_id"])
+    work = new_work_dir(spark, "index_mart_incremental")
+    table = StoredTable.create(spark, f"{work}/stored", batches.replay_last_wins(earlier, _t(spark, folder, "stored_cells")))
+    index = IndexTable.publish(spark, f"{work}/index", table.read(), scope_codes)
+    batch = batches.clean_batches(rows.where(F.col("batch_id") == newest["batch_id"]))
+    batch = batch.withColumn("value", conform.parse_value_column()).select(*KEY, "value", "value_raw", "unit")
+    table.upsert(batch, newest["load_time"])
+    index.update(batch, table.read(), scope_codes)
+    return index.read()
+
+
 def regional_inflation_mart(spark, folder):
     """National price rise and the fastest and slowest cities, per category and month, published as a table."""
     index = marts.monthly_index(batch_replay_last_wins(spark, folder), _t(spark, folder, "scope_codes"))

@@ -23,6 +23,7 @@ RAW_TABLE = "raw.stored_cells"
 STAGING_VIEW = "staging.stg_observations"
 CATEGORY_VIEW = "intermediate.index_by_category"
 INDEX_TABLE = "marts.monthly_index"
+INDEX_BY_MONTH_TABLE = "marts.monthly_index_by_month"
 INFLATION_TABLE = "marts.regional_inflation"
 # The ten main categories of the index.
 CATEGORIES = ("0003", "0041", "0052", "0063", "0079", "0101", "0114", "0120", "0127", "0149")
@@ -63,11 +64,11 @@ def register_raw_table(spark: SparkSession, path: str, name: str = RAW_TABLE) ->
 
     The entry is external: dropping it never touches the files.
     """
-    _point_table(spark, name, STORED_CELLS, path)
+    point_table(spark, name, STORED_CELLS, path)
     publish_as(path, name)
 
 
-def _point_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
+def point_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
     """Create an external table or move an existing one to ``path``; readers find one or the other."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")
@@ -84,7 +85,7 @@ def publish_table(spark: SparkSession, rows: DataFrame, name: str, catalog_locat
     ensure_layers(spark, catalog_location or default_catalog_location(spark))
     path = f"{new_work_dir(spark, name)}/rows"
     rows.write.parquet(path)
-    _point_table(spark, name, rows.schema, path)
+    point_table(spark, name, rows.schema, path)
     return spark.table(name)
 
 

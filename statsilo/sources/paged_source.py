@@ -41,7 +41,8 @@ from statsilo.spec import DATA_ENDPOINT, MAX_ATTEMPTS, META_ENDPOINT
 
 SCHEMA = (
     "response_id bigint, request_id string, dataset_id string, endpoint string, "
-    "start_position bigint, attempt int, http_status int, received_at timestamp, body string"
+    "start_position bigint, attempt int, http_status int, received_at timestamp, body string, "
+    "slice_id string"  # one per month slice of a read; NULL where a dataset is read as a whole
 )
 # Request parameters carrying the scope, as the service names them.
 SCOPE_PARAMS = {"tab": "cdTab", "cat01": "cdCat01", "area": "cdArea"}
@@ -185,6 +186,7 @@ class StatsServiceReader(DataSourceReader):
         scope = {param: opts[dim] for dim, param in SCOPE_PARAMS.items() if opts.get(dim)}
         counter = [0]
         read_id = opts.get("read_id", "read")
+        slice_id = None if partition.months is None else f"{read_id}-{partition.dataset_id}-{partition.index}"
 
         def request(endpoint: str, params: dict, start: int | None):
             """All attempts of one request; returns (rows, final body or None)."""
@@ -192,7 +194,7 @@ class StatsServiceReader(DataSourceReader):
             request_id = f"{read_id}-{partition.dataset_id}-{partition.index}-{counter[0]:06d}"
             attempts, body_ok = fetch_with_retries(transport, endpoint, params, backoff)
             rows = [(_row_id(request_id, k), request_id, partition.dataset_id, endpoint, start, k,
-                     status, received, redact(body)) for k, status, body, received in attempts]
+                     status, received, redact(body), slice_id) for k, status, body, received in attempts]
             return rows, body_ok
 
         base = {"statsDataId": partition.dataset_id}

@@ -82,7 +82,7 @@ def sliced_transport(options):
         codes = params["cdTime"].split(",")
         first = "startPosition" not in params
         values = [{"@tab": "1", "@time": c, "$": "1"} for c in (codes if first else codes[:1])]
-        info = {"NEXT_KEY": 99} if first else {}
+        info = {"NEXT_KEY": 99, "TOTAL_NUMBER": len(codes) + 1} if first else {}
         return 200, json.dumps({"GET_STATS_DATA": {"RESULT": {"STATUS": 0}, "STATISTICAL_DATA": {
             "RESULT_INF": info, "DATA_INF": {"VALUE": values}}}})
 
@@ -105,6 +105,17 @@ def test_an_extract_is_read_in_month_slices(spark):
     assert len(months) == 24 and min(months) == "2024000707"
 
 
+def test_slices_read_side_by_side_reconcile(spark):
+    from statsilo.operators.chains import page_total_reconciliation
+    from statsilo.session import cut_lineage
+    from statsilo.sources.paged_source import fetch_extract
+
+    rows = cut_lineage(fetch_extract(spark, ["BIG"], {"tab": ["1"]}, n=24, months_per_partition=6,
+                                     transport=f"{__name__}:sliced_transport", backoff_scale=0))
+    got = page_total_reconciliation(rows).collect()
+    assert [(r["declared"], r["delivered"], r["matches"]) for r in got] == [(7, 7, True)] * 4
+
+
 def test_retries_wait_one_two_four_eight_seconds_then_give_up():
     from statsilo.sources.paged_source import fetch_with_retries
 
