@@ -140,13 +140,16 @@ def learn_languages(docs: DataFrame, train_docs: int = TRAIN_DOCS, max_chars: in
     """Models from a bounded sample of the rows of ``docs`` that have a ``lang``.
 
     Per language, the ``train_docs`` documents with the smallest hash of their
-    ``doc_id`` are taken, none with more than ``max_chars`` characters, so the
-    sample has at most ``train_docs * max_chars`` characters per language.
+    ``doc_id`` are taken, of longer ones the ``max_chars`` characters in the
+    middle, so the sample has at most ``train_docs * max_chars`` characters per
+    language.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.length("text").between(1, max_chars))
+    known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.length("text") > 0))
+    start = F.greatest(F.lit(0), ((F.length("text") - max_chars) / 2).cast("int")) + 1
+    excerpt = F.col("text").substr(start, F.lit(max_chars)).alias("text")
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = known.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= train_docs)
-    rows = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "nth", "text").toArrow().to_pylist()
+    rows = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "nth", excerpt).toArrow().to_pylist()
     rows.sort(key=lambda r: (r["lang"], r["nth"], r["text"]))
     learned: dict[str, list[str]] = {}
     for r in rows:

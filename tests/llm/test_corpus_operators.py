@@ -273,6 +273,14 @@ def test_languages_of_odd_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify_language(rows, none).collect()} == {"und"}
 
 
+def test_languages_of_long_documents_are_learned(spark):
+    rows = spark.createDataFrame([(i, x, w) for i in range(12) for x, w in (("aa", "lomo tomo somo "), ("bb", "strk prst krst "))], "doc_id long, lang string, word string")
+    models = language_id.learn_languages(rows.withColumn("text", F.expr("repeat(word, IF(lang = 'aa', 3000, 30))")))
+    assert models.languages == ["aa", "bb"]
+    got = language_id.identify_language(rows.select("lang", F.expr("repeat(word, 3000)").alias("text")), models).collect()
+    assert all(r["lang_pred"] == r["lang"] and r["accepted"] for r in got)
+
+
 def test_url_rules_and_terms(spark):
     cases = {
         "http://A.Example.NET/en/1?x=/de/": ("a.example.net", "/en/1", "example.net/en/", "allow"), "https://example.net/de/": ("example.net", "/de/", "net/", "block"),
