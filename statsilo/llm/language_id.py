@@ -11,6 +11,7 @@ need.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from statsilo.llm.common import add_columns, distinct_words, same_columns, sums_
 ORDER = 4
 DISCOUNT = 0.75
 # Labelled documents per language that a model learns from; one in five of them calibrates the rejection.
-TRAIN_DOCS = 100
+TRAIN_DOCS = 400
 CALIBRATION = 5
 # A text is rejected this many standard deviations (each taken as 0.15 at least) above the mean
 # cross-entropy of its language; a short text may differ by SHORT / sqrt(letters) more.
@@ -86,13 +87,16 @@ class LetterModels:
         languages = sorted(texts)
         if not languages:
             return cls([], [], [], [], [], 0.0, np.zeros(0))
-        words = [letter_runs(" ".join(texts[x])) for x in languages]
-        grams, contexts, language = gram_hashes(words)
+        # Each different run of letters is cut into n-grams once and counts as often as it occurs.
+        runs = [Counter(run for text in texts[x] for run in LETTERS.findall(text.lower())) for x in languages]
+        grams, contexts, run = gram_hashes([w for found in runs for w in found])
         n = len(languages)
+        language = np.repeat(np.arange(n), [len(found) for found in runs])[run]
+        times = np.array([k for found in runs for k in found.values()])[run]
         tables = [np.unique(g, return_index=True, return_inverse=True) for g in grams]
         places = [np.unique(c, return_inverse=True) for c in contexts]
         counts = [np.zeros((len(t[0]), n)) for t in tables]
-        np.add.at(counts[-1], (tables[-1][2], language), 1)
+        np.add.at(counts[-1], (tables[-1][2], language), times)
         for k in range(ORDER - 2, -1, -1):  # lower orders count the different letters before an n-gram
             np.add.at(counts[k], tables[k][2][tables[k + 1][1]], counts[k + 1] > 0)
         floor = 1 / (len(tables[0][0]) + 1)
@@ -136,7 +140,7 @@ class LetterModels:
         return sums[:, :-1] / np.maximum(sums[:, -1:], 1), sums[:, -1]
 
 
-def learn_languages(docs: DataFrame, train_docs: int = TRAIN_DOCS, max_chars: int = 10_000) -> LetterModels:
+def learn_languages(docs: DataFrame, train_docs: int = TRAIN_DOCS, max_chars: int = 20_000) -> LetterModels:
     """Models from a bounded sample of the rows of ``docs`` that have a ``lang``.
 
     Per language, the ``train_docs`` documents with the smallest hash of their

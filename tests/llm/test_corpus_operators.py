@@ -281,6 +281,13 @@ def test_languages_of_long_documents_are_learned(spark):
     assert all(r["lang_pred"] == r["lang"] and r["accepted"] for r in got)
 
 
+def test_languages_are_learned_from_400_documents_of_20000_characters(spark):
+    # Made-up documents that each begin with a letter of their own; one in five calibrates.
+    rows = spark.createDataFrame([(i, chr(0x4E00 + i)) for i in range(450)], "doc_id long, letter string")
+    models = language_id.learn_languages(rows.select("doc_id", F.lit("aa").alias("lang"), F.expr("letter || repeat(' lomo', 3999)").alias("text")))
+    assert len(models.grams[0]) == 320 + len("lom ")
+
+
 def test_url_rules_and_terms(spark):
     cases = {
         "http://A.Example.NET/en/1?x=/de/": ("a.example.net", "/en/1", "example.net/en/", "allow"), "https://example.net/de/": ("example.net", "/de/", "net/", "block"),
