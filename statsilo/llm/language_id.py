@@ -82,8 +82,12 @@ class LetterModels:
     limits: np.ndarray
 
     @classmethod
-    def learn(cls, texts: dict[str, list[str]]) -> LetterModels:
-        """Interpolated Kneser-Ney models of the texts of each language."""
+    def learn(cls, texts: dict[str, list[str]], floor: float | None = None) -> LetterModels:
+        """Interpolated Kneser-Ney models of the texts of each language.
+
+        ``floor`` is the log-probability of a letter that no text has; by default
+        it follows from the number of different letters.
+        """
         languages = sorted(texts)
         if not languages:
             return cls([], [], [], [], [], 0.0, np.zeros(0))
@@ -99,8 +103,8 @@ class LetterModels:
         np.add.at(counts[-1], (tables[-1][2], language), times)
         for k in range(ORDER - 2, -1, -1):  # lower orders count the different letters before an n-gram
             np.add.at(counts[k], tables[k][2][tables[k + 1][1]], counts[k + 1] > 0)
-        floor = 1 / (len(tables[0][0]) + 1)
-        lower: np.ndarray | float = floor
+        floor = -float(np.log(len(tables[0][0]) + 1)) if floor is None else floor
+        lower: np.ndarray | float = np.exp(floor)
         log_probs, back_offs = [], []
         for k, (_, first, _) in enumerate(tables):
             context = places[k][1][first]
@@ -113,7 +117,7 @@ class LetterModels:
             probs = np.maximum(counts[k] - DISCOUNT, 0) / np.maximum(total, 1)[context] + weight[context] * lower
             log_probs.append(np.log(probs).astype(np.float32))
             back_offs.append(np.log(weight).astype(np.float32))
-        return cls(languages, [t[0] for t in tables], log_probs, [p[0] for p in places], back_offs, float(np.log(floor)), np.full(n, np.inf))
+        return cls(languages, [t[0] for t in tables], log_probs, [p[0] for p in places], back_offs, floor, np.full(n, np.inf))
 
     def costs(self, words: list[str]) -> np.ndarray:
         """Per word: the negative log-probability in each language, and in the last column the predicted letters."""
@@ -146,7 +150,9 @@ def learn_languages(docs: DataFrame, train_docs: int = TRAIN_DOCS, max_chars: in
     Per language, the ``train_docs`` documents with the smallest hash of their
     ``doc_id`` are taken, of longer ones the ``max_chars`` characters in the
     middle, so the sample has at most ``train_docs * max_chars`` characters per
-    language.
+    language. A language with too few documents to hold some back is calibrated
+    by leaving out one at a time; its limit never exceeds the cost of letters
+    that no language has.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.length("text") > 0))
     start = F.greatest(F.lit(0), ((F.length("text") - max_chars) / 2).cast("int")) + 1
@@ -155,21 +161,39 @@ def learn_languages(docs: DataFrame, train_docs: int = TRAIN_DOCS, max_chars: in
     chosen = known.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= train_docs)
     rows = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "nth", excerpt).toArrow().to_pylist()
     rows.sort(key=lambda r: (r["lang"], r["nth"], r["text"]))
-    learned: dict[str, list[str]] = {}
+    texts: dict[str, list[str]] = {}
     for r in rows:
-        if r["nth"] % CALIBRATION or len(rows) < 2 * CALIBRATION:
-            learned.setdefault(r["lang"], []).append(r["text"])
-    models = LetterModels.learn(learned)
+        if LETTERS.search(r["text"]):
+            texts.setdefault(r["lang"], []).append(r["text"])
+    few = {x for x, known in texts.items() if len(known) < 2 * CALIBRATION}
+    models = LetterModels.learn({x: known if x in few else [t for i, t in enumerate(known, 1) if i % CALIBRATION] for x, known in texts.items()})
     for i, language in enumerate(models.languages):
-        held = [r["text"] for r in rows if r["lang"] == language and r["nth"] % CALIBRATION == 0]
-        if len(held) > 1:
-            entropy, letters = models.entropies(pa.array(held))
-            own = entropy[letters > 0, i]
-            if len(own) > 1:
-                models.limits[i] = own.mean() + REJECT_AT * max(own.std(), LEAST_DEVIATION)
+        if language in few:
+            models.limits[i] = min(rejection_limit(left_out_entropies(texts[language], models.floor)), -models.floor)
+        else:
+            models.limits[i] = rejection_limit(models.entropies(pa.array(texts[language][CALIBRATION - 1 :: CALIBRATION]))[0][:, i])
     return models
 
 
+def rejection_limit(own: np.ndarray) -> float:
+    """The cross-entropy above which a text is rejected, from those of a language's own texts; infinite without any."""
+    return own.mean() + REJECT_AT * max(own.std(), LEAST_DEVIATION) if len(own) else np.inf
+
+
+def left_out_entropies(texts: list[str], floor: float) -> np.ndarray:
+    """The cross-entropy of each text in a model of the others, for languages with too few texts to hold any back.
+
+    A single text is taken as two, of every other word; one word alone gives no value.
+    """
+    if len(texts) == 1:
+        runs = LETTERS.findall(texts[0])
+        texts = [" ".join(half) for half in (runs[::2], runs[1::2]) if half]
+    if len(texts) == 1:
+        return np.zeros(0)
+    models = (LetterModels.learn({"": texts[:i] + texts[i + 1 :]}, floor) for i in range(len(texts)))
+    return np.array([m.entropies(pa.array([text]))[0][0, 0] for m, text in zip(models, texts, strict=True)])
+
+
 def identify_language(docs: DataFrame, models: LetterModels) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``accepted`` for each whole ``text``.
 

@@ -288,6 +288,19 @@ def test_languages_are_learned_from_400_documents_of_20000_characters(spark):
     assert len(models.grams[0]) == 320 + len("lom ")
 
 
+def test_languages_with_few_documents_reject_other_scripts(spark):
+    # Made-up languages with 40, 6 and 1 documents, and one whose only document is a word.
+    rnd = random.Random(8)
+    syllables = {"aa": "lo mo to so na", "bb": "ke ri ki re te", "cc": "du pu zu bu gu", "dd": "wy"}
+    text = lambda x, n=80: " ".join("".join(rnd.choices(syllables[x].split(), k=3)) for _ in range(n))
+    rows = [(i, x, text(x, 1 if x == "dd" else 80)) for x, n in (("aa", 40), ("bb", 6), ("cc", 1), ("dd", 1)) for i in range(n)]
+    models = language_id.learn_languages(spark.createDataFrame([*rows, (99, "ee", "12 34")], "doc_id long, lang string, text string"))
+    assert models.languages == ["aa", "bb", "cc", "dd"] and np.isfinite(models.limits).all()
+    new = [(x, text(x)) for x in ("aa", "bb", "cc")] + [(None, "съешь же ещё этих мягких французских булок да выпей чаю " * 5)]
+    got = language_id.identify_language(spark.createDataFrame(new, "lang string, text string"), models).collect()
+    assert [r["lang_pred"] for r in got][:3] == ["aa", "bb", "cc"] and [r["accepted"] for r in got] == [True] * 3 + [False]
+
+
 def test_url_rules_and_terms(spark):
     cases = {
         "http://A.Example.NET/en/1?x=/de/": ("a.example.net", "/en/1", "example.net/en/", "allow"), "https://example.net/de/": ("example.net", "/de/", "net/", "block"),
