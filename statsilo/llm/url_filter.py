@@ -2,10 +2,10 @@
 
 A rule names a host and the start of a path; it holds for the host and all its
 subdomains, and the longest rule that fits decides. Addresses without a rule
-are searched for unwanted terms with one Aho-Corasick automaton. A term only
-counts between boundaries (characters that aren't letters or digits), so
-``bet`` isn't found in ``alphabet``. One strict term blocks, as do several
-different soft ones.
+are searched as a whole, with query and fragment, for unwanted terms with one
+Aho-Corasick automaton. A term only counts between boundaries (characters that
+aren't letters or digits), so ``bet`` isn't found in ``alphabet``. One strict
+term blocks, as do several different soft ones.
 """
 
 from __future__ import annotations
@@ -80,9 +80,9 @@ def judge_urls(pages: DataFrame, rules: Iterable = DEFAULT_RULES, strict: Sequen
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``terms`` of each ``url``.
 
     ``rule`` is the deciding rule or NULL; then the vocabulary gives the
-    verdict, from the terms of host and path listed in ``terms``. A missing
-    address, or one without ``://``, has an empty host and path and is allowed.
-    Every row is judged by itself; columns of the added names are replaced.
+    verdict, from the terms of the whole address listed in ``terms``. An address
+    without ``://`` has an empty host and path, so no rule fits it; a missing one
+    is allowed. Every row is judged by itself; columns of the added names are replaced.
     """
     by_host: dict[str, list[tuple[str, str]]] = {}
     for (host, path), verdict in rules:
@@ -93,7 +93,7 @@ def judge_urls(pages: DataFrame, rules: Iterable = DEFAULT_RULES, strict: Sequen
         machine, rows = vocabulary(strict, soft), []
         for url in urls:
             host, path = split_url(url)
-            hard, weak = found_terms(host + path, machine)
+            hard, weak = found_terms(url or "", machine)
             rule = fitting_rule(host, path, by_host) if host else None
             own = "block" if hard or len(weak) >= soft_limit else "allow"
             rows.append((host, path, *(rule or (None, own)), sorted(hard | weak)))

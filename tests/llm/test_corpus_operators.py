@@ -308,6 +308,8 @@ def test_url_rules_and_terms(spark):
         "http://b.net": ("b.net", "", None, "allow"), "http://casino-win.example.com/en/": ("casino-win.example.com", "/en/", None, "block"),
         "http://casinos.example.com/porno1": ("casinos.example.com", "/porno1", None, "allow"), "no address": ("", "", None, "allow"), None: ("", "", None, "allow"),
         "http://porn.example.com?a": ("porn.example.com", "", None, "block"),
+        "https://example.com/watch?category=porn": ("example.com", "/watch", None, "block"), "http://b.net#casino&WIN": ("b.net", "", None, "block"),
+        "www.porn.com/x": ("", "", None, "block"),
     }
     rows = spark.createDataFrame([(u, "clash") for u in cases], "url string, rule string")
     got = {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(rows).collect()}
