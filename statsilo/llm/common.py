@@ -73,6 +73,28 @@ def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return words.dictionary.to_pylist(), words.indices.to_numpy(), split.offsets.to_numpy()
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers with their bits well mixed, one to one (the finisher of the SplitMix64 generator)."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string: the sum of a random number for each byte times one for its place."""
+    words = words.cast(pa.large_string())
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    sizes = np.diff(offsets)
+    if not len(sizes) or not sizes.any():
+        return np.zeros(len(sizes), np.uint64)
+    text = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    place = np.arange(len(text)) - np.repeat(offsets[:-1] - offsets[0], sizes)
+    terms = mixed(np.arange(1, 257, dtype=np.uint64))[text] * (mixed(np.arange(1000, 1000 + sizes.max(), dtype=np.uint64)) | np.uint64(1))[place]
+    hashes = np.zeros(len(sizes), np.uint64)
+    hashes[sizes > 0] = np.add.reduceat(terms, (offsets[:-1] - offsets[0])[sizes > 0])
+    return mixed(hashes)
+
+
 def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of ``values`` within each text, by a prefix sum over all of them."""
     before = np.concatenate([np.zeros((1, *values.shape[1:]), values.dtype), np.cumsum(values, axis=0)])

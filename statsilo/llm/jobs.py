@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from statsilo.llm.common import read_table
 from statsilo.llm.decontaminate import mark_benchmark_passages
 from statsilo.llm.language_id import identify_language, learn_languages
+from statsilo.llm.lexical_search import search
 from statsilo.llm.line_dedup import drop_shared_lines
 from statsilo.llm.line_quality import judge_quality, learn_line_model
+from statsilo.llm.phrases import collocations
 from statsilo.llm.sentence_pieces import decode_texts, encode_texts
+from statsilo.llm.set_sketch import near_duplicate_sets
 from statsilo.llm.simhash import near_duplicate_groups
 from statsilo.llm.token_count import count_tokens
 from statsilo.llm.url_filter import judge_urls
@@ -107,3 +110,18 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     models = learn_languages(docs.where(~held_out()))
     return identify_language(docs.select("doc_id", "text"), models).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its group of documents that share at least 85 % of their word sequences."""
+    return near_duplicate_sets(read_table(spark, folder, "documents"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))
