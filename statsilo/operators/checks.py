@@ -60,6 +60,16 @@ def enforce_not_null(stored: DataFrame, columns: list[str] = REQUIRED_COLUMNS) -
         raise DataCheckError(f"not-null checks failed: {detail}")
 
 
+def enforce_month_totals(totals: dict[str, dict[str, int]], min_rows: int = MIN_ROWS) -> None:
+    """The row-count gate and the not-null checks over a whole table, from the totals kept of its months."""
+    n_data = sum(t["n_data"] for t in totals.values())
+    if n_data < min_rows:
+        raise DataCheckError(f"row-count gate failed: {n_data} rows < {min_rows}")
+    nulls = {c: sum(t[c] for t in totals.values()) for c in REQUIRED_COLUMNS}
+    if any(nulls.values()):
+        raise DataCheckError("not-null checks failed: " + ", ".join(f"{c}={n}" for c, n in nulls.items() if n))
+
+
 def primary_key_check(batches: DataFrame) -> DataFrame:
     """Keys occurring on two or more rows of one batch, with their distinct (value_raw, unit) pairs."""
     rows = batches

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from statsilo.functions.timecodes import code_to_month_index, is_monthly, monthly_code
 from statsilo.operators.marts import monthly_index
-from statsilo.plans.layers import INDEX_BY_MONTH_TABLE, default_catalog_location, ensure_layers, point_table
+from statsilo.plans.layers import INDEX_BY_MONTH_TABLE, default_catalog_location, ensure_layers, release_table
 from statsilo.session import cut_lineage
 
 # The months whose rates a figure enters, counted from its own.
@@ -47,8 +47,7 @@ class IndexTable:
         index = monthly_index(stored, scope)
         index.hint("rebalance", "time_code").write.mode("errorifexists").partitionBy("time_code").parquet(path)
         ensure_layers(spark, catalog_location or default_catalog_location(spark))
-        point_table(spark, name, index.schema, path)
-        return cls(spark, path, index.columns, name)
+        return cls(spark, path, index.columns, release_table(spark, name, index.schema, path))
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.columns)

@@ -8,6 +8,7 @@ is plain SQL over it and stays lazy: reading it reflects the latest load.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,23 +70,51 @@ def register_raw_table(spark: SparkSession, path: str, name: str = RAW_TABLE) ->
 
 
 def point_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
-    """Create an external table or move an existing one to ``path``; readers find one or the other."""
+    """Create an external table or move an existing one of the same columns to ``path``; readers find one or the other."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.catalog.refreshTable(name)
 
 
+def release_table(spark: SparkSession, name: str, schema: StructType, path: str) -> str:
+    """Show the finished Parquet folder ``path`` under the stable ``name`` and return the release's own name.
+
+    Every release is an external table of its own, with its own columns, and
+    the stable name is a view of one of them. Switching it is one step of the
+    catalog: readers see the earlier release or this one, never a gap or a mix.
+    """
+    release = f"{name}_{uuid.uuid4().hex[:12]}"
+    point_table(spark, release, schema, path)
+    show_release(spark, name, release)
+    return release
+
+
+def show_release(spark: SparkSession, name: str, release: str) -> None:
+    """Make the stable ``name`` show ``release``; an earlier one can be shown again."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_{uuid.uuid4().hex[:12]}")  # published before there were releases
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {release}")
+
+
+def shown_release(spark: SparkSession, name: str) -> str | None:
+    """The release that the stable ``name`` shows; None if nothing was published under it."""
+    if not spark.catalog.tableExists(name):
+        return None
+    facts = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return facts["View Text"].removeprefix("SELECT * FROM ")
+
+
 def publish_table(spark: SparkSession, rows: DataFrame, name: str, catalog_location: str | None = None) -> DataFrame:
-    """Publish ``rows`` as the table ``name`` (``layer.table``) and return it as read back.
+    """Publish ``rows`` under ``name`` (``layer.table``) and return them as read back.
 
-    Every publication is written to a folder of its own before the table moves
-    there, so readers never see half of it. Earlier folders are kept.
+    They are written to a folder of their own first, so a failed publication
+    leaves the earlier one in place. Earlier releases stay readable.
     """
     ensure_layers(spark, catalog_location or default_catalog_location(spark))
     path = f"{new_work_dir(spark, name)}/rows"
     rows.write.parquet(path)
-    point_table(spark, name, rows.schema, path)
+    release_table(spark, name, rows.schema, path)
     return spark.table(name)
 
 
@@ -98,9 +127,7 @@ def publish_category_view(spark: SparkSession, stored_path: str, categories: Seq
     """
     if not all(re.fullmatch("[0-9A-Za-z]+", c) for c in categories):
         raise ValueError("category codes must consist of letters and digits")
-    ensure_layers(spark, catalog_location or default_catalog_location(spark))
-    register_raw_table(spark, stored_path)
-    publish_staging_view(spark)
+    publish_stored(spark, stored_path, catalog_location)
     columns = ", ".join(f"max(index_value) FILTER (WHERE category_code = '{c}') AS c{c}" for c in categories)
     listed = ", ".join(f"'{c}'" for c in categories)
     spark.sql(f"""
@@ -118,15 +145,16 @@ def publish_staging_view(spark: SparkSession, source: str = RAW_TABLE, view: str
     return spark.table(view)
 
 
-def layer_publish(spark: SparkSession, stored_path: str, catalog_location: str | None = None) -> DataFrame:
-    """Create missing layers, register the raw table and publish the staging view.
-
-    Returns one row per published object with the number of rows it returns.
-    """
+def publish_stored(spark: SparkSession, stored_path: str, catalog_location: str | None = None) -> DataFrame:
+    """Create missing layers, register the raw table and publish the staging view over it; returns the view."""
     ensure_layers(spark, catalog_location or default_catalog_location(spark))
     register_raw_table(spark, stored_path)
-    view = publish_staging_view(spark)
-    n_rows = view.count()
+    return publish_staging_view(spark)
+
+
+def layer_publish(spark: SparkSession, stored_path: str, catalog_location: str | None = None) -> DataFrame:
+    """Publish the staging view; one row per published object with the number of rows it returns."""
+    n_rows = publish_stored(spark, stored_path, catalog_location).count()
     return spark.createDataFrame(
         [("staging", STAGING_VIEW.split(".", 1)[1], "view", n_rows)],
         "layer string, object_name string, kind string, row_count bigint",
@@ -138,8 +166,6 @@ def staging_refresh(spark: SparkSession, stored_path: str, catalog_location: str
 
     Any failed test raises; on success the view is returned.
     """
-    ensure_layers(spark, catalog_location or default_catalog_location(spark))
-    register_raw_table(spark, stored_path)
-    view = publish_staging_view(spark)
+    view = publish_stored(spark, stored_path, catalog_location)
     enforce_not_null(spark.table(RAW_TABLE))
     return view

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from statsilo.functions import envelope as env
 from statsilo.functions.numbers import parse_value
-from statsilo.operators.checks import enforce_not_null, enforce_row_count_gate
+from statsilo.operators.checks import enforce_month_totals
 from statsilo.operators.responses import final_response_ids, outcomes, unnest_catalog, unnest_pages, with_root
 from statsilo.operators.scope import latest_months, rolling_window, scope_filter, warn_short_windows
-from statsilo.plans.layers import layer_publish
+from statsilo.plans.layers import publish_stored
 from statsilo.plans.store import StoredTable
 from statsilo.session import cut_lineage
 from statsilo.spec import DATA_ENDPOINT, KEY, META_ENDPOINT, MIN_ROWS, WINDOW_MONTHS
@@ -153,15 +153,14 @@ def monthly_refresh(spark: SparkSession, responses: DataFrame, table: StoredTabl
     ``settings`` gives each dataset its own window and threshold (see
     ``extract_batch``), and ``scope`` may list codes by dataset.
     After the upsert the whole table must pass the row-count gate and the
-    not-null checks, and the staging view is published over it.
+    not-null checks, which read only the months that changed, and the staging
+    view is published over it.
     """
     extracted = extract_batch(responses, scope, n, settings)
     written = table.upsert(extracted.batch, load_time)
-    after = table.read()
-    enforce_row_count_gate(after, min_rows)
-    enforce_not_null(after)
+    enforce_month_totals(table.month_totals(), min_rows)
     if publish:
-        layer_publish(spark, table.path)
+        publish_stored(spark, table.path)
     for row in extracted.report.orderBy("dataset_id").toLocalIterator():
         LOG.info("dataset %s %s: %s months (%s to %s), %s rows read, %s NULL values, %s rows written",
                  row["dataset_id"], row["reason"] or "refreshed", row["months"], row["oldest_month"], row["newest_month"],

@@ -107,6 +107,11 @@ class FileSystem:
         reader.close()
         return "\n".join(lines)
 
+    def list_names(self, path: str) -> list[str]:
+        """The names of everything in a folder; none if it doesn't exist."""
+        p = self._p(path)
+        return [s.getPath().getName() for s in self._fs.listStatus(p)] if self._fs.exists(p) else []
+
     def list_dirs(self, path: str) -> list[str]:
         p = self._p(path)
         if not self._fs.exists(p):

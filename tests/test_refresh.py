@@ -187,3 +187,18 @@ def test_a_catalog_follows_its_newest_metadata_but_never_loses_its_months(spark,
     assert found == {("good", "2025000101"): 1, ("good", "2025000202"): 1, ("yearly", "2024000101"): 2, ("unseen", "2024000101"): 1,
                      ("broken", "2025000202"): 1, ("torn", "2025000202"): 1}
     assert [r["dataset_id"] for r in refused.collect()] == ["yearly"]
+
+
+def test_a_release_shows_its_columns_and_earlier_ones_stay(spark, fresh_dir):
+    name = "marts.release_of_the_test"
+    first = layers.publish_table(spark, spark.range(3), name, f"{fresh_dir}/catalog")
+    assert first.columns == ["id"]
+    old = layers.shown_release(spark, name)
+    second = layers.publish_table(spark, spark.range(4).withColumn("added", F.lit("x")), name, f"{fresh_dir}/catalog")
+    assert second.columns == ["id", "added"] and second.count() == 4
+    assert spark.table(old).columns == ["id"] and spark.table(old).count() == 3
+    with pytest.raises(Exception, match="broken"):
+        layers.publish_table(spark, spark.range(1).select(F.raise_error(F.lit("broken")).alias("id")), name, f"{fresh_dir}/catalog")
+    assert spark.table(name).count() == 4
+    layers.show_release(spark, name, old)
+    assert spark.table(name).columns == ["id"] and layers.shown_release(spark, name) == old

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from statsilo.operators.checks import DataCheckError
-from statsilo.plans import layers
-from statsilo.plans.store import ConcurrentWriteError, StoredTable
+from statsilo.plans import layers, store
+from statsilo.plans.store import ConcurrentWriteError, LostLockError, StoredTable
 from statsilo.session import FileSystem
 from statsilo.spec import KEY, STORED_CELLS
 
@@ -28,22 +28,18 @@ def _table(spark, fresh_dir, rows=()):
     return StoredTable.create(spark, f"{fresh_dir}/stored", spark.createDataFrame(list(rows), STORED_CELLS))
 
 
-def _test_rows(value_0002):
-    return [("D", "TEST", "00000", "0002", "9999000101", Decimal(value_0002), value_0002, None),
-            ("D", "TEST", "00000", "0045", "9999000101", Decimal("200.0"), "200.0", None)]
+def _cells(prefix, *texts, month="2019000303"):
+    """One made-up cell for each text, in areas numbered from 1."""
+    return [("other", "3", f"{prefix}{i}", "X9", month, Decimal(t), t, "pt") for i, t in enumerate(texts, 1)]
 
 
-def test_two_loads_overwrite_and_restamp(spark, fresh_dir):
+def test_each_load_overwrites_what_it_brings_and_adds_the_rest(spark, fresh_dir):
     table = _table(spark, fresh_dir)
-    assert table.upsert(_batch(spark, _test_rows("100.0")), T1) == 2
-    assert table.read().count() == 2
-    table.upsert(_batch(spark, _test_rows("100.0")), T2)
-    after = table.read()
-    assert after.count() == 2
-    assert after.agg(F.max("loaded_at")).first()[0] == T2.replace(tzinfo=None)
-    table.upsert(_batch(spark, _test_rows("999.0")), T2)
-    value = table.read().where((F.col("tab_code") == "TEST") & (F.col("category_code") == "0002")).first()["value"]
-    assert value == Decimal("999.0")
+    assert table.upsert(_batch(spark, _cells("n", "3.25", "4.5", "0")), T1) == 3
+    assert table.upsert(_batch(spark, _cells("n", "3.25", "-8") + _cells("s", "61")), T2) == 3
+    found = {r["area_code"]: (r["value_raw"], r["loaded_at"]) for r in table.read().collect()}
+    first, second = T1.replace(tzinfo=None), T2.replace(tzinfo=None)
+    assert found == {"n1": ("3.25", second), "n2": ("-8", second), "n3": ("0", first), "s1": ("61", second)}
 
 
 def test_survivors_keep_their_stamp_and_null_overwrites(spark, fresh_dir):
@@ -116,7 +112,7 @@ def test_one_writer_at_a_time(spark, fresh_dir):
     fs = FileSystem(spark, table.path)
     assert fs.create_new(f"{table.path}/_LOCK", "someone-else 99999999999")
     with pytest.raises(ConcurrentWriteError):
-        table.upsert(_batch(spark, _test_rows("1.0")), T1)
+        table.upsert(_batch(spark, _cells("n", "1")), T1)
 
 
 def test_codes_stay_strings_after_a_partitioned_write(spark, fresh_dir):
@@ -131,9 +127,9 @@ def test_codes_stay_strings_after_a_partitioned_write(spark, fresh_dir):
 
 def test_applying_the_same_batch_again_gives_the_same_rows(spark, fresh_dir):
     table = _table(spark, fresh_dir)
-    table.upsert(_batch(spark, _test_rows("100.0")), T1)
+    table.upsert(_batch(spark, _cells("n", "7", "8")), T1)
     once = sorted(map(tuple, table.read().collect()))
-    table.upsert(_batch(spark, _test_rows("100.0")), T1)
+    table.upsert(_batch(spark, _cells("n", "7", "8")), T1)
     assert sorted(map(tuple, table.read().collect())) == once
 
 
@@ -184,3 +180,49 @@ def test_the_published_view_shows_later_loads(spark, fresh_dir):
                                   "time_code string, value decimal(18,6), value_raw string, unit string")
     table.upsert(batch, T1)
     assert [r["value_raw"] for r in spark.table(layers.STAGING_VIEW).collect()] == ["2", "2"]
+
+
+@pytest.mark.parametrize("checked", [True, False])
+def test_a_writer_that_lost_its_lock_changes_nothing(spark, fresh_dir, monkeypatch, checked):
+    """The lease runs out while the first writer writes its months; a second one loads in the meantime."""
+    table = _table(spark, fresh_dir, [("other", "3", "n0", "X9", "2019000303", None, "old", None, T1)])
+    write, second = store._write_months, StoredTable(spark, table.path)
+
+    def slow(rows, path):
+        write(rows, path)
+        monkeypatch.setattr(store, "_write_months", write)
+        table.fs._fs.setTimes(table.fs._p(f"{table.path}/_LOCK"), 1_000_000, -1)
+        second.upsert(_batch(spark, _cells("n", "2")), T2)
+
+    monkeypatch.setattr(store, "_write_months", slow)
+    if not checked:  # the lease ends right after the last look at the lock
+        monkeypatch.setattr(store._TableLock, "check", lambda self: None)
+    with pytest.raises(LostLockError):
+        table.upsert(_batch(spark, _cells("n", "1") + _cells("n", "1", month="2019000404")), T1)
+    assert {(r["area_code"], r["value_raw"], r["time_code"]) for r in table.read().collect()} == {
+        ("n0", "old", "2019000303"), ("n1", "2", "2019000303")}
+    assert table.upsert(_batch(spark, _cells("n", "5")), T2) == 1
+
+
+def test_month_totals_read_only_what_changed(spark, fresh_dir, monkeypatch):
+    table = _table(spark, fresh_dir, [(d, t, "a", "c", m, None, "1", None, T1) for d, t, m in [
+        ("D", "1", "2025000101"), ("D", "TEST", "2025000101"), ("D", "1", "2025/02"), ("D", None, "2025000303"), (None, "1", None)]])
+
+    def plain():
+        rows = table.read().collect()
+        return {table._folder(m): (sum(r["time_code"] == m for r in rows), sum(r["time_code"] == m and r["tab_code"] not in (None, "TEST") for r in rows),
+                                   sum(r["time_code"] == m and r["tab_code"] is None for r in rows)) for m in {r["time_code"] for r in rows}}
+
+    def kept():
+        return {f: (t["n_rows"], t["n_data"], t["tab_code"]) for f, t in table.month_totals().items()}
+
+    assert kept() == plain()
+    table.upsert(_batch(spark, _cells("n", "1", "2", month="2025000303")), T1)
+    table.delete_month("2025/02")
+    read, seen = StoredTable.read, []
+    monkeypatch.setattr(StoredTable, "read", lambda self: read(self).where(F.col("time_code") == "2025000303") if not seen.append(1) else None)
+    found = kept()
+    monkeypatch.setattr(StoredTable, "read", read)
+    assert found == plain() and len(seen) == 1
+    monkeypatch.setattr(StoredTable, "read", lambda self: pytest.fail("nothing changed"))
+    assert kept() == found
