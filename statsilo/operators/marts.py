@@ -60,3 +60,43 @@ def regional_inflation(index: DataFrame) -> DataFrame:
         F.col("fastest.area_code").alias("fastest_area"), F.col("fastest.rate").alias("fastest_yoy_pct"),
         F.col("slowest.area_code").alias("slowest_area"), F.col("slowest.rate").alias("slowest_yoy_pct"),
         F.when(F.col("national_yoy_pct").isNotNull(), F.col("above")).alias("cities_above"))
+
+
+def with_revisions(index: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The monthly index with the number of times each figure was revised between loads."""
+    keys = ["dataset_id", "area_code", "category_code", "time_code"]
+    counts = revisions.where(F.col("tab_code") == INDEX_TAB).groupBy(*keys).agg(F.count(F.lit(1)).alias("revisions"))
+    return index.join(counts, keys, "left").withColumn("revisions", F.coalesce("revisions", F.lit(0).cast("long"))).select(*index.columns, "revisions")
+
+
+def linked_index(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One long series per dataset, area and category on its newest base, and the bases that can't be linked.
+
+    An older base is scaled to the next newer one by the months of the newer
+    base's year that both hold: the sum of the newer figures over that of the
+    older. Each month shows the newest linked base that holds it. A base without
+    such months, or whose figures there add up to 0, is left out with all older
+    ones; the second table lists them.
+    """
+    series = ["dataset_id", "area_code", "category_code"]
+    months = history.where(F.col("value").isNotNull() & is_monthly(F.col("time_code")))
+    bases = months.select(*series, "base_year").distinct()
+    pairs = bases.withColumn("newer", F.lead("base_year").over(Window.partitionBy(*series).orderBy("base_year")))
+    # Both bases' figures of a month of the newer base's year meet in one group.
+    as_older = months.join(pairs.where("newer is not null"), [*series, "base_year"]).where(F.col("time_code").startswith(F.col("newer")))
+    as_newer = months.where(F.col("time_code").startswith(F.col("base_year"))).select(
+        *series, "time_code", F.col("base_year").alias("newer"), F.col("value").alias("newer_value"))
+    ratios = as_older.join(as_newer, [*series, "time_code", "newer"]).groupBy(*series, "base_year").agg(
+        F.sum("newer_value").cast("double").alias("above"), F.sum("value").cast("double").alias("below"))
+    steps = pairs.join(ratios, [*series, "base_year"], "left").select(
+        *series, "base_year", F.when(F.col("newer").isNull(), F.lit(1.0)).otherwise(F.col("above") / F.nullif("below", F.lit(0.0))).alias("step"))
+    # A series has few bases: their steps are multiplied from the newest one down.
+    newest_first = F.reverse(F.array_sort(F.collect_list(F.struct("base_year", F.coalesce("step", F.lit(float("nan"))).alias("step")))))
+    chain = steps.groupBy(*series).agg(newest_first.alias("bases")).select(*series, F.posexplode("bases").alias("i", "base"), "bases")
+    factor = F.aggregate(F.slice("bases", 1, F.col("i") + 1), F.lit(1.0), lambda a, b: a * b["step"])
+    factors = chain.select(*series, F.col("base.base_year").alias("base_year"), factor.alias("link_factor"))
+    linked = months.join(factors.where(~F.isnan("link_factor")), [*series, "base_year"])
+    best = linked.groupBy(*series, "time_code").agg(F.max(F.struct("base_year", "link_factor", "value")).alias("best"))
+    return best.select(*series, "time_code", "best.base_year", "best.link_factor",
+                       (F.col("best.value").cast("double") * F.col("best.link_factor")).alias("index_value")), \
+        factors.where(F.isnan("link_factor")).select(*series, "base_year")

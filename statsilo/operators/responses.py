@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statsilo.functions import envelope as env
-from statsilo.spec import DATA_ENDPOINT, MAX_ATTEMPTS, META_ENDPOINT
+from statsilo.spec import DATA_ENDPOINT, KEY, MAX_ATTEMPTS, META_ENDPOINT
 
 
 def response_triage(responses: DataFrame) -> DataFrame:
@@ -320,3 +320,26 @@ def outcomes(rows: DataFrame) -> DataFrame:
     status = env.body_status(env.parse_root(F.col("body"), env.STATUS_SCHEMA))
     return rows.select("response_id", "dataset_id",
                        env.outcome(F.col("http_status"), F.col("body"), status, env.STATUS_SCHEMA).alias("outcome"))
+
+
+def extract_landing_audit(responses: DataFrame, extract_requests: DataFrame, extract_rows: DataFrame) -> DataFrame:
+    """Cells whose landed texts differ from what their extract's saved responses delivered.
+
+    Both sides are counted by (value_raw, unit) within each extract and key, so
+    repeats matter and order doesn't; NULL equals NULL. A request that failed or
+    was never saved delivers nothing.
+    """
+    key = ["extract_id", *KEY]
+    finals = final_response_ids(responses.where(F.col("endpoint") == DATA_ENDPOINT)).select("response_id", "request_id")
+    pages = responses.join(finals.select("response_id"), "response_id", "left_semi")
+    good = outcomes(pages).where(F.col("outcome") == env.OK).select("response_id")
+    sent = finals.join(good, "response_id", "left_semi").join(extract_requests, "request_id").select("response_id", "extract_id")
+    observed = unnest_pages(with_root(pages.join(sent, "response_id", "left_semi"))).join(sent, "response_id").select(
+        "extract_id", "dataset_id", F.col("wire_tab").alias("tab_code"), F.col("wire_area").alias("area_code"),
+        F.col("wire_cat01").alias("category_code"), F.col("wire_time").alias("time_code"),
+        F.col("wire_value").alias("value_raw"), F.col("wire_unit").alias("unit"), F.lit(1).alias("d"), F.lit(0).alias("l"))
+    landed = extract_rows.select(*key, "value_raw", "unit", F.lit(0).alias("d"), F.lit(1).alias("l"))
+    texts = observed.unionByName(landed).groupBy(*key, "value_raw", "unit").agg(F.sum("d").alias("d"), F.sum("l").alias("l"))
+    cells = texts.groupBy(*key).agg(F.sum("d").alias("delivered"), F.sum("l").alias("landed"), F.max(F.col("d") != F.col("l")).alias("differs"))
+    kind = F.when(F.col("landed") == 0, "lost").when(F.col("delivered") == 0, "added").otherwise("changed")
+    return cells.where("differs").select(*key, kind.alias("kind"), "delivered", "landed")

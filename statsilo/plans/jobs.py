@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsilo.operators import anomalies, batches, catalog, chains, checks, conform, marts, responses, scope, sketches
-from statsilo.plans import layers, refresh
+from statsilo.plans import archive, layers, refresh
 from statsilo.plans.index_table import IndexTable
 from statsilo.plans.store import StoredTable
 from statsilo.session import new_work_dir
 from statsilo.sources.tables import read_table, table_path
-from statsilo.spec import CONFORMED_COLUMNS, KEY, STORED_COLUMNS, TEST_TAB
+from statsilo.spec import CONFORMED_COLUMNS, KEY, STORED_CELLS, STORED_COLUMNS, TEST_TAB
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,6 +82,11 @@ def conform_observations(spark, folder):
     return conform.conform_observations(responses.observation_unnest(_t(spark, folder, "api_responses")))
 
 
+def extract_landing_audit(spark, folder):
+    """Cells that landed otherwise than their extract's saved responses delivered them."""
+    return responses.extract_landing_audit(*(_t(spark, folder, t) for t in ("api_responses", "extract_requests", "extract_rows")))
+
+
 def cursor_page_chain(spark, folder):
     """How far each extract's cursor chain got: ok pages, observations, completeness."""
     return chains.cursor_page_chain(_t(spark, folder, "api_responses"))
@@ -454,6 +459,20 @@ def index_mart_incremental(spark, folder):
     return index.read()
 
 
+def mart_release(spark, folder):
+    """The monthly index released twice under one name: first as it is, then with each figure's number of revisions."""
+    index = marts.monthly_index(batch_replay_last_wins(spark, folder), _t(spark, folder, "scope_codes"))
+    first = layers.publish_table(spark, index, layers.INDEX_RELEASE)
+    return layers.publish_table(spark, marts.with_revisions(first, value_revisions(spark, folder)), layers.INDEX_RELEASE)
+
+
+def index_base_link(spark, folder):
+    """Each series' figures on successive base years joined into one on the newest base, published as a table."""
+    linked, left_out = marts.linked_index(_t(spark, folder, "index_history"))
+    left_out.write.mode("errorifexists").parquet(f"{new_work_dir(spark, 'index_base_link')}/left_out")
+    return layers.publish_table(spark, linked, layers.LINKED_INDEX_TABLE)
+
+
 def regional_inflation_mart(spark, folder):
     """National price rise and the fastest and slowest cities, per category and month, published as a table."""
     index = marts.monthly_index(batch_replay_last_wins(spark, folder), _t(spark, folder, "scope_codes"))
@@ -477,6 +496,14 @@ def refresh_run_report(spark, folder):
     return refresh.extract_batch(_t(spark, folder, "api_responses"), _t(spark, folder, "scope_codes")).report
 
 
+def archive_rebuild(spark, folder):
+    """The stored table rebuilt from nothing by replaying every saved extract; skipped ones are in the run's record."""
+    work = new_work_dir(spark, "archive_rebuild")
+    table = StoredTable.create(spark, f"{work}/stored", spark.createDataFrame([], STORED_CELLS))
+    archive.replay_archive(spark, _t(spark, folder, "api_responses"), _t(spark, folder, "scope_codes"), table, f"{work}/extracts")
+    return table.read()
+
+
 def monthly_refresh(spark, folder):
     """One refresh of every dataset from the saved responses, at the latest receipt time."""
     api = _t(spark, folder, "api_responses")

@@ -25,6 +25,8 @@ STAGING_VIEW = "staging.stg_observations"
 CATEGORY_VIEW = "intermediate.index_by_category"
 INDEX_TABLE = "marts.monthly_index"
 INDEX_BY_MONTH_TABLE = "marts.monthly_index_by_month"
+INDEX_RELEASE = "marts.index_release"
+LINKED_INDEX_TABLE = "marts.linked_index"
 INFLATION_TABLE = "marts.regional_inflation"
 # The ten main categories of the index.
 CATEGORIES = ("0003", "0041", "0052", "0063", "0079", "0101", "0114", "0120", "0127", "0149")

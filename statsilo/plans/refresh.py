@@ -64,7 +64,8 @@ def latest_extracts(responses: DataFrame) -> DataFrame:
     return requests.join(newest, "dataset_id").where(later | (F.col("request_id") == F.col("meta.request_id"))).drop("meta")
 
 
-def extract_batch(responses: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS, settings: DataFrame | None = None) -> ExtractBatch:
+def extract_batch(responses: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS, settings: DataFrame | None = None,
+                  extracts: DataFrame | None = None) -> ExtractBatch:
     """Build the load batch of every refreshable dataset's latest extract.
 
     The report has one row per dataset: whether it is refreshed, else the
@@ -73,9 +74,10 @@ def extract_batch(responses: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS
 
     ``settings`` has one row per dataset: ``dataset_id``, ``window_months`` (in
     place of ``n``) and ``min_rows``, the fewest keys with which it is loaded. A
-    dataset without settings is skipped.
+    dataset without settings is skipped. ``extracts`` names the requests to load
+    (as ``latest_extracts`` does) in place of each dataset's latest ones.
     """
-    extract = cut_lineage(latest_extracts(responses))
+    extract = cut_lineage(latest_extracts(responses) if extracts is None else extracts)
     first, last = extract.agg(F.min("response_id"), F.max("response_id")).first()
     # The range of ids reaches the scan, which then skips the files of older extracts.
     recent = responses.where(F.col("response_id").between(F.lit(first), F.lit(last)))
@@ -91,7 +93,8 @@ def extract_batch(responses: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS
     catalog = unnest_catalog(finals(complete, META_ENDPOINT))
     if settings is None:
         months = cut_lineage(latest_months(catalog, n))
-        warn_short_windows(months, n)
+        if extracts is None:
+            warn_short_windows(months, n)
     else:
         longest = settings.agg(F.max("window_months")).first()[0] or 0
         own = settings.select("dataset_id", "window_months")

@@ -14,8 +14,6 @@ VALUE_TYPE = T.DecimalType(18, 6)
 
 # The key of a stored cell; one row per key in the stored table.
 KEY = ["dataset_id", "tab_code", "area_code", "category_code", "time_code"]
-# The key without the dataset, as carried by a single extract.
-CELL_KEY = KEY[1:]
 
 # Sentinel tab marking test rows, left out by the row-count gate only.
 TEST_TAB = "TEST"
@@ -66,12 +64,24 @@ STORED_CELLS = _schema(
 )
 SCOPE_CODES = _schema(("dim_id", S), ("code", S), ("label", S))
 
+INDEX_HISTORY = _schema(
+    ("dataset_id", S), ("base_year", S), ("area_code", S), ("category_code", S), ("time_code", S), ("value", VALUE_TYPE),
+)
+EXTRACT_REQUESTS = _schema(("extract_id", L), ("request_id", S))
+EXTRACT_ROWS = _schema(
+    ("extract_id", L), ("dataset_id", S), ("tab_code", S), ("area_code", S), ("category_code", S), ("time_code", S),
+    ("value_raw", S), ("unit", S),
+)
+
 TABLE_SCHEMAS = {
     "api_responses": API_RESPONSES,
     "dim_members": DIM_MEMBERS,
     "load_batches": LOAD_BATCHES,
     "stored_cells": STORED_CELLS,
     "scope_codes": SCOPE_CODES,
+    "index_history": INDEX_HISTORY,
+    "extract_requests": EXTRACT_REQUESTS,
+    "extract_rows": EXTRACT_ROWS,
 }
 
 # Column order of the stored table and of a conformed load batch.

@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["api_responses", "dim_members", "load_batches", "stored_cells", "scope_codes"]
+TABLES = ["api_responses", "dim_members", "load_batches", "stored_cells", "scope_codes",
+          "index_history", "extract_requests", "extract_rows"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
 from statsilo.operators.catalog import catalog_refresh
-from statsilo.plans import jobs, layers, refresh
+from statsilo.plans import archive, jobs, layers, refresh
 from statsilo.plans.store import StoredTable
 from statsilo.session import FileSystem
 from statsilo.sources import read_table
-from statsilo.spec import API_RESPONSES, DIM_MEMBERS, SCOPE_CODES
+from statsilo.spec import API_RESPONSES, DIM_MEMBERS, SCOPE_CODES, STORED_CELLS
 
 T = dt.datetime(2026, 12, 31, 12, 0, 0)
 
@@ -202,3 +202,22 @@ def test_a_release_shows_its_columns_and_earlier_ones_stay(spark, fresh_dir):
     assert spark.table(name).count() == 4
     layers.show_release(spark, name, old)
     assert spark.table(name).columns == ["id"] and layers.shown_release(spark, name) == old
+
+
+def test_replaying_the_archive_in_two_runs_gives_the_same_table(spark, answers, fresh_dir):
+    api, scope = answers
+
+    def rebuilt(name, *stops):
+        table = StoredTable.create(spark, f"{fresh_dir}/{name}", spark.createDataFrame([], STORED_CELLS))
+        reports = [archive.replay_archive(spark, api, scope, table, f"{fresh_dir}/{name}-record", before=b) for b in (*stops, None)]
+        return spark_rows(table.read())[1], reports
+
+    whole, (report,) = rebuilt("whole")
+    assert {(r["extract_id"], r["dataset_id"], r["reason"]) for r in report.collect()} == {
+        ("r1", "good", None), ("r3", "good", None), ("r5", "yearly", refresh.NO_MONTHS), ("r6", "broken", refresh.FAILED_REQUEST),
+        ("r8", "torn", refresh.CONFLICTING_KEY)}
+    assert {(r[4], r[6]) for r in whole} == {("2025000101", "2"), ("2025000202", "***")}
+    halves, (first, second) = rebuilt("halves", T + dt.timedelta(minutes=3))
+    assert halves == whole
+    assert [r["extract_id"] for r in first.collect()] == ["r1"] and second.count() == 4
+    assert rebuilt("again", None)[1][1].count() == 0
