@@ -11,6 +11,7 @@ need.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 
@@ -34,7 +35,11 @@ SURE_LETTERS = 30
 UNKNOWN = "und"
 # Words whose n-grams are looked up at the same time (about 1 kB each).
 COSTED = 30_000
-LETTERS = re.compile(r"[^\W\d_]+")
+# Fractions, superscripts, Roman numeral signs and the like count as word characters but aren't letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{re.escape(NUMERALS)}]+")
+# Parts in which a language's documents are ranked before the first of all parts are.
+RANK_PARTS = 32
 
 
 def letter_runs(word: str) -> str:
@@ -157,8 +162,10 @@ def learn_languages(docs: DataFrame, train_docs: int = TRAIN_DOCS, max_chars: in
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.length("text") > 0))
     start = F.greatest(F.lit(0), ((F.length("text") - max_chars) / 2).cast("int")) + 1
     excerpt = F.col("text").substr(start, F.lit(max_chars)).alias("text")
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= train_docs)
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    part = known.select("doc_id", "lang", F.pmod("doc_id", F.lit(RANK_PARTS)).alias("part"))
+    first = part.withColumn("nth", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("nth") <= train_docs)
+    chosen = first.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("nth") <= train_docs).drop("part")
     rows = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "nth", excerpt).toArrow().to_pylist()
     rows.sort(key=lambda r: (r["lang"], r["nth"], r["text"]))
     texts: dict[str, list[str]] = {}

@@ -224,8 +224,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows without ``doc_id`` stay unless an identified document stands for them;
-    rows that repeat the kept ``doc_id`` all stay.
+    Rows without ``doc_id`` all stay, since no group can name them, and so do
+    rows that repeat the kept ``doc_id``.
     """
     groups = near_duplicate_groups(docs, shingle_words, radius)
     gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()

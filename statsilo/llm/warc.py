@@ -169,6 +169,18 @@ class Record:
             pass
         return self.data[self.block : wanted]
 
+    def http_head(self) -> bytes | None:
+        """The HTTP headers at the start of the block, however long; None if no blank line ends them."""
+        size = HEAD_BYTES
+        while True:
+            seen = self.content(size)
+            head, ended, _ = seen.partition(b"\r\n\r\n")
+            if ended:
+                return head
+            if len(seen) < size:
+                return None
+            size *= 4
+
     def leave(self) -> None:
         """Put the stream at the next record."""
         while self.end is None and self._more(1 << 20):
@@ -222,11 +234,11 @@ class WarcReader(DataSourceReader):
                 row["payload_digest"] = row["payload_digest"].rpartition(":")[2] if row["payload_digest"] else None
                 if not self._passes(row):
                     continue
-                http, is_http, _ = record.content(HEAD_BYTES).partition(b"\r\n\r\n") if "http" in record.headers.get("content-type", "") else (b"", b"", b"")
-                start = len(http) + 4 if is_http else 0
+                http = record.http_head() if "http" in record.headers.get("content-type", "") else None
+                start = 0 if http is None else len(http) + 4
                 row["payload_bytes"] = record.length - start
                 if row["record_type"] == "revisit":
-                    row["payload_bytes"] = int(header_fields(http).get("content-length", 0))
+                    row["payload_bytes"] = int(header_fields(http or b"").get("content-length", 0))
                 if "payload" in schema.names:
                     row["payload"] = record.content()[start:]
                     size += len(row["payload"])

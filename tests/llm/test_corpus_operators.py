@@ -323,3 +323,24 @@ def test_empty_tables_give_empty_results(spark, docs):
                 sentence_pieces.encode_texts(none, PIECE_FILE), line_quality.judge_quality(none, model),
                 language_id.identify_language(none, language_id.learn_languages(none))):
         assert out.count() == 0
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_http_headers_of_any_length_are_no_payload(spark, fresh_dir, packed):
+    """A made-up record as other crawlers write it, behind 10 kB of HTTP headers; the next one has none at all."""
+    http = b"HTTP/1.1 200 OK\r\nSet-Cookie: " + b"c" * 10_000 + b"\r\n\r\n"
+    bodies = [(b"application/http; msgtype=response", http + b"twelve bytes"), (b"application/http", b"no blank line " * 300)]
+    with open(f"{fresh_dir}/a.warc.gz" if packed else f"{fresh_dir}/a.warc", "wb") as out:
+        for kind, body in bodies:
+            head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\nContent-Type: " + kind
+            record = head + b"\r\nContent-Length: " + str(len(body)).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+            out.write(warc.gzip_member(record) if packed else record)
+    found = [(r["payload_bytes"], bytes(r["payload"])) for r in warc.read_warc(spark, fresh_dir, payload=True).collect()]
+    assert found == [(12, b"twelve bytes"), (4200, b"no blank line " * 300)]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    models = language_id.LetterModels.learn({"xx": ["some words"], "yy": ["autres mots"]})
+    rows = spark.createDataFrame([("½ ²",), ("Ⅷ 12 _ ①",), ("",), (None,), ("½a",), ("一",)], "text string")
+    found = [r["lang_pred"] for r in language_id.identify_language(rows, models).collect()]
+    assert found[:4] == ["und"] * 4 and "und" not in found[4:]
