@@ -1,6 +1,6 @@
 """Column-level functions: number parsing, time codes and response envelopes."""
 
-from statsilo.functions.numbers import is_unparsable, parse_value, trimmed
+from statsilo.functions.numbers import parse_value, trimmed
 from statsilo.functions.timecodes import (
     is_monthly,
     monthly_code,
@@ -10,7 +10,6 @@ from statsilo.functions.timecodes import (
 
 __all__ = [
     "is_monthly",
-    "is_unparsable",
     "monthly_code",
     "parse_value",
     "period_from_code",

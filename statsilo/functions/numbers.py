@@ -31,8 +31,3 @@ def parse_value(text: Column, value_type=VALUE_TYPE) -> Column:
     """
     t = trimmed(text)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(value_type))
-
-
-def is_unparsable(text: Column) -> Column:
-    """True where the cell text does not parse to a number (NULL text included)."""
-    return parse_value(text).isNull()

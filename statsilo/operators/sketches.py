@@ -54,13 +54,16 @@ def approx_top_areas(batches: DataFrame, share: float = 0.05) -> DataFrame:
 def stratified_cell_sample(batches: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A Bernoulli sample of about ``fraction`` of rows, with at least one row per area.
 
-    Every row's draw is a hash of the seed and the row, so a seed gives the same
-    sample however the table is split into files; equal rows are drawn
-    together. Rows below ``fraction`` are taken. An area whose draw took nothing contributes the row
+    Every row's draw is a hash of the seed, the row and its number among equal
+    rows, so a seed gives the same sample however the table is split into files,
+    and repeated rows are drawn independently. Rows below ``fraction`` are taken. An area whose draw took nothing contributes the row
     with its smallest draw, found by a map-side ``min_by`` aggregate.
     """
-    content = F.to_json(F.struct(*batches.columns))
-    drawn = batches.withColumn("_u", F.xxhash64(F.lit(seed), content) / F.lit(2.0**64) + F.lit(0.5))
+    # xxhash64 skips NULLs, so their places are hashed too.
+    missing = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in batches.columns])
+    copies = batches.groupBy(*batches.columns).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_n"))).drop("_n")
+    drawn = numbered.withColumn("_u", F.xxhash64(F.lit(seed), "_copy", missing, *batches.columns) / F.lit(2.0**64) + F.lit(0.5)).drop("_copy")
     taken = drawn.where(F.col("_u") < fraction)
     covered = taken.select("area_code").where(F.col("area_code").isNotNull()).distinct()
     fill = (

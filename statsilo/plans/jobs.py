@@ -455,7 +455,8 @@ def index_mart_incremental(spark, folder):
     batch = batches.clean_batches(rows.where(F.col("batch_id") == newest["batch_id"]))
     batch = batch.withColumn("value", conform.parse_value_column()).select(*KEY, "value", "value_raw", "unit")
     table.upsert(batch, newest["load_time"])
-    index.update(batch, table.read(), scope_codes)
+    rewritten = index.update(batch, table.read(), scope_codes)
+    spark.createDataFrame([(m,) for m in rewritten], "time_code string").write.parquet(f"{work}/rewritten_months")
     return index.read()
 
 

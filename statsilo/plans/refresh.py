@@ -32,9 +32,8 @@ from statsilo.session import cut_lineage
 from statsilo.spec import DATA_ENDPOINT, KEY, META_ENDPOINT, MIN_ROWS, WINDOW_MONTHS
 
 LOG = logging.getLogger("statsilo.refresh")
-# Scope dimensions sent with data requests, and the most codes sent in total.
+# Scope dimensions sent with data requests.
 SCOPE_DIMS = ("tab", "cat01", "area")
-MAX_SCOPE_CODES = 10_000
 
 # Why a dataset isn't refreshed.
 NO_METADATA, FAILED_REQUEST, NO_MONTHS, CONFLICTING_KEY = "no_metadata", "failed_request", "no_months", "conflicting_key"
@@ -209,12 +208,8 @@ def refresh_from_service(spark: SparkSession, datasets: list[str], scope: DataFr
     """
     from statsilo.sources.paged_source import SCHEMA, fetch_extract
 
-    rows = scope.where(F.col("dim_id").isin(list(SCOPE_DIMS))).select("dim_id", "code").distinct() \
-        .limit(MAX_SCOPE_CODES + 1).collect()
-    if len(rows) > MAX_SCOPE_CODES:
-        raise ValueError("scope lists too many codes to send with requests")
     codes: dict[str, list[str]] = {}
-    for r in rows:
+    for r in scope.where(F.col("dim_id").isin(list(SCOPE_DIMS))).select("dim_id", "code").distinct().toLocalIterator():
         codes.setdefault(r["dim_id"], []).append(r["code"])
     responses = fetch_extract(spark, datasets, {d: sorted(c) for d, c in codes.items()}, n=n,
                               months_per_partition=months_per_partition, **service_options)

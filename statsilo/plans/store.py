@@ -66,10 +66,12 @@ def _write_months(rows: DataFrame, path: str) -> None:
 
     Adaptive execution deals them out by month and splits a large month over
     several tasks by its real size. An empty month code would share its folder
-    with NULL, so it fails before anything becomes visible.
+    with NULL, so it fails before anything becomes visible. Within a month rows are
+    sorted by area and category, so that a lookup skips most row groups of a large file.
     """
     month = F.when(F.col("time_code") == "", F.raise_error(F.lit("a time code is empty")).cast("string")).otherwise(F.col("time_code"))
     out = rows.select(*STORED_COLUMNS).withColumn("time_code", month).hint("rebalance", "time_code")
+    out = out.sortWithinPartitions("time_code", "area_code", "category_code")
     out.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("time_code").parquet(path)
 
 

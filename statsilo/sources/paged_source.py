@@ -26,6 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import importlib
+import itertools
 import uuid
 import http.client
 import json
@@ -37,6 +38,7 @@ import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from statsilo.functions.envelope import OK_STATUSES, RETRY_STATUSES
 from statsilo.spec import DATA_ENDPOINT, MAX_ATTEMPTS, META_ENDPOINT
 
 SCHEMA = (
@@ -45,6 +47,8 @@ SCHEMA = (
     "slice_id string"  # one per month slice of a read; NULL where a dataset is read as a whole
 )
 # Request parameters carrying the scope, as the service names them.
+# Codes of one dimension that a data request names; a longer list is split over several requests.
+CODES_PER_REQUEST = 100
 SCOPE_PARAMS = {"tab": "cdTab", "cat01": "cdCat01", "area": "cdArea"}
 USER_AGENT = "statsilo-paged-reader/0.1"
 _APP_ID = re.compile(r"appId=[^&\s\"'<>]*")
@@ -72,9 +76,9 @@ def classify(http_status: int | None, body: str | None) -> str:
         status = int(status)
     except (TypeError, ValueError):
         return "fatal"
-    if status in (0, 1, 2):
+    if status in OK_STATUSES:
         return "ok"
-    if status in (200, 201, 202, 203, 299):
+    if status in RETRY_STATUSES:
         return "retryable"
     return "fatal"
 
@@ -150,10 +154,11 @@ def _load_transport(options: dict):
 
 
 class DatasetPartition(InputPartition):
-    """One dataset, or one slice of a dataset's months (``months`` set)."""
+    """One dataset, or one slice of its months (``months`` set), with the scope codes that its data requests name."""
 
-    def __init__(self, index: int, dataset_id: str, months: list[str] | None = None):
+    def __init__(self, index: int, dataset_id: str, months: list[str] | None = None, scope: dict[str, str] | None = None, metadata: bool = True):
         super().__init__(dataset_id)
+        self.scope, self.metadata = scope or {}, metadata
         self.index = index
         self.dataset_id = dataset_id
         self.months = months
@@ -166,16 +171,28 @@ class StatsServiceReader(DataSourceReader):
 
     def partitions(self):
         months = json.loads(self.options["months"]) if self.options.get("months") else None
+        scopes = self._scopes()
         if months is None:
-            return [DatasetPartition(i, d) for i, d in enumerate(self.datasets)]
+            return [DatasetPartition(i * len(scopes) + k, d, None, s, metadata=k == 0)
+                    for i, d in enumerate(self.datasets) for k, s in enumerate(scopes)]
         size = max(1, int(self.options.get("months_per_partition", "12")))
         parts = []
         for d in self.datasets:
             codes = sorted(months.get(d, []))
             for start in range(0, len(codes), size):
-                parts.append(DatasetPartition(len(parts), d, codes[start:start + size]))
+                for scope in scopes:
+                    parts.append(DatasetPartition(len(parts), d, codes[start:start + size], scope))
         return parts
 
+    def _scopes(self) -> list[dict[str, str]]:
+        """The scope's codes as request parameters, at most ``codes_per_request`` of a dimension in one of them."""
+        most = int(self.options.get("codes_per_request", CODES_PER_REQUEST))
+        lists = []
+        for dim, param in SCOPE_PARAMS.items():
+            codes = [c for c in self.options.get(dim, "").split(",") if c]
+            lists.append([{param: ",".join(codes[i:i + most])} for i in range(0, len(codes), most)] or [{}])
+        return [{k: v for part in parts for k, v in part.items()} for parts in itertools.product(*lists)]
+
     def read(self, partition: DatasetPartition):
         if not isinstance(partition, DatasetPartition):
             # No datasets were planned: Spark still asks once, with no partition.
@@ -183,10 +200,10 @@ class StatsServiceReader(DataSourceReader):
         opts = self.options
         transport = _load_transport(opts)
         backoff = float(opts.get("backoff_scale", "1"))
-        scope = {param: opts[dim] for dim, param in SCOPE_PARAMS.items() if opts.get(dim)}
+        scope = dict(partition.scope)
         counter = [0]
         read_id = opts.get("read_id", "read")
-        slice_id = None if partition.months is None else f"{read_id}-{partition.dataset_id}-{partition.index}"
+        slice_id = None if partition.months is None and partition.metadata else f"{read_id}-{partition.dataset_id}-{partition.index}"
 
         def request(endpoint: str, params: dict, start: int | None):
             """All attempts of one request; returns (rows, final body or None)."""
@@ -198,12 +215,12 @@ class StatsServiceReader(DataSourceReader):
             return rows, body_ok
 
         base = {"statsDataId": partition.dataset_id}
-        if partition.months is None:
+        if partition.months is None and partition.metadata:
             rows, meta = request(META_ENDPOINT, base, None)
             yield from rows
             if meta is None or opts.get("metadata_only") == "true":
                 return
-        else:
+        elif partition.months is not None:
             scope["cdTime"] = ",".join(partition.months)
         start = None
         while True:

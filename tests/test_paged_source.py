@@ -174,3 +174,17 @@ def test_a_live_refresh_saves_responses_and_loads_them(spark, fresh_dir):
     rows = sorted((r["area_code"], r["time_code"], r["value_raw"]) for r in result.table.collect())
     assert len(rows) == 6 and rows[0] == ("00000", "2025000101", "100.0")
     assert spark.read.parquet(f"{fresh_dir}/saved").where("endpoint = 'getStatsData'").count() == 2
+
+
+def test_a_long_scope_is_split_over_several_requests(spark):
+    from statsilo.sources import paged_source
+
+    areas = [f"{i:05d}" for i in range(10_050)]
+    options = {"datasets": "D", "months": json.dumps({"D": ["2025000101"]}), "area": ",".join(areas), "cat01": "0001,0002", "codes_per_request": "100"}
+    named = [p.scope for p in paged_source.StatsServiceReader(options).partitions()]
+    assert [a for s in named for a in s["cdArea"].split(",")] == areas
+    assert max(len(s["cdArea"].split(",")) for s in named) == 100 and {s["cdCat01"] for s in named} == {"0001,0002"}
+    rows = paged_source.read_service(spark, ["D"], {"area": ["a1", "a2", "a3"], "tab": ["1"]}, months={"D": ["2025000101"]},
+                                     transport=f"{__name__}:scoped_transport", backoff_scale=0, codes_per_request=2)
+    found = rows.select(F.regexp_extract_all("body", F.lit('"@area": "(a.)"'), 1).alias("areas")).collect()
+    assert sorted(r["areas"] for r in found) == [["a1", "a2"], ["a3"]]

@@ -47,3 +47,9 @@ def test_stratified_sample_bounds(spark, medium):
     for area, n in totals.items():
         mean, sd = 0.01 * n, math.sqrt(n * 0.01 * 0.99)
         assert sizes[area] <= mean + 3.3 * sd + 1
+
+
+def test_repeated_rows_are_drawn_independently(spark):
+    rows = spark.range(20_000).select(F.lit("same").alias("area_code"), F.lit(None).cast("string").alias("unit"))
+    taken = sketches.stratified_cell_sample(rows, 0.1, seed=3).count()
+    assert abs(taken - 2000) < 3.3 * math.sqrt(20_000 * 0.1 * 0.9)
