@@ -183,7 +183,7 @@ class StoredTable:
                     wanted |= F.col("time_code").isNull()
                 rows = self.read().where(wanted).groupBy(F.col("time_code").alias("month")).agg(
                     F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("tab_code") != TEST_TAB).alias("n_data"), *counts)
-                known |= {self._folder(r["month"]): {c: r[c] for c in r.asDict() if c != "month"} for r in rows.toLocalIterator()}
+                known |= {self.month_folder(r["month"]): {c: r[c] for c in r.asDict() if c != "month"} for r in rows.toLocalIterator()}
             totals = {f: known[f] for f in sorted(folders & known.keys())}
             self.fs.write_text(f"{self.path}/{TOTALS}", json.dumps({"turn": turn, "months": totals}))
         return totals
@@ -195,7 +195,7 @@ class StoredTable:
         counts = rows.groupBy("time_code").agg(F.count(F.lit(1)).alias("n"))
         return {r["time_code"]: r["n"] for r in counts.toLocalIterator()}
 
-    def _folder(self, month: str) -> str:
+    def month_folder(self, month: str) -> str:
         """The folder name Spark gives a month; characters such as ``/`` and ``:`` are escaped in it."""
         utils = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
         return utils.getPartitionPathString("time_code", month)
@@ -228,7 +228,7 @@ class StoredTable:
         pending = f"{self.path}/{PENDING}/{load_id}"
         _write_months(rows, f"{pending}/data")
         staged = sorted(d for d in self.fs.list_dirs(f"{pending}/data") if d.startswith("time_code="))
-        manifest = {"folders": sorted(map(self._folder, months)), "with_rows": staged}
+        manifest = {"folders": sorted(map(self.month_folder, months)), "with_rows": staged}
         if not set(staged) <= set(manifest["folders"]):
             raise ValueError("a load wrote months outside those it replaces")
         self.fs.write_text(f"{pending}/_MANIFEST", json.dumps(manifest))

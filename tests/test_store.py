@@ -210,7 +210,7 @@ def test_month_totals_read_only_what_changed(spark, fresh_dir, monkeypatch):
 
     def plain():
         rows = table.read().collect()
-        return {table._folder(m): (sum(r["time_code"] == m for r in rows), sum(r["time_code"] == m and r["tab_code"] not in (None, "TEST") for r in rows),
+        return {table.month_folder(m): (sum(r["time_code"] == m for r in rows), sum(r["time_code"] == m and r["tab_code"] not in (None, "TEST") for r in rows),
                                    sum(r["time_code"] == m and r["tab_code"] is None for r in rows)) for m in {r["time_code"] for r in rows}}
 
     def kept():
