@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsilo.operators import anomalies, batches, catalog, chains, checks, conform, marts, responses, scope, sketches
-from statsilo.plans import archive, layers, refresh
+from statsilo.plans import archive, layers, refresh, upkeep
 from statsilo.plans.index_table import IndexTable
 from statsilo.plans.store import StoredTable
 from statsilo.session import new_work_dir
@@ -497,6 +497,24 @@ def refresh_run_report(spark, folder):
     return refresh.extract_batch(_t(spark, folder, "api_responses"), _t(spark, folder, "scope_codes")).report
 
 
+def window_retention(spark, folder):
+    """The stored table after all batches, kept at each dataset's 60 newest months; other rows move to an archive table."""
+    work = new_work_dir(spark, "window_retention")
+    table = StoredTable.create(spark, f"{work}/stored", batch_replay_last_wins(spark, folder))
+    older = StoredTable.create(spark, f"{work}/archive", spark.createDataFrame([], STORED_CELLS))
+    upkeep.window_retention(table, older, _t(spark, folder, "dim_members")).write.parquet(f"{work}/moved")
+    return table.read()
+
+
+def load_rollback(spark, folder, since="2026-01-01", before="2026-07-01"):
+    """The stored table after all batches, with those that began in a faulty period taken back."""
+    work = new_work_dir(spark, "load_rollback")
+    table = StoredTable.create(spark, f"{work}/stored", batch_replay_last_wins(spark, folder))
+    report = upkeep.load_rollback(table, _t(spark, folder, "load_batches"), _t(spark, folder, "stored_cells"), since, before, f"{work}/taken_back")
+    report.write.parquet(f"{work}/report")
+    return table.read()
+
+
 def archive_rebuild(spark, folder):
     """The stored table rebuilt from nothing by replaying every saved extract; skipped ones are in the run's record."""
     work = new_work_dir(spark, "archive_rebuild")
