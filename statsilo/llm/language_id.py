@@ -44,7 +44,8 @@ RANK_PARTS = 32
 
 def letter_runs(word: str) -> str:
     """The letters of a word in lower case; other characters separate runs, joined by one blank."""
-    return " ".join(LETTERS.findall(word.lower()))
+    lower = word.lower()
+    return lower if lower.isalpha() else " ".join(LETTERS.findall(lower))
 
 
 def chained(codes: np.ndarray, at: np.ndarray, first: int, last: int, seed: int) -> np.ndarray:
