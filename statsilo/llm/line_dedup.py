@@ -5,14 +5,16 @@ space and with A-Z in lower case. Keys live in a store of *levelled sorted
 runs*: every batch of documents adds one run, sorted by key, with the number
 of documents and the largest document id per key. When a level holds
 ``fanout`` runs they are merged into one run of the next level, so a store of
-``n`` batches has about ``fanout * log(n)`` runs. A batch is cleaned by a merge
-anti-join with the runs: a line survives unless its key is frequent and
-belongs to a larger document id.
+``n`` batches has about ``fanout * log(n)`` runs. Batches arrive with the
+largest document ids first. Each is cleaned on arrival by a merge anti-join with
+the runs, which drops the lines that enough larger documents hold, and then adds
+its own run. A last anti-join settles the lines that became frequent later.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -108,10 +110,20 @@ class LineRuns:
         return lines.join(runs, owned_elsewhere, "left_anti")
 
 
+def batches_from_the_top(lines: DataFrame, batches: int) -> list[DataFrame]:
+    """``lines`` in parts of about equal size, each with smaller values of ``doc_id`` than the one before."""
+    shares = [i / batches for i in range(batches - 1, 0, -1)]
+    cuts = lines.agg(F.percentile_approx("doc_id", shares).alias("cuts")).first()["cuts"] if shares else None
+    cuts = sorted(set(cuts or ()), reverse=True)
+    doc_id = F.col("doc_id")
+    return [lines.where((doc_id > low if low is not None else F.lit(True)) & (doc_id <= high if high is not None else F.lit(True)))
+            for high, low in zip([None, *cuts], [*cuts, None], strict=True)]
+
+
 def drop_shared_lines(docs: DataFrame, batches: int = 4, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with shared lines removed from ``text``, plus ``n_lines`` and ``n_dropped``.
 
-    The documents enter the store in ``batches`` parts. A line found in
+    The documents enter the store in ``batches`` parts, by ``doc_id`` from the largest down. A line found in
     ``min_docs`` documents or more stays only in the one with the largest
     ``doc_id``, there with all its repetitions. A missing text counts as one
     empty line and becomes an empty text; rows that repeat a ``doc_id`` are one
@@ -119,11 +131,14 @@ def drop_shared_lines(docs: DataFrame, batches: int = 4, min_docs: int = MIN_DOC
     empty table. Columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
     spark = docs.sparkSession
-    lines = saved(document_lines(docs, min_chars).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(batches))), "lines")
-    store = LineRuns(spark, new_work_dir(spark, "line-runs"))
-    for part in range(batches):
-        store.add(lines.where(F.col("part") == part))
-    alive = store.surviving(lines, min_docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias("_alive"))
+    lines = saved(document_lines(docs, min_chars), "lines")
+    store, left = LineRuns(spark, new_work_dir(spark, "line-runs")), []
+    for batch in batches_from_the_top(lines, batches):
+        # The runs hold larger documents only, so with this one a line found in one fewer is shared.
+        left.append(saved(store.surviving(batch, min_docs - 1), "arrived") if left else batch)
+        store.add(batch)
+    alive = store.surviving(reduce(DataFrame.union, left), min_docs)
+    alive = alive.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias("_alive"))
 
     def rebuilt(ids, texts, alive_keys):
         out, n_lines, n_dropped = [], [], []
