@@ -7,12 +7,13 @@ since then, the piece before it and the tokens gained since. States and
 transitions are compiled when a word first needs them. White space resets the
 transducer, so the state map of a whole word is constant; maps of consecutive
 words compose by adding counts, and one prefix sum over a batch of texts gives
-the counts of all its texts.
+the counts of all its texts. Words of any script are read as bytes.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -101,13 +102,20 @@ class WordCounts(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self.transducer, self.whole = CountingTransducer(path), Tokenizer.from_file(path)
+        self.transducer, self.file = CountingTransducer(path), Tokenizer.from_file(path)
+        special = sorted((t.content for t in self.file.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+
+    def cut(self, stretch: str) -> list[str]:
+        """The words of any text, in the letters of the vocabulary, by the file's own normalisation and pattern."""
+        return [w for w, _ in self.file.pre_tokenizer.pre_tokenize_str(self.file.normalizer.normalize_str(stretch))]
 
     def __missing__(self, piece: str) -> int:
         if len(self) >= MAX_WORDS:
             self.clear()
         if piece[0] == " ":
-            n = len(self.whole.encode(piece[1:], add_special_tokens=False).ids)
+            parts = self.special.split(piece[1:])  # a special token spelled out in a text is one token
+            n = len(parts) - 1 + sum(self.transducer.count(w) for p in parts for w in self.cut(p))
         else:
             n = self.transducer.count(spelled(piece))
         self[piece] = n
