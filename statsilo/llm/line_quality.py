@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from statsilo.llm.common import add_columns
 
@@ -29,7 +32,11 @@ STEPS = 150
 # Lines per training sequence; longer documents give several.
 SEQUENCE = 50
 BOILERPLATE, CONTENT = 0, 1
-N_FEATURES = 9
+# Groups that words are dealt to by checksum; the model weighs each group.
+WORD_GROUPS = 32
+N_FEATURES = 11 + WORD_GROUPS
+# Labelled documents that hold a line before it counts as boilerplate wherever it stands.
+SHARED_DOCS = 3
 PUNCTUATION = re.compile(r"[^\w\s]")
 
 
@@ -53,18 +60,30 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def line_features(line: str) -> list[float]:
-    """What the model sees of a line with at least one word."""
+    """What the model sees of a line with at least one word, wherever it stands."""
     words, n = line.split(), len(line)
     signs = len(PUNCTUATION.findall(line))
     letters = sum(map(str.isalpha, line)) if not line.isascii() else len(re.findall("[A-Za-z]", line))
+    groups = [0.0] * WORD_GROUPS
+    for word in words:
+        groups[crc32(word.encode()) % WORD_GROUPS] += 1 / len(words)
     return [1.0, min(len(words), 40) / 40, signs / n, sum(map(line.count, "#*$%&|<>")) / n, letters / n,
-            float(line.isupper()), 1 - len(set(words)) / len(words), min(n / len(words), 20) / 20, float(line.rstrip()[-1:] in ".!?:;")]
+            float(line.isupper()), 1 - len(set(words)) / len(words), min(n / len(words), 20) / 20, float(line.rstrip()[-1:] in ".!?:;"), *groups]
+
+
+def text_lines(text: str | None) -> list[str]:
+    """The lines that have a word."""
+    return [x for x in (text or "").split("\n") if x.strip()]
 
 
 def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Features and lengths of the lines that have a word."""
-    lines = [x for x in (text or "").split("\n") if x.strip()]
-    return np.array([line_features(x) for x in lines], np.float32).reshape(-1, N_FEATURES), np.array([len(x) for x in lines], np.int64)
+    """Features and lengths of the lines that have a word; the last two features mark the first and the last line."""
+    lines = text_lines(text)
+    features = np.zeros((len(lines), N_FEATURES), np.float32)
+    if lines:
+        features[:, :-2] = [line_features(x) for x in lines]
+        features[0, -2] = features[-1, -1] = 1
+    return features, np.array([len(x) for x in lines], np.int64)
 
 
 @dataclass
@@ -92,19 +111,20 @@ class LineModel:
         return np.array(labels[::-1])
 
     @classmethod
-    def learn(cls, sequences: list[np.ndarray], labels: list[int], steps: int = STEPS) -> LineModel:
-        """Fit by gradient ascent on the likelihood of the labels; all lines of a sequence have its label."""
+    def learn(cls, sequences: list[np.ndarray], labels: list[Sequence[int]], steps: int = STEPS) -> LineModel:
+        """Fit by gradient ascent on the likelihood of the labels, one for each line."""
         emit, move = np.zeros((2, N_FEATURES)), np.zeros((2, 2))
         if not sequences:
             return cls(np.array([[0.0] * N_FEATURES, [1.0] + [0.0] * (N_FEATURES - 1)]), move)
         longest = max(map(len, sequences))
         x, real = np.zeros((len(sequences), longest, N_FEATURES)), np.zeros((len(sequences), longest))
-        for i, s in enumerate(sequences):
-            x[i, : len(s)], real[i, : len(s)] = s, 1
-        y = np.eye(2)[labels]
-        weight = (1 / np.bincount(labels, minlength=2).clip(1))[labels] / 2  # both labels count alike
-        given = np.einsum("s,sy,slf->yf", weight, y, x)
-        pairs = np.diag((weight * (real.sum(axis=1) - 1)) @ y)
+        y = np.zeros((len(sequences), longest, 2))
+        for i, (s, of) in enumerate(zip(sequences, labels, strict=True)):
+            x[i, : len(s)], real[i, : len(s)], y[i, : len(s)] = s, 1, np.eye(2)[of]
+        most = (2 * y[..., CONTENT].sum(axis=1) >= real.sum(axis=1)).astype(int)
+        weight = (1 / np.bincount(most, minlength=2).clip(1))[most] / 2  # sequences of mostly content and of mostly boilerplate count alike
+        given = np.einsum("s,sly,slf->yf", weight, y, x)
+        pairs = np.einsum("s,sli,slj->ij", weight, y[:, :-1], y[:, 1:])
         speed = [np.zeros_like(emit), np.zeros_like(move)]
         for _ in range(steps):
             score = x @ emit.T
@@ -130,19 +150,26 @@ class LineModel:
 def learn_line_model(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> LineModel:
     """A line model from at most ``train_docs`` labelled documents, those with the smallest hash of their ``doc_id``.
 
-    The lines of a document of quality 1 count as content, those of quality 0
-    as boilerplate. Without labels every line is content.
+    The lines of a document of quality 0 count as boilerplate. Those of quality
+    1 count as content, but for lines that ``SHARED_DOCS`` of the chosen
+    documents hold, such as licence notes. Without labels every line is content.
     """
     chosen = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_docs)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = add_columns(texts, ["text"], "features binary", lambda t: ([text_features(x)[0].tobytes() for x in t],), ["doc_id", "quality"])
+
+    def described(texts):
+        return [text_features(t)[0].tobytes() for t in texts], [[xxh3_64_intdigest(x.strip()) >> 1 for x in text_lines(t)] for t in texts]
+
+    rows = add_columns(texts, ["text"], "features binary, keys array<long>", described, ["doc_id", "quality"]).toArrow().to_pylist()
+    holders = Counter(key for _, key in {(r["doc_id"], key) for r in rows for key in r["keys"]})
     sequences, of = [], []
-    for row in sorted(rows.toArrow().to_pylist(), key=lambda r: (r["doc_id"], r["features"])):
+    for row in sorted(rows, key=lambda r: (r["doc_id"], r["features"])):
         lines = np.frombuffer(row["features"], np.float32).reshape(-1, N_FEATURES)
-        parts = [lines[i : i + SEQUENCE] for i in range(0, len(lines), SEQUENCE)]
-        sequences += parts
-        of += [int(row["quality"])] * len(parts)
+        kinds = [CONTENT if row["quality"] and holders[key] < SHARED_DOCS else BOILERPLATE for key in row["keys"]]
+        for i in range(0, len(lines), SEQUENCE):
+            sequences.append(lines[i : i + SEQUENCE])
+            of.append(kinds[i : i + SEQUENCE])
     return LineModel.learn(sequences, of)
 
 
