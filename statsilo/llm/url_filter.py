@@ -5,24 +5,25 @@ subdomains, and the longest rule that fits decides. Addresses without a rule
 are searched as a whole, with query and fragment, for unwanted terms with one
 Aho-Corasick automaton. A term only counts between boundaries (characters that
 aren't letters or digits), so ``bet`` isn't found in ``alphabet``. One strict
-term blocks, as do several different soft ones.
+term blocks, as do several different soft ones. Terms that are ordinary words in
+paths and queries, such as ``free``, only count in the host.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
+from pathlib import Path
 
 import ahocorasick
 from pyspark.sql import DataFrame
 
 from statsilo.llm.common import add_columns
 
-# Terms that block an address by themselves.
-STRICT_TERMS = ("adult", "porn", "porno", "xxx", "hentai", "escort", "escorts", "sexcam", "nudes", "camgirls", "viagra", "cialis", "warez", "malware", "phishing")
-# Terms that block an address only together.
-SOFT_TERMS = ("sex", "casino", "bet", "bets", "betting", "poker", "slots", "jackpot", "pills", "pharmacy", "cheap", "free", "win", "spam",
-              "farm", "ads", "track", "tracker", "click", "popup", "crack", "keygen", "torrent", "dating", "loan", "loans")
+# Columns ``term``, ``weight`` (strict or soft) and ``place`` (host, or any for the whole address).
+TERMS_FILE = Path(__file__).with_name("url_terms.csv")
 # Different soft terms that block an address.
 SOFT_LIMIT = 2
 # ((host, start of the path), verdict); an empty path fits every path.
@@ -53,50 +54,70 @@ def fitting_rule(host: str, path: str, rules: dict[str, list[tuple[str, str]]])
     return best
 
 
+@dataclass(frozen=True)
+class Term:
+    """An unwanted term: whether it blocks by itself, and whether it only counts in the host."""
+
+    text: str
+    strict: bool
+    host_only: bool = False
+
+
+def read_terms(path: str | Path = TERMS_FILE) -> tuple[Term, ...]:
+    """The terms of a CSV file; a line with another weight or place is an error."""
+    with open(path, encoding="utf-8", newline="") as file:
+        rows = list(csv.DictReader(file))
+    for row in rows:
+        if row["weight"] not in ("strict", "soft") or row["place"] not in ("host", "any") or not row["term"]:
+            raise ValueError(f"not a term: {row}")
+    return tuple(Term(r["term"].translate(UPPER_TO_LOWER), r["weight"] == "strict", r["place"] == "host") for r in rows)
+
+
 @lru_cache(maxsize=4)
-def vocabulary(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
+def vocabulary(terms: tuple[Term, ...]) -> ahocorasick.Automaton:
     machine = ahocorasick.Automaton()
-    for term in soft:
-        machine.add_word(term, (term, False))
-    for term in strict:
-        machine.add_word(term, (term, True))
+    for term in terms:
+        machine.add_word(term.text, term)
     machine.make_automaton()
     return machine
 
 
-def found_terms(url: str, machine: ahocorasick.Automaton) -> tuple[set[str], set[str]]:
-    """The different strict and soft terms that stand between boundaries."""
-    text = url.translate(UPPER_TO_LOWER)
-    found: tuple[set[str], set[str]] = set(), set()
-    for end, (term, strict) in machine.iter(text):
-        start = end - len(term)
-        if (start < 0 or not text[start].isalnum()) and (end + 1 == len(text) or not text[end + 1].isalnum()):
-            found[not strict].add(term)
+def found_terms(url: str, host: str, machine: ahocorasick.Automaton) -> set[Term]:
+    """The different terms that stand between boundaries, each where it counts."""
+    if not len(machine):
+        return set()
+    text, found = url.translate(UPPER_TO_LOWER), set()
+    host_end = text.find("://") + 3 + len(host) if host else 0
+    for end, term in machine.iter(text):
+        start = end - len(term.text)
+        bounded = (start < 0 or not text[start].isalnum()) and (end + 1 == len(text) or not text[end + 1].isalnum())
+        if bounded and (end < host_end or not term.host_only):
+            found.add(term)
     return found
 
 
-def judge_urls(pages: DataFrame, rules: Iterable = DEFAULT_RULES, strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS,
-               soft_limit: int = SOFT_LIMIT) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Iterable = DEFAULT_RULES, terms: Sequence[Term] | None = None, soft_limit: int = SOFT_LIMIT) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``terms`` of each ``url``.
 
     ``rule`` is the deciding rule or NULL; then the vocabulary gives the
-    verdict, from the terms of the whole address listed in ``terms``. An address
-    without ``://`` has an empty host and path, so no rule fits it; a missing one
-    is allowed. Every row is judged by itself; columns of the added names are replaced.
+    verdict, from the terms found, which ``terms`` lists. The vocabulary is that
+    of ``TERMS_FILE`` unless another is given. An address without ``://`` has an
+    empty host and path, so no rule and no host term fits it; a missing one is
+    allowed. Every row is judged by itself; columns of the added names are replaced.
     """
     by_host: dict[str, list[tuple[str, str]]] = {}
     for (host, path), verdict in rules:
         by_host.setdefault(host, []).append((path, verdict))
-    strict, soft = tuple(strict), tuple(soft)
+    wanted = read_terms() if terms is None else tuple(terms)
 
     def judge(urls):
-        machine, rows = vocabulary(strict, soft), []
+        machine, rows = vocabulary(wanted), []
         for url in urls:
             host, path = split_url(url)
-            hard, weak = found_terms(url or "", machine)
+            found = found_terms(url or "", host, machine)
             rule = fitting_rule(host, path, by_host) if host else None
-            own = "block" if hard or len(weak) >= soft_limit else "allow"
-            rows.append((host, path, *(rule or (None, own)), sorted(hard | weak)))
+            own = "block" if any(t.strict for t in found) or len(found) >= soft_limit else "allow"
+            rows.append((host, path, *(rule or (None, own)), sorted(t.text for t in found)))
         return [list(c) for c in zip(*rows, strict=True)]
 
     return add_columns(pages, ["url"], "host string, path string, rule string, verdict string, terms array<string>", judge)
