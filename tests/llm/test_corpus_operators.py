@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -205,6 +206,17 @@ def test_token_counts_and_ids_equal_the_tokenizer(spark, docs, fresh_dir):
     assert wavelet_tokens.read_token_shards(spark, f"{fresh_dir}/none", empty).count() == 0
 
 
+def test_words_of_every_script_are_counted_by_the_transducer():
+    from tokenizers import Tokenizer
+    library, known, rnd = Tokenizer.from_file(WORD_FILE), token_count.WordCounts(WORD_FILE), random.Random(6)
+    # Without the file's encoder there is nothing else to count with.
+    known.file = SimpleNamespace(normalizer=library.normalizer, pre_tokenizer=library.pre_tokenizer)
+    scripts = ["абвгдеёжзийклмнопрстуфхцчшщъыьэюя", "的一是不了人我在有他这中大来上", "“”‘’—…", "abcdefgh's", "éèüñİΣς", "ひらがなカタカナ", "🎉👍🏽", "من ولي", "각가", "0٣五½"]
+    for _ in range(5000):
+        text = "".join(rnd.choice(rnd.choice(scripts)) if rnd.random() < 0.97 else "<|endoftext|>" for _ in range(rnd.randint(1, 14)))
+        assert sum(known[p] for w in text.split() for p in token_count.word_pieces(w)) == len(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_wavelet_matrix_finds_counts_and_unpacks():
     values = np.random.default_rng(1).integers(0, 40, 3000) ** 2
     matrix = wavelet_tokens.WaveletMatrix.of(values, 11)
@@ -227,7 +239,7 @@ def test_sentence_pieces_equal_the_library_and_decode(spark, docs):
 
 
 def test_quality_counts_and_labels(spark, docs):
-    model = line_quality.LineModel.learn([line_quality.text_features(t)[0] for t in ("Good plain words stand here.\nAnd more of them follow.", "### $$$ %%% |\n*** | *** |")], [1, 0])
+    model = line_quality.LineModel.learn([line_quality.text_features(t)[0] for t in ("Good plain words stand here.\nAnd more of them follow.", "### $$$ %%% |\n*** | *** |")], [[1, 1], [0, 0]])
     rows = {r["doc_id"]: r for r in line_quality.judge_quality(docs, model).collect()}
     for d, text, *_ in corpus():
         text = text or ""
@@ -251,6 +263,45 @@ def test_viterbi_equals_trying_all_labellings():
         assert tuple(model.decode(x)) == max((tuple(k >> i & 1 for i in range(n)) for k in range(2**n)), key=score)
 
 
+def test_line_training_finds_the_most_likely_weights():
+    """The penalised likelihood of made-up labels, summed over all labellings, has its top at the learned weights."""
+    rng = np.random.default_rng(2)
+    xs = [rng.normal(size=(n, line_quality.N_FEATURES)).astype(np.float32) * (np.arange(line_quality.N_FEATURES) < 3) for n in (3, 4, 2, 4, 3, 1)]
+    ys = [[0, 1, 1], [0, 0, 0, 1], [1, 1], [1, 0, 0, 0], [1, 1, 0], [0]]
+    mostly = [int(2 * sum(y) >= len(y)) for y in ys]
+
+    def value(emit, move):
+        total = -0.0005 * (emit**2).sum() - 0.005 * (move**2).sum()
+        for x, y, m in zip(xs, ys, mostly):
+            score = lambda v: sum(x[i] @ emit[k] for i, k in enumerate(v)) + sum(move[a, b] for a, b in zip(v, v[1:]))
+            every = [score([k >> i & 1 for i in range(len(x))]) for k in range(2 ** len(x))]
+            total += (score(y) - np.logaddexp.reduce(every)) / mostly.count(m) / 2
+        return total
+
+    model = line_quality.LineModel.learn(xs, ys, steps=5000)
+    best = value(model.emit, model.move)
+    for _ in range(40):
+        assert value(model.emit + rng.normal(size=model.emit.shape) * 0.1, model.move + rng.normal(size=(2, 2)) * 0.1) < best
+
+
+def test_lines_are_labelled_within_documents(spark):
+    """Made-up documents of sentences and page furniture; new mixtures of both are labelled line by line."""
+    rnd = random.Random(9)
+    words = "the river ran past old mills and quiet farms while people walked home after work in evening light".split()
+    prose = lambda: " ".join(rnd.choices(words, k=rnd.randint(12, 25))).capitalize() + "."
+    notes = ["All rights reserved", "Home | About | Contact", "Share this page", "Subscribe to our newsletter"]
+    mixed = lambda: [(x, int(x not in notes)) for _ in range(4) for x in [prose(), prose(), *rnd.sample(notes, rnd.randint(0, 2))]]
+    rows = [(i, "\n".join(x for x, _ in mixed()), 1) for i in range(60)] + [(60 + i, "\n".join(rnd.choices(notes, k=5)), 0) for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = line_quality.learn_line_model(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+    right = total = 0
+    for lines in (mixed() for _ in range(50)):
+        found = model.decode(line_quality.text_features("\n".join(x for x, _ in lines))[0]).tolist()
+        right, total = right + sum(f == y for f, (_, y) in zip(found, lines, strict=True)), total + len(lines)
+        assert set(found) == {y for _, y in lines}
+    assert right >= 0.97 * total
+
+
 def test_held_out_quality_and_languages(spark, medium):
     table = spark.read.parquet(f"{medium}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -308,7 +359,7 @@ def test_url_rules_and_terms(spark):
         "http://b.net": ("b.net", "", None, "allow"), "http://casino-win.example.com/en/": ("casino-win.example.com", "/en/", None, "block"),
         "http://casinos.example.com/porno1": ("casinos.example.com", "/porno1", None, "allow"), "no address": ("", "", None, "allow"), None: ("", "", None, "allow"),
         "http://porn.example.com?a": ("porn.example.com", "", None, "block"),
-        "https://example.com/watch?category=porn": ("example.com", "/watch", None, "block"), "http://b.net#casino&WIN": ("b.net", "", None, "block"),
+        "https://example.com/watch?category=porn": ("example.com", "/watch", None, "block"), "http://b.net#casino&POKER": ("b.net", "", None, "block"), "http://b.net#casino&WIN": ("b.net", "", None, "allow"),
         "www.porn.com/x": ("", "", None, "block"),
     }
     rows = spark.createDataFrame([(u, "clash") for u in cases], "url string, rule string")
@@ -316,6 +367,34 @@ def test_url_rules_and_terms(spark):
     assert got == cases
 
 
+def test_url_terms_equal_a_plain_search(spark):
+    """Made-up addresses from terms, ordinary words and signs, against one regular expression per term."""
+    rnd, terms = random.Random(4), url_filter.read_terms()
+    words = [t.text for t in terms] + ["", "news", "é", "1", "Essex", "FREE", "alphabet"]
+    make = lambda n: "".join(rnd.choice(words) + rnd.choice(["-", ".", "", "_", "%20"]) for _ in range(n))
+    urls = [f"{rnd.choice(['http://', ''])}{make(rnd.randint(0, 2))}{rnd.choice('/?#')}{make(rnd.randint(0, 2))}" for _ in range(400)]
+    got = {r["url"]: r for r in url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules=()).collect()}
+    for url in urls:
+        host = re.match(r"(?:.*?://([^/?#]*))?", url.translate(LOWER))[1] or ""
+        found = {t for t in terms if re.search(rf"(?<![^\W_]){re.escape(t.text)}(?![^\W_])", host if t.host_only else url.translate(LOWER))}
+        assert got[url]["terms"] == sorted(t.text for t in found)
+        assert got[url]["verdict"] == ("block" if len(found) > 1 or any(t.strict for t in found) else "allow")
+    assert {r["verdict"] for r in got.values()} == {"allow", "block"}
+
+
+def test_ordinary_addresses_are_allowed(spark, fresh_dir):
+    # Made-up addresses that hold everyday words of the vocabulary.
+    urls = ["https://shop.example.com/list?free=1&track=9", "https://college.example.org/adult-education", "https://films.example.org/casino-royale",
+            "https://travel.example.com/cheap-flights?click=banner", "https://bank.example.com/loans/credit-bonus", "https://essex.example.org/dating-fossils",
+            "https://games.example.com/chess/win-prizes", "https://health.example.org/sex-education", "https://code.example.org/ads/tracker.js?ad=1"]
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert [r["url"] for r in url_filter.judge_urls(rows).where("verdict = 'block'").collect()] == []
+    with open(f"{fresh_dir}/terms.csv", "w", encoding="utf-8") as file:
+        file.write("term,weight,place\nChess,strict,any\n")
+    own = url_filter.judge_urls(rows, terms=url_filter.read_terms(f"{fresh_dir}/terms.csv"))
+    assert [r["terms"] for r in own.where("verdict = 'block'").collect()] == [["chess"]]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     model = line_quality.LineModel.learn([], [])
