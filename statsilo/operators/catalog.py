@@ -33,9 +33,9 @@ def category_tree(members: DataFrame) -> DataFrame:
 
     A code's parent is its smallest non-NULL parent_code, followed only while
     the parent is a category member of the same dataset. Each round joins the
-    member table with itself once and doubles the distance covered; a walk
-    still unfinished after covering more steps than the dataset has members
-    has entered a cycle, so its root and depth are NULL.
+    unfinished walks with all and doubles the distance covered; finished ones
+    take no further part. A walk still unfinished after covering more steps than
+    the dataset has members has entered a cycle, so its root and depth are NULL.
     """
     cats = members.where(F.col("dim_id") == "cat01")
     codes = cats.select("dataset_id", "code").distinct()
@@ -49,28 +49,22 @@ def category_tree(members: DataFrame) -> DataFrame:
         F.when(F.col("parent").isNull(), F.col("code")).alias("root"),
     )
     nodes = cut_lineage(nodes)
-    sizes = codes.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_codes"))
-    limit = sizes.agg(F.max("n_codes")).first()[0] or 0
-    while nodes.where(F.col("jump").isNotNull() & (F.col("dist") <= limit)).limit(1).count() > 0:
-        y = nodes.select(
+    done, walking = nodes.where(F.col("jump").isNull()), nodes.where(F.col("jump").isNotNull())
+    limit = codes.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_codes")).agg(F.max("n_codes")).first()[0] or 0
+    covered = 1
+    while covered <= limit and not walking.isEmpty():
+        ahead = done.unionByName(walking).select(
             "dataset_id", F.col("code").alias("jump"),
             F.col("jump").alias("y_jump"), F.col("dist").alias("y_dist"), F.col("root").alias("y_root"),
         )
-        active = F.col("jump").isNotNull() & (F.col("dist") <= limit)
-        nodes = cut_lineage(
-            nodes.join(y, ["dataset_id", "jump"], "left").select(
-                "dataset_id", "code",
-                F.when(active, F.col("y_jump")).otherwise(F.col("jump")).alias("jump"),
-                F.when(active, F.col("dist") + F.col("y_dist")).otherwise(F.col("dist")).alias("dist"),
-                F.when(active, F.col("y_root")).otherwise(F.col("root")).alias("root"),
-            )
-        )
-    done = F.col("jump").isNull()
-    return nodes.select(
-        "dataset_id", "code",
-        F.when(done, F.col("root")).alias("root_code"),
-        F.when(done, F.col("dist")).cast("int").alias("depth"),
-    )
+        moved = cut_lineage(walking.join(ahead, ["dataset_id", "jump"]).select(
+            "dataset_id", "code", F.col("y_jump").alias("jump"), (F.col("dist") + F.col("y_dist")).alias("dist"), F.col("y_root").alias("root"),
+        ))
+        done = done.unionByName(moved.where(F.col("jump").isNull()))
+        walking = moved.where(F.col("jump").isNotNull())
+        covered *= 2
+    unfinished = walking.withColumn("root", F.lit(None).cast("string")).withColumn("dist", F.lit(None).cast("bigint"))
+    return done.unionByName(unfinished).select("dataset_id", "code", F.col("root").alias("root_code"), F.col("dist").cast("int").alias("depth"))
 
 
 def dated_index_window(stored: DataFrame, members: DataFrame, n: int = WINDOW_MONTHS) -> DataFrame:

@@ -7,7 +7,9 @@ responses carry a ``slice_id``, a chain stays within its slice.
 
 Finding successors is an as-of lookup: requests and pages of one
 (dataset, start position) are sorted by time and each page takes the first
-request that follows it, so no pairs are enumerated. Walking the chains uses
+request that follows it, so no pairs are enumerated. Each day is sorted by itself;
+a page without a follower that day takes the first request of a later one, so
+datasets fetched often don't gather in one task. Walking the chains uses
 pointer doubling: every round joins the request table with itself once and
 halves the remaining length, so a chain of ``L`` pages needs about
 ``log2(L)`` rounds. Each round's result is checkpointed to keep lineage short.
@@ -15,7 +17,10 @@ halves the remaining length, so a chain of ``L`` pages needs about
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statsilo.functions import envelope as env
@@ -51,19 +56,23 @@ def successors(requests: DataFrame) -> DataFrame:
         F.col("first_received_at").alias("at"), F.lit(0).alias("kind"),
         F.lit(None).cast("string").alias("page_id"), F.col("request_id").alias("candidate"),
     )
+    place = ["dataset_id", "slice_id", "position"]
+    events = pages.unionByName(candidates).withColumn("day", F.to_date("at"))
+
+    def last_seen(column: str, within: list[str], *order: Column) -> Column:
+        w = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(w)
+
     # From the latest to the earliest, the last candidate seen is the next one in time. Pages
     # sort before candidates of the same instant, so that "next" is strictly later.
-    w = (
-        Window.partitionBy("dataset_id", "slice_id", "position")
-        .orderBy(F.desc("at"), F.desc("kind"), F.desc("candidate"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        pages.unionByName(candidates)
-        .withColumn("next_request_id", F.last("candidate", ignorenulls=True).over(w))
-        .where(F.col("kind") == 1)
-        .select(F.col("page_id").alias("request_id"), "next_request_id")
-    )
+    same_day = last_seen("candidate", [*place, "day"], F.desc("at"), F.desc("kind"), F.desc("candidate"))
+    found = events.withColumn("same_day", same_day).where(F.col("kind") == 1)
+    first = F.min(F.when(F.col("kind") == 0, F.struct(F.col("at").isNull(), "at", "candidate")))["candidate"]
+    days = events.groupBy(*place, "day").agg(first.alias("first")).withColumn("later_day", last_seen("first", place, F.desc("day")))
+    days = days.select(*[F.col(c).alias(f"_{c}") for c in (*place, "day")], "later_day").where(F.col("later_day").isNotNull())
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*place, "day")])
+    return found.join(days, same, "left").select(
+        F.col("page_id").alias("request_id"), F.coalesce("same_day", "later_day").alias("next_request_id"))
 
 
 def walk_chains(requests: DataFrame) -> DataFrame:

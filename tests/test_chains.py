@@ -76,3 +76,22 @@ def test_a_long_chain_is_walked_to_its_end(spark):
                      T0 + dt.timedelta(seconds=p), _page(1, nxt)))
     got = C.cursor_page_chain(spark.createDataFrame(rows, API_RESPONSES)).collect()
     assert [(r["pages"], r["n_values"], r["complete"]) for r in got] == [(n, n, True)]
+
+
+def test_the_next_request_is_found_over_days_and_slices(spark):
+    """Made-up requests over several days: each page is followed by the first later request for its cursor."""
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        first = T0 + dt.timedelta(hours=rng.randint(0, 150))
+        rows.append((f"r{i:03d}", "D", rng.choice([None, "a"]), "getStatsData", "ok", rng.choice([None, 101, 201]),
+                     rng.choice([None, 0, 101, 201]), first, first + dt.timedelta(hours=rng.randint(0, 1))))
+    schema = ("request_id string, dataset_id string, slice_id string, endpoint string, outcome string, start_position int, "
+              "next_key int, first_received_at timestamp, final_received_at timestamp")
+    expected = {}
+    for page in rows:
+        if page[6]:
+            later = [(r[7], r[0]) for r in rows if r[2] == page[2] and r[5] == page[6] and r[7] > page[8]]
+            expected[page[0]] = min(later)[1] if later else None
+    found = C.successors(spark.createDataFrame(rows, schema)).collect()
+    assert len(found) == len(expected) and {r["request_id"]: r["next_request_id"] for r in found} == expected
