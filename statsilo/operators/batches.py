@@ -62,7 +62,7 @@ def newest_batch_per_dataset(batches: DataFrame) -> DataFrame:
     newest = pairs.groupBy("dataset_id").agg(
         F.max(F.struct("batch_start", "batch_id")).alias("_b")
     ).select("dataset_id", F.col("_b.batch_id").alias("batch_id"))
-    return batches.join(newest, ["dataset_id", "batch_id"], "left_semi").select(*batches.columns)
+    return batches.join(F.broadcast(newest), ["dataset_id", "batch_id"], "left_semi").select(*batches.columns)
 
 
 def _pair() -> Column:
@@ -152,12 +152,12 @@ def ordered_clean(batches: DataFrame, batch_times: DataFrame | None = None) -> D
 
     ``batch_times`` (batch_id, batch_start, load_time) overrides the times
     computed from ``batches``, for callers that hold only part of each batch.
-    The batch table has one row per batch; it is broadcast after a bounded
-    size check, so the key-partitioned clean rows are never reshuffled by batch.
+    The batch table has one row per batch and is broadcast, so the
+    key-partitioned clean rows are never reshuffled by batch.
     """
     info = batch_info(batches) if batch_times is None else batch_times
     times = info.select("batch_id", "batch_start", "load_time")
-    return clean_batches(batches, by_key=True).join(times, "batch_id")
+    return clean_batches(batches, by_key=True).join(F.broadcast(times), "batch_id")
 
 
 def _winners(clean: DataFrame) -> DataFrame:

@@ -106,3 +106,9 @@ def test_sequence_numbers_follow_the_order_across_partitions(spark):
     got = sequence_numbers(df, ["batch_start", "batch_id"]).collect()
     expected = {b: i + 1 for i, (b, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert {r["batch_id"]: r["seq"] for r in got} == expected
+
+
+def test_replayed_rows_are_not_shuffled_by_batch(spark):
+    rows, stored = spark.createDataFrame([], LOAD_BATCHES), spark.createDataFrame([], STORED_CELLS)
+    plan = B.replay_last_wins(rows, stored)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [batch_id" not in plan and "BroadcastHashJoin [batch_id" in plan
