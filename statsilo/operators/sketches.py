@@ -65,12 +65,7 @@ def stratified_cell_sample(batches: DataFrame, fraction: float = 0.01, seed: int
     numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_n"))).drop("_n")
     drawn = numbered.withColumn("_u", F.xxhash64(F.lit(seed), "_copy", missing, *batches.columns) / F.lit(2.0**64) + F.lit(0.5)).drop("_copy")
     taken = drawn.where(F.col("_u") < fraction)
-    covered = taken.select("area_code").where(F.col("area_code").isNotNull()).distinct()
-    fill = (
-        drawn.where(F.col("area_code").isNotNull())
-        .join(covered, "area_code", "left_anti")
-        .groupBy("area_code")
-        .agg(F.min_by(F.struct(*batches.columns), F.col("_u")).alias("_r"))
-        .select("_r.*")
-    )
+    # The filters follow the aggregate, so both parts read the rows from one shuffle.
+    least = drawn.groupBy("area_code").agg(F.min_by(F.struct(*batches.columns), F.col("_u")).alias("_r"), F.min("_u").alias("_least"))
+    fill = least.where((F.col("_least") >= fraction) & F.col("_r.area_code").isNotNull()).select("_r.*")
     return taken.select(*batches.columns).unionByName(fill.select(*batches.columns))

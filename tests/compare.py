@@ -60,3 +60,9 @@ def diff(expected: Counter, actual: Counter, limit: int = 5) -> str:
     missing = list((expected - actual).elements())[:limit]
     extra = list((actual - expected).elements())[:limit]
     return f"missing={missing}\nextra={extra}"
+
+
+def shuffles(df) -> list[str]:
+    """The shuffles of a plan that are run, without those whose rows are read again."""
+    lines = df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0].splitlines()
+    return [x for x in lines if "Exchange " in x and "BroadcastExchange" not in x and "ReusedExchange" not in x]

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from compare import shuffles
 from statsilo.functions import parse_value
 from statsilo.operators import sketches
 from statsilo.sources import read_table
@@ -53,3 +54,12 @@ def test_repeated_rows_are_drawn_independently(spark):
     rows = spark.range(20_000).select(F.lit("same").alias("area_code"), F.lit(None).cast("string").alias("unit"))
     taken = sketches.stratified_cell_sample(rows, 0.1, seed=3).count()
     assert abs(taken - 2000) < 3.3 * math.sqrt(20_000 * 0.1 * 0.9)
+
+
+def test_the_sample_shuffles_whole_rows_once(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "area_code string, cell long")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert len([x for x in shuffles(sketches.stratified_cell_sample(rows)) if "cell#" in x]) == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
