@@ -25,13 +25,14 @@ def window_retention(table: StoredTable, archive: StoredTable, members: DataFram
     again replaces its archived row. A dataset whose catalog lists no month keeps
     everything.
     """
-    window = cut_lineage(latest_months(members, n).select("dataset_id", "time_code"))
-    outside = table.read().join(window.select("dataset_id").distinct(), "dataset_id", "left_semi")
-    outside = cut_lineage(outside.join(window, ["dataset_id", "time_code"], "left_anti").select(*STORED_COLUMNS))
+    # One row per dataset with its months: small enough to reach every task, so the table's rows stay where they are.
+    window = F.broadcast(cut_lineage(latest_months(members, n).groupBy("dataset_id").agg(F.collect_set("time_code").alias("window"))))
+    inside = F.coalesce(F.array_contains("window", F.col("time_code")), F.lit(False))
+    outside = cut_lineage(table.read().join(window, "dataset_id").where(~inside).select(*STORED_COLUMNS))
     months = _months(outside)
     if months:
         archive.upsert(outside, None, materialize=False)
-        kept = table.read().where(F.col("time_code").isin(months)).join(outside.select(*KEY), KEY, "left_anti")
+        kept = table.read().where(F.col("time_code").isin(months)).join(window, "dataset_id", "left").where(F.col("window").isNull() | inside)
         table.replace_months(kept.select(*STORED_COLUMNS), months)
     return outside.groupBy("dataset_id", "time_code").agg(F.count(F.lit(1)).alias("moved"))
 

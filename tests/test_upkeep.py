@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import spark_rows
+from compare import shuffles, spark_rows
 from statsilo.operators import batches as B
 from statsilo.plans import upkeep
 from statsilo.plans.store import StoredTable
@@ -44,3 +44,11 @@ def test_two_periods_give_the_same_table_in_either_order(spark, fresh_dir, loade
         assert all(r["removed"] + r["restored"] > 0 for r in reports)
         assert spark_rows(t.read())[1] == expected
     assert tuple(upkeep.load_rollback(other, rows, base, *periods[0], f"{other.path}-taken-back").first()) == (0, 0)
+
+
+def test_old_months_are_found_without_moving_the_table(spark, small, fresh_dir, loaded, monkeypatch):
+    archive = StoredTable.create(spark, f"{fresh_dir}/archive", spark.createDataFrame([], STORED_CELLS))
+    kept, cut = [], upkeep.cut_lineage
+    monkeypatch.setattr(upkeep, "cut_lineage", lambda rows: kept.append(rows) or cut(rows))
+    upkeep.window_retention(loaded[0], archive, read_table(spark, small, "dim_members"))
+    assert kept[-1].columns == STORED_CELLS.fieldNames() and not shuffles(kept[-1])
