@@ -52,11 +52,11 @@ def load_rollback(table: StoredTable, batches: DataFrame, base: DataFrame, since
     gone = spark.read.schema("batch_id long").parquet(record) if table.fs.exists(record) else spark.createDataFrame([], "batch_id long")
     gone = cut_lineage(gone.union(faulty.select("batch_id")).distinct())
     faulty.select("batch_id").write.mode("append").parquet(record)
-    cells = cut_lineage(clean_batches(batches.join(faulty, "batch_id", "left_semi")).select(*KEY).distinct())
+    cells = cut_lineage(clean_batches(batches.join(F.broadcast(faulty), "batch_id", "left_semi"), by_key=True).select(*KEY).distinct())
     months = _months(cells)
     within = F.col("time_code").isin(months)
     # Only the cells of the faulty batches are computed again; all others stay as they are.
-    left = batches.where(within).join(gone, "batch_id", "left_anti").join(cells, KEY, "left_semi")
+    left = batches.where(within).join(F.broadcast(gone), "batch_id", "left_anti").join(cells, KEY, "left_semi")
     given = replay_last_wins(left, base.where(within).join(cells, KEY, "left_semi"), batch_times=times)
     now = table.read().where(within)
     given = cut_lineage(given.select(*STORED_COLUMNS))

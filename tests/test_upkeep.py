@@ -9,7 +9,7 @@ from statsilo.operators import batches as B
 from statsilo.plans import upkeep
 from statsilo.plans.store import StoredTable
 from statsilo.sources import read_table
-from statsilo.spec import STORED_CELLS
+from statsilo.spec import KEY, STORED_CELLS
 
 
 @pytest.fixture()
@@ -52,3 +52,11 @@ def test_old_months_are_found_without_moving_the_table(spark, small, fresh_dir,
     monkeypatch.setattr(upkeep, "cut_lineage", lambda rows: kept.append(rows) or cut(rows))
     upkeep.window_retention(loaded[0], archive, read_table(spark, small, "dim_members"))
     assert kept[-1].columns == STORED_CELLS.fieldNames() and not shuffles(kept[-1])
+
+
+def test_the_cells_of_faulty_loads_are_shuffled_once(fresh_dir, loaded, monkeypatch):
+    table, rows, base = loaded
+    kept, cut = [], upkeep.cut_lineage
+    monkeypatch.setattr(upkeep, "cut_lineage", lambda found: kept.append(found) or cut(found))
+    upkeep.load_rollback(table, rows, base, "2026-01-01", "2026-07-01", f"{fresh_dir}/taken-back")
+    assert [len(shuffles(x)) for x in kept if x.columns == KEY] == [1]
