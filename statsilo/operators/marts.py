@@ -22,10 +22,11 @@ def monthly_index(stored: DataFrame, scope: DataFrame) -> DataFrame:
     def labels(dim: str, code: str, label: str) -> DataFrame:
         return scope.where(F.col("dim_id") == dim).groupBy(F.col("code").alias(code)).agg(F.min("label").alias(label))
 
+    areas, categories = labels(DIM_AREA, "area_code", "area_label"), labels(DIM_CATEGORY, "category_code", "category_label")
+    # The labels follow the windows, so that they aren't shuffled with every row.
     rows = (
         stored.where((F.col("tab_code") == INDEX_TAB) & is_monthly(F.col("time_code")))
-        .join(labels(DIM_AREA, "area_code", "area_label"), "area_code")
-        .join(labels(DIM_CATEGORY, "category_code", "category_label"), "category_code")
+        .join(areas, "area_code", "left_semi").join(categories, "category_code", "left_semi")
         .withColumn("month", code_to_month_index(F.col("time_code")))
     )
     series = Window.partitionBy("dataset_id", "area_code", "category_code").orderBy("month")
@@ -34,10 +35,12 @@ def monthly_index(stored: DataFrame, scope: DataFrame) -> DataFrame:
         earlier = F.max("value").over(series.rangeBetween(-months, -months)).cast("double")
         return F.lit(100.0) * (F.col("value").cast("double") / F.nullif(earlier, F.lit(0.0)) - 1)
 
-    return rows.select(
-        "dataset_id", "area_code", "category_code", "time_code", "area_label", "category_label",
-        period_from_code(F.col("time_code")).alias("period"), F.col("value").alias("index_value"),
+    changes = rows.select(
+        "dataset_id", "area_code", "category_code", "time_code", F.col("value").alias("index_value"),
         change(1).alias("mom_pct"), change(12).alias("yoy_pct"))
+    return changes.join(areas, "area_code").join(categories, "category_code").select(
+        "dataset_id", "area_code", "category_code", "time_code", "area_label", "category_label",
+        period_from_code(F.col("time_code")).alias("period"), "index_value", "mom_pct", "yoy_pct")
 
 
 def regional_inflation(index: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from statsilo.operators.marts import monthly_index
 from statsilo.plans import jobs
 from statsilo.plans.index_table import IndexTable
 from statsilo.plans.store import StoredTable
+from statsilo.sources import read_table
 from statsilo.spec import KEY, SCOPE_CODES, STORED_CELLS
 from statsilo.sql_files import load_sql
 
@@ -56,3 +57,10 @@ def test_the_updated_index_equals_a_full_rebuild(spark, data_root, folder):
     expected_columns, expected = sql_rows(duck(path), load_sql("index_mart_publish"))
     assert columns == expected_columns
     assert actual == expected, diff(expected, actual)
+
+
+def test_labels_join_after_the_rows_are_shuffled_by_series(spark, small):
+    index = monthly_index(read_table(spark, small, "stored_cells"), read_table(spark, small, "scope_codes"))
+    plan = index._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    below = max(i for i, line in enumerate(plan) if "Window [" in line) + 1
+    assert "value" in plan[below] and "label" not in plan[below]
