@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statsilo.functions import envelope as env
+from statsilo.operators.sizing import deal_rows
 from statsilo.spec import DATA_ENDPOINT, KEY, MAX_ATTEMPTS, META_ENDPOINT
 
 
@@ -222,8 +223,8 @@ def with_root(rows: DataFrame) -> DataFrame:
                        env.body_status(root).alias("body_status"), root.alias("root"))
 
 
-def unnest_pages(pages: DataFrame) -> DataFrame:
-    """One row per wire observation of ok data pages (``root`` already parsed).
+def unnest_pages(pages: DataFrame, *carried: str) -> DataFrame:
+    """One row per wire observation of ok data pages (``root`` already parsed), with the page's ``carried`` columns.
 
     Body status 1 without ``VALUE`` gives no rows; status 0 or 2 without it
     raises an error.
@@ -234,9 +235,9 @@ def unnest_pages(pages: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("page without VALUE in response "), F.col("response_id").cast("string"))),
     ).otherwise(obs)
     return (
-        pages.select("response_id", "dataset_id", F.inline(checked))
+        pages.select("response_id", "dataset_id", *carried, F.inline(checked))
         .select(
-            "response_id", "dataset_id",
+            "response_id", "dataset_id", *carried,
             F.col("`@tab`").alias("wire_tab"),
             F.col("`@cat01`").alias("wire_cat01"),
             F.col("`@area`").alias("wire_area"),
@@ -315,11 +316,15 @@ def final_response_ids(responses: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(rows: DataFrame) -> DataFrame:
-    """``response_id``, ``dataset_id`` and ``outcome`` of response rows; page contents aren't parsed."""
+def _outcome() -> Column:
+    """A response's outcome; page contents aren't parsed."""
     status = env.body_status(env.parse_root(F.col("body"), env.STATUS_SCHEMA))
-    return rows.select("response_id", "dataset_id",
-                       env.outcome(F.col("http_status"), F.col("body"), status, env.STATUS_SCHEMA).alias("outcome"))
+    return env.outcome(F.col("http_status"), F.col("body"), status, env.STATUS_SCHEMA)
+
+
+def outcomes(rows: DataFrame) -> DataFrame:
+    """``response_id``, ``dataset_id`` and ``outcome`` of response rows."""
+    return rows.select("response_id", "dataset_id", _outcome().alias("outcome"))
 
 
 def extract_landing_audit(responses: DataFrame, extract_requests: DataFrame, extract_rows: DataFrame) -> DataFrame:
@@ -330,16 +335,20 @@ def extract_landing_audit(responses: DataFrame, extract_requests: DataFrame, ext
     was never saved delivers nothing.
     """
     key = ["extract_id", *KEY]
-    finals = final_response_ids(responses.where(F.col("endpoint") == DATA_ENDPOINT)).select("response_id", "request_id")
-    pages = responses.join(finals.select("response_id"), "response_id", "left_semi")
-    good = outcomes(pages).where(F.col("outcome") == env.OK).select("response_id")
-    sent = finals.join(good, "response_id", "left_semi").join(extract_requests, "request_id").select("response_id", "extract_id")
-    observed = unnest_pages(with_root(pages.join(sent, "response_id", "left_semi"))).join(sent, "response_id").select(
-        "extract_id", "dataset_id", F.col("wire_tab").alias("tab_code"), F.col("wire_area").alias("area_code"),
+    data = responses.where(F.col("endpoint") == DATA_ENDPOINT)
+    # Only ids are grouped and joined; the bodies stream past them and are never sorted.
+    sent = final_response_ids(data).join(extract_requests, "request_id").groupBy("response_id").agg(F.collect_list("extract_id").alias("extract_ids"))
+    pages = data.join(sent.hint("shuffle_hash"), "response_id")
+    root = env.parse_root(F.col("body"))
+    good = pages.where(_outcome() == env.OK).select("response_id", "dataset_id", "extract_ids", env.body_status(root).alias("body_status"), root.alias("root"))
+    observed = unnest_pages(good, "extract_ids").select(
+        F.explode("extract_ids").alias("extract_id"), "dataset_id", F.col("wire_tab").alias("tab_code"), F.col("wire_area").alias("area_code"),
         F.col("wire_cat01").alias("category_code"), F.col("wire_time").alias("time_code"),
         F.col("wire_value").alias("value_raw"), F.col("wire_unit").alias("unit"), F.lit(1).alias("d"), F.lit(0).alias("l"))
     landed = extract_rows.select(*key, "value_raw", "unit", F.lit(0).alias("d"), F.lit(1).alias("l"))
-    texts = observed.unionByName(landed).groupBy(*key, "value_raw", "unit").agg(F.sum("d").alias("d"), F.sum("l").alias("l"))
+    # About as many rows were delivered as landed.
+    both = deal_rows(observed.unionByName(landed), 2 * extract_rows.count(), *key)
+    texts = both.groupBy(*key, "value_raw", "unit").agg(F.sum("d").alias("d"), F.sum("l").alias("l"))
     cells = texts.groupBy(*key).agg(F.sum("d").alias("delivered"), F.sum("l").alias("landed"), F.max(F.col("d") != F.col("l")).alias("differs"))
     kind = F.when(F.col("landed") == 0, "lost").when(F.col("delivered") == 0, "added").otherwise("changed")
     return cells.where("differs").select(*key, kind.alias("kind"), "delivered", "landed")

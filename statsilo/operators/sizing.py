@@ -1,4 +1,4 @@
-"""Short code lists for filters, and distributed sequence numbers.
+"""Short code lists for filters, even shares of rows for tasks, and distributed sequence numbers.
 
 Small tables are joined plainly: adaptive execution measures a side before it
 broadcasts it.
@@ -12,6 +12,19 @@ from pyspark.sql import Window
 
 # Largest list of codes inlined into a filter (an IN list pushed to the scan).
 INLINE_CODES = 10_000
+# Rows that one task sorts or groups after ``deal_rows``.
+ROWS_PER_TASK = 500_000
+
+
+def deal_rows(df: DataFrame, n_rows: int, *columns: str) -> DataFrame:
+    """Deal ``df``, of about ``n_rows`` rows, out by ``columns``; more rows give more tasks, not larger ones.
+
+    Coded rows compress so well that parts of equal file or shuffle size hold
+    millions of them. Grouping by ``columns`` afterwards moves no row again and
+    builds no groups on the reading side, where nearly every key is still single.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-n_rows // ROWS_PER_TASK)), *columns)
 
 
 def sequence_numbers(df: DataFrame, order: list, name: str = "seq") -> DataFrame:

@@ -13,7 +13,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from statsilo.operators import responses as R
-from statsilo.spec import API_RESPONSES
+from statsilo.operators import sizing
+from statsilo.spec import API_RESPONSES, EXTRACT_REQUESTS, EXTRACT_ROWS
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -111,3 +112,20 @@ def test_fatal_messages_hide_the_application_id(spark):
             {"body": json.dumps({"GET_STATS_DATA": {"RESULT": {"STATUS": 100, "ERROR_MSG": f"bad {secret}"}}})}]
     msgs = [r["message"] for r in R.fatal_error_report(_responses(spark, rows)).orderBy("response_id").collect()]
     assert msgs == ["<html>denied for appId=***&lang=J</html>", "bad appId=***"]
+
+
+def test_landed_cells_are_audited_in_even_shares_without_sorting_bodies(spark, monkeypatch):
+    cell = {"@tab": "1", "@cat01": "0001", "@area": "00000", "$": "100"}
+    values = [cell | {"@time": t} for t in ("2025000101", "2025000202")]
+    page = _body(0, STATISTICAL_DATA={"DATA_INF": {"VALUE": values}})
+    saved = _responses(spark, [{"http_status": 503, "request_id": "q"}, {"request_id": "q", "attempt": 2, "body": page}])
+    requests = spark.createDataFrame([(1, "q"), (2, "q"), (3, "never saved")], EXTRACT_REQUESTS)
+    row = ("D1", "1", "00000", "0001")
+    landed = [(1, *row, "2025000101", "100", None), (1, *row, "2025000202", "101", None),
+              (2, *row, "2025000101", "100", None), (3, *row, "2025000101", "100", None)] + [(4, *row, "2025000303", "1", None)] * 6
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    found = R.extract_landing_audit(saved, requests, spark.createDataFrame(landed, EXTRACT_ROWS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [response_id" in plan and "20), REPARTITION_BY_NUM" in plan
+    assert {(r["extract_id"], r["time_code"], r["kind"], r["delivered"], r["landed"]) for r in found.collect()} == {
+        (1, "2025000202", "changed", 1, 1), (2, "2025000202", "lost", 1, 0), (3, "2025000101", "added", 0, 1), (4, "2025000303", "added", 0, 6)}
