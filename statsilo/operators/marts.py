@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statsilo.functions.timecodes import code_to_month_index, is_monthly, period_from_code
+from statsilo.operators.sizing import deal_rows
+from statsilo.session import cut_lineage
 from statsilo.spec import DIM_AREA, DIM_CATEGORY
 
 INDEX_TAB = "1"
@@ -86,7 +88,9 @@ def linked_index(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     bases = months.select(*series, "base_year").distinct()
     pairs = bases.withColumn("newer", F.lead("base_year").over(Window.partitionBy(*series).orderBy("base_year")))
     # Both bases' figures of a month of the newer base's year meet in one group.
-    as_older = months.join(pairs.where("newer is not null"), [*series, "base_year"]).where(F.col("time_code").startswith(F.col("newer")))
+    # The pairs are few: they are looked up, so that the months needn't be sorted for the join.
+    older = pairs.where("newer is not null").hint("shuffle_hash")
+    as_older = months.join(older, [*series, "base_year"]).where(F.col("time_code").startswith(F.col("newer")))
     as_newer = months.where(F.col("time_code").startswith(F.col("base_year"))).select(
         *series, "time_code", F.col("base_year").alias("newer"), F.col("value").alias("newer_value"))
     ratios = as_older.join(as_newer, [*series, "time_code", "newer"]).groupBy(*series, "base_year").agg(
@@ -95,11 +99,18 @@ def linked_index(history: DataFrame) -> tuple[DataFrame, DataFrame]:
         *series, "base_year", F.when(F.col("newer").isNull(), F.lit(1.0)).otherwise(F.col("above") / F.nullif("below", F.lit(0.0))).alias("step"))
     # A series has few bases: their steps are multiplied from the newest one down.
     newest_first = F.reverse(F.array_sort(F.collect_list(F.struct("base_year", F.coalesce("step", F.lit(float("nan"))).alias("step")))))
-    chain = steps.groupBy(*series).agg(newest_first.alias("bases")).select(*series, F.posexplode("bases").alias("i", "base"), "bases")
-    factor = F.aggregate(F.slice("bases", 1, F.col("i") + 1), F.lit(1.0), lambda a, b: a * b["step"])
-    factors = chain.select(*series, F.col("base.base_year").alias("base_year"), factor.alias("link_factor"))
-    linked = months.join(factors.where(~F.isnan("link_factor")), [*series, "base_year"])
+    chain = steps.groupBy(*series).agg(newest_first.alias("bases"))
+
+    def factor(base: Column, i: Column) -> Column:
+        product = F.aggregate(F.slice("bases", F.lit(1), i + 1), F.lit(1.0), lambda a, b: a * b["step"])
+        return F.struct(base["base_year"].alias("base_year"), product.alias("link_factor"))
+
+    factors = cut_lineage(chain.select(*series, F.transform("bases", factor).alias("factors")))
+    # Dealt out by series, a month's figures on all bases are in one task with the series' factors.
+    dealt = deal_rows(months.select(*series, "time_code", "base_year", "value"), history.count(), *series)
+    by_base = factors.select(*series, F.map_from_entries("factors").alias("factors")).hint("shuffle_hash")
+    linked = dealt.join(by_base, series).withColumn("link_factor", F.col("factors")[F.col("base_year")]).where(~F.isnan("link_factor"))
     best = linked.groupBy(*series, "time_code").agg(F.max(F.struct("base_year", "link_factor", "value")).alias("best"))
     return best.select(*series, "time_code", "best.base_year", "best.link_factor",
                        (F.col("best.value").cast("double") * F.col("best.link_factor")).alias("index_value")), \
-        factors.where(F.isnan("link_factor")).select(*series, "base_year")
+        factors.select(*series, F.inline("factors")).where(F.isnan("link_factor")).select(*series, "base_year")

@@ -9,12 +9,13 @@ from decimal import Decimal
 import pytest
 
 from compare import diff, duck, spark_rows, sql_rows
-from statsilo.operators.marts import monthly_index
+from statsilo.operators import sizing
+from statsilo.operators.marts import linked_index, monthly_index
 from statsilo.plans import jobs
 from statsilo.plans.index_table import IndexTable
 from statsilo.plans.store import StoredTable
 from statsilo.sources import read_table
-from statsilo.spec import KEY, SCOPE_CODES, STORED_CELLS
+from statsilo.spec import INDEX_HISTORY, KEY, SCOPE_CODES, STORED_CELLS
 from statsilo.sql_files import load_sql
 
 
@@ -64,3 +65,17 @@ def test_labels_join_after_the_rows_are_shuffled_by_series(spark, small):
     plan = index._jdf.queryExecution().optimizedPlan().toString().splitlines()
     below = max(i for i, line in enumerate(plan) if "Window [" in line) + 1
     assert "value" in plan[below] and "label" not in plan[below]
+
+
+def test_bases_are_linked_in_even_shares_of_series(spark, monkeypatch):
+    def figures(base, area, year, value):
+        return [("D", base, area, "0001", _code(year, m), Decimal(value)) for m in (1, 2, 3)]
+
+    rows = figures("2015", "a", 2019, 50) + figures("2015", "a", 2020, 80) + figures("2020", "a", 2020, 100)
+    rows += figures("2015", "b", 2019, 50) + figures("2020", "b", 2020, 100)  # no month on both bases
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    linked, left_out = linked_index(spark.createDataFrame(rows, INDEX_HISTORY))
+    assert "15), REPARTITION_BY_NUM" in linked._jdf.queryExecution().executedPlan().toString()
+    assert {(r["area_code"], r["time_code"][:4], r["base_year"], r["link_factor"], r["index_value"]) for r in linked.collect()} == {
+        ("a", "2019", "2015", 1.25, 62.5), ("a", "2020", "2020", 1.0, 100.0), ("b", "2020", "2020", 1.0, 100.0)}
+    assert [(r["area_code"], r["base_year"]) for r in left_out.collect()] == [("b", "2015")]
