@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from statsilo.operators import checks, scope
+from compare import shuffles
+from statsilo.operators import checks, scope, sizing
 from statsilo.plans.store import StoredTable
 from statsilo.sources import read_table
-from statsilo.spec import STORED_CELLS
+from statsilo.spec import LOAD_BATCHES, STORED_CELLS
 
 
 def _plan(df) -> str:
@@ -37,3 +38,14 @@ def test_no_python_evaluation_in_batch_jobs(spark, small):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     plan = _plan(checks.batch_quarantine(read_table(spark, small, "load_batches"), read_table(spark, small, "scope_codes")))
     assert "BatchEvalPython" not in plan
+
+
+def test_repeated_keys_are_found_with_one_shuffle_in_even_shares(spark, monkeypatch):
+    at = dt.datetime(2025, 1, 1)
+    texts = [("0001", "1", None), ("0001", "1", None), ("0001", "1", ""), ("0002", None, None), ("0002", None, None), (None, "1", None), (None, "1", None)]
+    texts += [(f"1{i:03d}", "1", None) for i in range(5)]
+    rows = [(7, "D", "1", "00000", category, "2025000101", value, unit, at) for category, value, unit in texts]
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    found = checks.primary_key_check(spark.createDataFrame(rows, LOAD_BATCHES))
+    assert len(shuffles(found)) == 1 and "12), REPARTITION_BY_NUM" in _plan(found)
+    assert {(r["category_code"], r["copies"], r["distinct_values"]) for r in found.collect()} == {("0001", 3, 2), ("0002", 2, 1)}
