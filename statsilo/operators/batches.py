@@ -79,12 +79,13 @@ def key_groups(batches: DataFrame, by_key: bool = False) -> DataFrame:
     With ``by_key`` the rows are first hash-partitioned on the five-part key.
     That one exchange then serves both this (batch_id, key) aggregate and any
     later window, aggregate or join over the key, instead of shuffling twice.
+    The key comes first in the groups, so one sort serves later steps over it too.
     """
     rows = batches.where(~null_key())
     if by_key:
         rows = rows.repartition(*KEY)
     return (
-        rows.groupBy("batch_id", *KEY)
+        rows.groupBy(*KEY, "batch_id")
         .agg(F.min(_pair()).alias("_lo"), F.max(_pair()).alias("_hi"), F.count(F.lit(1)).alias("n_rows"))
         .select(
             "batch_id", *KEY,
@@ -162,7 +163,7 @@ def ordered_clean(batches: DataFrame, batch_times: DataFrame | None = None) -> D
 
 def _winners(clean: DataFrame) -> DataFrame:
     """The last batch's row of each key, on rows already partitioned by key."""
-    last = F.max_by(F.struct("value_raw", "unit", "load_time"), F.struct("batch_start", "batch_id"))
+    last = F.max(F.struct("batch_start", "batch_id", "value_raw", "unit", "load_time"))
     return clean.groupBy(*KEY).agg(last.alias("_w"))
 
 

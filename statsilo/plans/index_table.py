@@ -55,17 +55,22 @@ class IndexTable:
     def update(self, batch: DataFrame, stored: DataFrame, scope: DataFrame) -> list[str]:
         """Follow the load of ``batch`` into ``stored``; returns the months rewritten.
 
-        Only the time codes of ``batch`` are used. Running it again with the same
-        batch finds no difference and writes nothing.
+        Only the datasets and time codes of ``batch`` are used: months are compared
+        by the rows of its datasets, and those that differ are built anew for all.
+        Running it again with the same batch finds no difference and writes nothing.
         """
         affected = cut_lineage(months_around(batch, AFFECTS))
-        months, needed = _codes(affected), _codes(months_around(affected, [-m for m in AFFECTS]))
-        index = monthly_index(stored.where(F.col("time_code").isin(needed)), scope)
-        fresh = cut_lineage(index.where(F.col("time_code").isin(months)))
-        published = self.read().where(F.col("time_code").isin(months))
-        changed = _codes(fresh.subtract(published).select("time_code").distinct())
+        loaded = F.broadcast(cut_lineage(batch.select("dataset_id").distinct()))
+
+        def fresh(rows: DataFrame, months: DataFrame) -> DataFrame:
+            needed = _codes(months_around(months, [-m for m in AFFECTS]))
+            return monthly_index(rows.where(F.col("time_code").isin(needed)), scope).where(F.col("time_code").isin(_codes(months)))
+
+        published = self.read().where(F.col("time_code").isin(_codes(affected))).join(loaded, "dataset_id", "left_semi")
+        own = fresh(stored.join(loaded, "dataset_id", "left_semi"), affected)
+        changed = _codes(own.subtract(published).select("time_code").distinct())
         if changed:
-            (fresh.where(F.col("time_code").isin(changed)).hint("rebalance", "time_code")
+            (fresh(stored, affected.where(F.col("time_code").isin(changed))).hint("rebalance", "time_code")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("time_code").parquet(self.path))
             self.spark.catalog.refreshTable(self.name)
         return changed

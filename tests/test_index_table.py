@@ -49,6 +49,18 @@ def test_only_months_that_a_load_changes_are_rewritten(spark, fresh_dir):
     assert index.update(batch, table.read(), scope) == [] and _files(index.path) == after
 
 
+def test_rewritten_months_keep_the_rows_of_datasets_that_were_not_loaded(spark, fresh_dir):
+    scope = spark.createDataFrame([("area", "00000", "all"), ("cat01", "0001", "food")], SCOPE_CODES)
+    cells = [(dataset, *_cell(2024, m, str(100 + m))[1:]) for dataset in "DE" for m in (1, 2, 3)]
+    table = StoredTable.create(spark, f"{fresh_dir}/stored", spark.createDataFrame(cells, STORED_CELLS))
+    index = IndexTable.publish(spark, f"{fresh_dir}/index", table.read(), scope, name="marts.index_of_two_datasets")
+    batch = spark.createDataFrame([_cell(2024, 2, "7")], STORED_CELLS).select(*KEY, "value", "value_raw", "unit")
+    table.upsert(batch, dt.datetime(2025, 2, 1))
+    assert index.update(batch, table.read(), scope) == [_code(2024, 2), _code(2024, 3)]
+    found = spark_rows(index.read())[1]
+    assert len(found) == 6 and found == spark_rows(monthly_index(table.read(), scope))[1]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_the_updated_index_equals_a_full_rebuild(spark, data_root, folder):
     path = os.path.join(data_root, folder)

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from compare import shuffles
-from statsilo.operators import checks, scope, sizing
+from statsilo.operators import batches, checks, scope, sizing
 from statsilo.plans.store import StoredTable
 from statsilo.sources import read_table
 from statsilo.spec import LOAD_BATCHES, STORED_CELLS
@@ -40,6 +40,11 @@ def test_no_python_evaluation_in_batch_jobs(spark, small):
     assert "BatchEvalPython" not in plan
 
 
+def test_replaying_sorts_the_batch_rows_once(spark, small):
+    plan = _plan(batches.replay_last_wins(read_table(spark, small, "load_batches"), read_table(spark, small, "stored_cells")))
+    assert plan.count("- Sort [") == 2  # the other one is of the stored rows
+
+
 def test_repeated_keys_are_found_with_one_shuffle_in_even_shares(spark, monkeypatch):
     at = dt.datetime(2025, 1, 1)
     texts = [("0001", "1", None), ("0001", "1", None), ("0001", "1", ""), ("0002", None, None), ("0002", None, None), (None, "1", None), (None, "1", None)]
