@@ -110,12 +110,16 @@ def extract_batch(responses: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS
         F.col("wire_value").alias("value_raw"),
         F.col("wire_unit").alias("unit"),
         parse_value(F.col("wire_value")).alias("value"),
-    ))
+    ), columnar=True)
     read = observed.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("value").isNull()).alias("null_values"))
-    kept = cut_lineage(rolling_window(scope_filter(observed, scope), months).select(*KEY, "value", "value_raw", "unit").distinct())
-    keys = kept.groupBy(*KEY).agg(F.count(F.lit(1)).alias("texts")).groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("rows_written"), F.max(F.col("texts") > 1).alias("conflict"))
+    # One row per key, dealt out by key once: exact repeats count once, and two different texts are a conflict.
+    cell = F.struct("value_raw", "unit", "value")
+    by_key = rolling_window(scope_filter(observed, scope), months).repartition(*KEY).groupBy(*KEY).agg(
+        F.min(cell).alias("cell"), F.max(cell).alias("last"))
+    kept = cut_lineage(by_key.select(*KEY, "cell.value", "cell.value_raw", "cell.unit", (~F.col("cell").eqNullSafe(F.col("last"))).alias("conflict")),
+                       columnar=True)
+    keys = kept.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows_written"), F.max("conflict").alias("conflict"))
 
     reason = (
         F.when(F.col("failed").isNull(), NO_METADATA)
@@ -136,7 +140,7 @@ def extract_batch(responses: DataFrame, scope: DataFrame, n: int = WINDOW_MONTHS
     report = cut_lineage(joined.withColumn("reason", reason).select(
         "dataset_id", refreshed.alias("refreshed"), "reason",
         *[F.when(refreshed, F.col(c)).alias(c) for c in ("months", "newest_month", "oldest_month")], *figures))
-    return ExtractBatch(batch=kept.join(report.where("refreshed"), "dataset_id", "left_semi"), report=report)
+    return ExtractBatch(batch=kept.drop("conflict").join(report.where("refreshed"), "dataset_id", "left_semi"), report=report)
 
 
 @dataclass
@@ -159,7 +163,7 @@ def monthly_refresh(spark: SparkSession, responses: DataFrame, table: StoredTabl
     view is published over it.
     """
     extracted = extract_batch(responses, scope, n, settings)
-    written = table.upsert(extracted.batch, load_time)
+    written = table.upsert(extracted.batch, load_time, materialize=False)
     enforce_month_totals(table.month_totals(), min_rows)
     if publish:
         publish_stored(spark, table.path)
@@ -193,7 +197,7 @@ def extract_and_load(spark: SparkSession, responses: DataFrame, table: StoredTab
     found = extracted.report.first()
     if found is None or not found["refreshed"]:
         raise ExtractError(f"dataset {dataset_id} cannot be loaded: {found['reason'] if found else NO_METADATA}")
-    written = table.upsert(extracted.batch, load_time)
+    written = table.upsert(extracted.batch, load_time, materialize=False)
     return spark.createDataFrame([(dataset_id, written)], "dataset_id string, rows_written bigint")
 
 

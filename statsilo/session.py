@@ -41,8 +41,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/statsilo/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+def cut_lineage(df: DataFrame, columnar: bool = False) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    ``columnar`` suits large tables of which later steps read a few columns each.
+    """
+    if columnar:
+        path = f"{new_work_dir(df.sparkSession, 'rows')}/rows"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 

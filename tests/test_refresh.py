@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
 from statsilo.operators.catalog import catalog_refresh
-from statsilo.plans import archive, jobs, layers, refresh
+from statsilo.plans import archive, jobs, layers, refresh, store
 from statsilo.plans.store import StoredTable
 from statsilo.session import FileSystem
 from statsilo.sources import read_table
@@ -163,6 +163,16 @@ def test_the_report_names_every_dataset_with_its_reason(answers):
         "torn": (False, refresh.CONFLICTING_KEY, *none), "alone": (False, refresh.NO_METADATA, *none)}
 
 
+@pytest.mark.filterwarnings("ignore:dataset .* lists only")
+def test_a_refresh_writes_its_batch_down_once(spark, answers, fresh_dir, monkeypatch):
+    table = StoredTable.create(spark, f"{fresh_dir}/stored", spark.createDataFrame([], STORED_CELLS))
+    copied = []
+    monkeypatch.setattr(store, "cut_lineage", lambda rows: copied.append(rows) or rows)
+    found = refresh.monthly_refresh(spark, answers[0], table, answers[1], T, min_rows=1, publish=False)
+    assert found.rows_written == 2 and not copied
+    assert {(r["time_code"], r["value_raw"]) for r in found.table.collect()} == {("2025000101", "2"), ("2025000202", "***")}
+
+
 def test_each_dataset_is_refreshed_by_its_own_settings(spark, answers):
     api, scope = answers
     own = scope.withColumn("dataset_id", F.lit("good"))
