@@ -162,6 +162,13 @@ def test_phrases_equal_counting_every_run_of_words(docs):
     assert not [t for t in docs.sparkSession.catalog.listTables() if t.name.startswith("phrase_occurrences")]
 
 
+def test_rare_phrases_do_not_add_up_to_a_frequent_one(spark):
+    rare = " ".join(f"w{i}" for i in range(5_000))
+    texts = spark.createDataFrame([("xx", rare), ("xx", "to be"), ("xx", "to be")], "lang string, text string")
+    often = phrases._frequent_groups(texts, range(1, 3), 2)
+    assert np.unpackbits(often).sum() == 3  # "to", "be" and "to be"
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
